@@ -270,3 +270,213 @@ def rankings_as_of(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
         rk.until(read_table(spark, tables_dir, "user_log"), F.lit(cut)),
     )
     return rk.rank_activities(rk.enriched_as_of(logs))
+
+
+# ---------------------------------------------------------------------------
+# Position fixes and movement alerts
+
+
+def _fix_rows(spark: SparkSession, tables_dir: str, reject_missing_coordinates: bool = False):
+    from strider.plans import alerts as al
+
+    decoded = al.decode_fix_log(read_table(spark, tables_dir, "fix_log"), reject_missing_coordinates)
+    return al.fix_rows(decoded)
+
+
+def fix_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed position fixes with their event time; undecodable records go to rejects."""
+    decoded = decode.decode_fixes(distinct_records(read_table(spark, tables_dir, "fix_log")))
+    return decode.split(decoded, decode.FIX_COLUMNS)[0]
+
+
+def fix_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = decode.decode_fixes(distinct_records(read_table(spark, tables_dir, "fix_log")))
+    return decode.split(decoded, decode.FIX_COLUMNS)[1]
+
+
+def fix_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed fixes with the event time the alert job uses (gaps filled from stream time)."""
+    from strider.plans import alerts as al
+
+    return _fix_rows(spark, tables_dir).rows.select(*al.TIME_COLUMNS)
+
+
+def run_movement_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Run the whole alert job and write its outputs under ``out_dir``:
+
+    * ``alerts``: key and 8-byte distance per closed window at or over the threshold;
+    * ``windows``: the window store (histories, open windows included), keyed
+      by key and window start;
+    * ``rejects``: undecodable fix records.
+    """
+    from strider.plans import alerts as al
+
+    decoded = al.decode_fix_log(read_table(spark, tables_dir, "fix_log"))
+    fr = al.fix_rows(decoded)
+    s = al.summaries(fr, with_history=True)
+    sinks.write_sorted(al.snapshot(s), os.path.join(out_dir, "windows"), ["record_key", "window_start"])
+    found = al.alerts(s)
+    sinks.write_key_value(al.alert_values(found), os.path.join(out_dir, "alerts"))
+    sinks.write_table(decode.split(decoded, [])[1], os.path.join(out_dir, "rejects"))
+    return found
+
+
+def movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed 5-minute windows whose first and last fix are 1,000 m apart or more."""
+    from strider.plans import alerts as al
+
+    return al.alerts(al.summaries(_fix_rows(spark, tables_dir)))
+
+
+def movement_alerts_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts with distances held to within 0.5 m of exact haversine (here: exact)."""
+    return movement_alerts(spark, tables_dir)
+
+
+def alerts_reject_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts when fixes without a latitude or longitude are rejected instead of placed at 0, 0."""
+    from strider.plans import alerts as al
+
+    return al.alerts(al.summaries(_fix_rows(spark, tables_dir, reject_missing_coordinates=True)))
+
+
+def window_displacement_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Displacement of every closed window, alert or not."""
+    from strider.plans import alerts as al
+
+    return al.displacement_all(al.summaries(_fix_rows(spark, tables_dir)))
+
+
+def window_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last fix by arrival of every window, open or closed."""
+    from strider.plans import alerts as al
+
+    return al.endpoints(al.summaries(_fix_rows(spark, tables_dir)))
+
+
+def window_store_snapshot(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+    """Every window's fixes in arrival order, open windows included."""
+    from strider.plans import alerts as al
+
+    snap = al.snapshot(al.summaries(_fix_rows(spark, tables_dir), with_history=True))
+    if not write:
+        return snap
+    out = os.path.join(job_dir(spark, "window-store"), "windows")
+    sinks.write_sorted(snap, out, ["record_key", "window_start"])
+    return sinks.read_table(spark, out)
+
+
+def _window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strider.plans import alerts as al
+
+    s = al.summaries(_fix_rows(spark, tables_dir))
+    return s.select(
+        "record_key",
+        F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis("window_end_ms").alias("window_end"),
+        F.col("fixes").alias("count"),
+        F.col("window_start_ms"),
+    )
+
+
+def windows_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored windows with their number of fixes."""
+    return _window_counts(spark, tables_dir).drop("window_start_ms")
+
+
+def windows_time_range(spark: SparkSession, tables_dir: str, from_ms: int = 1772409600000,
+                       to_ms: int = 1772496000000) -> DataFrame:
+    """Stored windows whose start lies in [from_ms, to_ms] (default: the first day)."""
+    w = _window_counts(spark, tables_dir)
+    return w.where(F.col("window_start_ms").between(from_ms, to_ms)).drop("window_start_ms")
+
+
+def windows_key_range(spark: SparkSession, tables_dir: str, key: str = "7", from_ms: int = 1772409600000,
+                      to_ms: int = 1772496000000) -> DataFrame:
+    """One key's stored windows whose start lies in [from_ms, to_ms]."""
+    w = _window_counts(spark, tables_dir)
+    return w.where((F.col("record_key") == F.lit(key)) & F.col("window_start_ms").between(from_ms, to_ms)).select(
+        "window_start", "count"
+    )
+
+
+def late_fix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixes ignored because their window had closed when they arrived."""
+    from strider.plans import alerts as al
+
+    return al.late_audit(_fix_rows(spark, tables_dir))
+
+
+def open_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that never close because their partition's stream time stops too early."""
+    from strider.plans import alerts as al
+
+    return al.open_windows(al.summaries(_fix_rows(spark, tables_dir)))
+
+
+def partition_stream_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fix partition: stream time, kept and late rows, closed and open windows."""
+    from strider.plans import alerts as al
+
+    fr = _fix_rows(spark, tables_dir)
+    return al.partition_report(fr, al.summaries(fr))
+
+
+def alert_topic_export(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+    """Alerts as topic records: key text and the distance as an 8-byte big-endian double."""
+    from strider.plans import alerts as al
+
+    records = al.alert_values(movement_alerts(spark, tables_dir))
+    if not write:
+        return records
+    out = os.path.join(job_dir(spark, "alert-records"), "alerts")
+    sinks.write_key_value(records, out)
+    return sinks.read_table(spark, out).select(F.col("key").alias("record_key"), "window_start", "value")
+
+
+def alert_trace(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+    """The labelled trace line of every alert."""
+    from strider.plans import alerts as al
+
+    lines = al.alert_trace(movement_alerts(spark, tables_dir))
+    if write:
+        sinks.write_text_lines(lines, os.path.join(job_dir(spark, "alert-trace"), "lines"))
+    return lines
+
+
+def fix_trace(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+    """The labelled trace line of every incoming fix."""
+    from strider.plans import alerts as al
+
+    lines = al.fix_trace(_fix_rows(spark, tables_dir))
+    if write:
+        sinks.write_text_lines(lines, os.path.join(job_dir(spark, "fix-trace"), "lines"))
+    return lines
+
+
+def hopping_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts over 5-minute windows starting every 30 seconds."""
+    from strider.plans import alerts as al
+
+    return al.hopping_alerts(_fix_rows(spark, tables_dir))
+
+
+def sliding_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts over 30-second sliding windows without grace."""
+    from strider.plans import alerts as al
+
+    return al.sliding_alerts(_fix_rows(spark, tables_dir))
+
+
+def session_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts over movement sessions (gaps over 5 seconds split sessions)."""
+    from strider.plans import alerts as al
+
+    return al.session_alerts(_fix_rows(spark, tables_dir))
+
+
+def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movement session per key with its bounds and number of fixes."""
+    from strider.plans import alerts as al
+
+    return al.session_list(_fix_rows(spark, tables_dir))

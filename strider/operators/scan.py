@@ -40,9 +40,9 @@ def running_max(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = df.withColumn("_local", F.max(value).over(local_w))
-    summary = local.groupBy(*group, bucket).agg(F.max("_local").alias("_bucket"))
+    summary = local.groupBy(*group, bucket).agg(F.max("_local").alias("_bucket_value"))
     carry_w = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*group, bucket, F.max("_bucket").over(carry_w).alias("_carry"))
+    carry = summary.select(*group, bucket, F.max("_bucket_value").over(carry_w).alias("_carry"))
     return (
         local.join(carry, [*group, bucket], "left")
         .withColumn(out, F.greatest("_local", "_carry"))
@@ -68,10 +68,10 @@ def carry_last(
     )
     local = df.withColumn("_local", F.last(value, ignorenulls=True).over(local_w))
     summary = local.groupBy(*group, bucket).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order_cols))).alias("_bucket")
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order_cols))).alias("_bucket_value")
     )
     carry_w = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*group, bucket, F.last("_bucket", ignorenulls=True).over(carry_w).alias("_carry"))
+    carry = summary.select(*group, bucket, F.last("_bucket_value", ignorenulls=True).over(carry_w).alias("_carry"))
     return (
         local.join(carry, [*group, bucket], "left")
         .withColumn(out, F.coalesce("_local", "_carry"))
@@ -90,9 +90,9 @@ def running_count(
     (``bucket``, ``order``) order (a ``row_number`` that scales)."""
     local_w = Window.partitionBy(*group, bucket).orderBy(*_cols(order))
     local = df.withColumn("_local", F.row_number().over(local_w))
-    summary = local.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_bucket"))
+    summary = local.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_bucket_value"))
     carry_w = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*group, bucket, F.sum("_bucket").over(carry_w).alias("_carry"))
+    carry = summary.select(*group, bucket, F.sum("_bucket_value").over(carry_w).alias("_carry"))
     return (
         local.join(carry, [*group, bucket], "left")
         .withColumn(out, (F.col("_local") + F.coalesce("_carry", F.lit(0))).cast("int"))
