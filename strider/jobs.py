@@ -23,6 +23,16 @@ from strider.session import job_dir
 from strider.sources import sinks
 from strider.sources.logs import distinct_records, read_table
 
+# Defaults of the lookup parameters: a busy activity, the key range '1'..'2'
+# (which also holds '10', '100', ...), the fix key with the most rows and the
+# first day of the event week in epoch milliseconds.
+DEFAULT_ACTIVITY_KEY = "11"
+DEFAULT_KEY_LOW = "1"
+DEFAULT_KEY_HIGH = "2"
+DEFAULT_FIX_KEY = "7"
+DEFAULT_FROM_MS = 1772409600000
+DEFAULT_TO_MS = 1772496000000
+
 
 def _ranking_logs(spark: SparkSession, tables_dir: str) -> rk.DecodedLogs:
     return rk.decode_logs(
@@ -165,12 +175,12 @@ def rankings_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, tables_dir)
 
 
-def rankings_get(spark: SparkSession, tables_dir: str, key: str = "11") -> DataFrame:
+def rankings_get(spark: SparkSession, tables_dir: str, key: str = DEFAULT_ACTIVITY_KEY) -> DataFrame:
     """One activity's ranking by its exact key."""
     return rk.store_get(_store(spark, tables_dir), key)
 
 
-def rankings_range(spark: SparkSession, tables_dir: str, low: str = "1", high: str = "2") -> DataFrame:
+def rankings_range(spark: SparkSession, tables_dir: str, low: str = DEFAULT_KEY_LOW, high: str = DEFAULT_KEY_HIGH) -> DataFrame:
     """Rankings of the activity keys in [low, high], compared as text."""
     return rk.store_range(_store(spark, tables_dir), low, high)
 
@@ -204,7 +214,7 @@ def rankings_api_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rk.api_bodies(activity_rankings(spark, tables_dir, write=False))
 
 
-def rankings_range_json(spark: SparkSession, tables_dir: str, low: str = "1", high: str = "2") -> DataFrame:
+def rankings_range_json(spark: SparkSession, tables_dir: str, low: str = DEFAULT_KEY_LOW, high: str = DEFAULT_KEY_HIGH) -> DataFrame:
     """A key-range response body: a JSON object from activity key to ranking."""
     return rk.range_body(activity_rankings(spark, tables_dir, write=False), low, high)
 
@@ -384,15 +394,15 @@ def windows_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _window_counts(spark, tables_dir).drop("window_start_ms")
 
 
-def windows_time_range(spark: SparkSession, tables_dir: str, from_ms: int = 1772409600000,
-                       to_ms: int = 1772496000000) -> DataFrame:
+def windows_time_range(spark: SparkSession, tables_dir: str, from_ms: int = DEFAULT_FROM_MS,
+                       to_ms: int = DEFAULT_TO_MS) -> DataFrame:
     """Stored windows whose start lies in [from_ms, to_ms] (default: the first day)."""
     w = _window_counts(spark, tables_dir)
     return w.where(F.col("window_start_ms").between(from_ms, to_ms)).drop("window_start_ms")
 
 
-def windows_key_range(spark: SparkSession, tables_dir: str, key: str = "7", from_ms: int = 1772409600000,
-                      to_ms: int = 1772496000000) -> DataFrame:
+def windows_key_range(spark: SparkSession, tables_dir: str, key: str = DEFAULT_FIX_KEY, from_ms: int = DEFAULT_FROM_MS,
+                      to_ms: int = DEFAULT_TO_MS) -> DataFrame:
     """One key's stored windows whose start lies in [from_ms, to_ms]."""
     w = _window_counts(spark, tables_dir)
     return w.where((F.col("record_key") == F.lit(key)) & F.col("window_start_ms").between(from_ms, to_ms)).select(
@@ -480,3 +490,46 @@ def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strider.plans import alerts as al
 
     return al.session_list(_fix_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Bulk loading
+
+
+def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strider.plans import loader
+
+    return loader.ingest(read_table(spark, tables_dir, "loader_lines"))
+
+
+def loader_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-load lines as log records: keyed lines split at the first pipe."""
+    from strider.plans import loader
+
+    return loader.records(_ingested(spark, tables_dir))
+
+
+def loader_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strider.plans import loader
+
+    return loader.line_rejects(_ingested(spark, tables_dir))
+
+
+def loader_rankings(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+    """The ranking job run on each bulk-load folder."""
+    from strider.plans import loader
+
+    ranked = loader.rankings(_ingested(spark, tables_dir))
+    if not write:
+        return ranked
+    out = os.path.join(job_dir(spark, "loader-rankings"), "rankings")
+    sinks.write_table(ranked, out, partition_by=["load"])
+    return sinks.read_table(spark, out).select("load", "activity_id", "rank", "user_id", "user_name",
+                                               "activity_name", "view_duration")
+
+
+def loader_movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert job run on the fix file of each bulk-load folder."""
+    from strider.plans import loader
+
+    return loader.movement_alerts(_ingested(spark, tables_dir))

@@ -205,3 +205,17 @@ SELECT c.record_key, {_ts('c.ws')} AS window_start, {_ts('c.we')} AS window_end,
        {_haversine('c.f.lat', 'c.f.lon', 'c.l.lat', 'c.l.lon')} AS distance_m
 FROM content c JOIN finals fn USING (topic_partition)
 WHERE fn.final_ms >= c.we AND {_haversine('c.f.lat', 'c.f.lon', 'c.l.lat', 'c.l.lon')} >= 1000"""
+
+
+def windows_time_range_sql(from_ms: int, to_ms: int) -> str:
+    """Stored windows whose start lies in [from_ms, to_ms]."""
+    return f"""WITH {_summaries()}
+SELECT record_key, {_ts('ws')} AS window_start, {_ts('we')} AS window_end, fixes AS count
+FROM wins WHERE ws BETWEEN {int(from_ms)} AND {int(to_ms)}"""
+
+
+def windows_key_range_sql(key: str, from_ms: int, to_ms: int) -> str:
+    """One key's stored windows whose start lies in [from_ms, to_ms]."""
+    return f"""WITH {_summaries()}
+SELECT {_ts('ws')} AS window_start, fixes AS count
+FROM wins WHERE record_key = '{key}' AND ws BETWEEN {int(from_ms)} AND {int(to_ms)}"""

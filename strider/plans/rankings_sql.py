@@ -220,3 +220,13 @@ firsts AS (
 )
 SELECT topic_partition, log_offset, activity_id, user_id, view_duration, kept_topic_partition, kept_log_offset
 FROM firsts WHERE NOT (topic_partition = kept_topic_partition AND log_offset = kept_log_offset)"""
+
+
+def rankings_get_sql(key: str) -> str:
+    """One activity's stored ranking by exact key."""
+    return f"SELECT * FROM ({RANKINGS_ALL_SQL}) WHERE activity_key = '{key}'"
+
+
+def rankings_range_sql(low: str, high: str) -> str:
+    """Stored rankings whose key lies in [low, high], compared as bytes."""
+    return f"SELECT * FROM ({RANKINGS_ALL_SQL}) WHERE activity_key >= '{low}' AND activity_key <= '{high}'"
