@@ -533,3 +533,93 @@ def loader_movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strider.plans import loader
 
     return loader.movement_alerts(_ingested(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Streams and incremental merges
+
+
+def view_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view log read as a stream into a decoded view table (checkpointed)."""
+    from strider.streaming import views
+
+    return views.view_stream_scan(spark, tables_dir, job_dir(spark, "view-stream"))
+
+
+def enriched_view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views streamed through both as-of joins into an enriched-view folder."""
+    from strider.streaming import views
+
+    return views.enriched_view_stream(spark, tables_dir, job_dir(spark, "enriched-stream"))
+
+
+def activity_rankings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking job on the three logs read as streams, with a rankings table updated per batch."""
+    from strider.streaming import views
+
+    return views.activity_rankings_stream(spark, tables_dir, job_dir(spark, "rankings-stream"))
+
+
+def movement_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert job as a streaming query with a one-minute watermark (checkpointed)."""
+    from strider.streaming import alerts
+
+    return alerts.movement_alerts_stream(spark, tables_dir, job_dir(spark, "alerts-stream"))
+
+
+def fix_stream_from_offsets(spark: SparkSession, tables_dir: str, start_offsets: DataFrame | None = None,
+                            write: bool = True) -> DataFrame:
+    """Fix records a new consumer reads from the given start offsets per partition.
+
+    Without ``start_offsets`` every partition starts at its first offset.  The
+    start offsets used are written next to the output, as a consumer records
+    its starting position.
+    """
+    from strider.sources.logs import records_from_offsets
+
+    log = read_table(spark, tables_dir, "fix_log")
+    starts = start_offsets
+    if starts is None:
+        starts = log.groupBy("topic_partition").agg(F.min("log_offset").alias("start_offset"))
+    records = records_from_offsets(log, starts)
+    if not write:
+        return records
+    out = job_dir(spark, "fix-consumer")
+    sinks.write_table(starts, os.path.join(out, "start_offsets"))
+    sinks.write_table(records, os.path.join(out, "records"))
+    return sinks.read_table(spark, os.path.join(out, "records"))
+
+
+def rankings_incremental_merge(spark: SparkSession, tables_dir: str, cut=None) -> DataFrame:
+    """Rankings stored for records up to ``cut`` (default: median view arrival),
+    then the later records merged in; equal to a full rebuild."""
+    from strider.plans.incremental import RankingStore
+
+    when = cut if cut is not None else _median_view_time(spark, tables_dir)
+    logs = {name: read_table(spark, tables_dir, name) for name in ("view_log", "activity_log", "user_log")}
+    store = RankingStore(spark, job_dir(spark, "rankings-merge"))
+    ts = F.lit(when).cast("timestamp")
+    store.merge(*(logs[n].where(F.col("record_ts") <= ts) for n in ("view_log", "activity_log", "user_log")),
+                batch_key="first")
+    later = [logs[n].where(F.col("record_ts") > ts) for n in ("view_log", "activity_log", "user_log")]
+    store.merge(*later, batch_key="second")
+    store.merge(*later, batch_key="second")
+    return store.rankings()
+
+
+def window_store_incremental_merge(spark: SparkSession, tables_dir: str, cuts: DataFrame | None = None) -> DataFrame:
+    """Alerts of a window store built in two runs split at a cut offset per
+    partition (default: each partition's median offset), each alert emitted once."""
+    from strider.plans.incremental import WindowStore, split_at_offsets
+
+    log = read_table(spark, tables_dir, "fix_log")
+    if cuts is None:
+        cuts = log.groupBy("topic_partition").agg(
+            F.percentile_approx("log_offset", 0.5).alias("cut_offset")
+        )
+    below, rest = split_at_offsets(log, cuts)
+    store = WindowStore(spark, job_dir(spark, "window-merge"))
+    store.merge(below, "first")
+    store.merge(rest, "second")
+    store.merge(rest, "second")
+    return store.alerts()

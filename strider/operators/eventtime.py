@@ -49,6 +49,7 @@ def with_stream_time(
     partition: str,
     offset: str,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Fixes with the event time the alert job uses and the stream time at each.
 
@@ -56,11 +57,21 @@ def with_stream_time(
     ``event_ms`` (filled from stream time where missing), ``filled`` and
     ``stream_ms``; removes copies (equal partition and offset), fixes that
     cannot be filled and fixes before the epoch.
+
+    ``initial`` (columns ``partition`` and ``initial_ms``, one row per log
+    partition) carries stream time over from records processed earlier, so a
+    log can be processed in consecutive runs.
     """
     rows = offset_buckets(fixes, partition, offset, bucket_rows).withColumn("_own_ms", epoch_ms(F.col("event_time")))
     same_spot = Window.partitionBy(partition, "_bucket").orderBy(offset)
     rows = rows.withColumn("_copy", F.coalesce(F.lag(offset).over(same_spot) == F.col(offset), F.lit(False)))
     scanned = running_max(rows, [partition], "_bucket", [offset], "_own_ms", "stream_ms")
+    if initial is not None:
+        scanned = (
+            scanned.join(F.broadcast(initial.select(partition, "initial_ms")), partition, "left")
+            .withColumn("stream_ms", F.greatest("stream_ms", "initial_ms"))
+            .drop("initial_ms")
+        )
     filled = F.col("_own_ms").isNull()
     return (
         scanned.withColumn("filled", filled)

@@ -50,6 +50,7 @@ def fix_rows(
     partition: str = PARTITION,
     offset: str = OFFSET,
     bucket_rows: int = eventtime.DEFAULT_BUCKET_ROWS,
+    initial: DataFrame | None = None,
 ) -> FixRows:
     """Accepted, keyed fixes with the time the alert job uses.
 
@@ -60,7 +61,7 @@ def fix_rows(
     keyed = decoded.where(F.col(decode.REASON).isNull() & F.col(RECORD_KEY).isNotNull()).select(
         partition, offset, RECORD_KEY, "ts_text", "event_time", "latitude", "longitude"
     )
-    rows = eventtime.with_stream_time(keyed, partition, offset, bucket_rows)
+    rows = eventtime.with_stream_time(keyed, partition, offset, bucket_rows, initial)
     return FixRows(rows, eventtime.final_stream_time(rows, partition), partition, offset)
 
 

@@ -1,0 +1,209 @@
+"""Merging newly arrived log records into stored results.
+
+Both jobs keep their state in a :class:`strider.sources.store.BucketedTable`
+and rewrite only the buckets a batch touches; every batch carries a key, and
+a batch whose key is already committed is skipped.
+
+* Rankings: the stored rows are the kept views per (activity, duration) with
+  their arrival; new views are enriched against the stored changelogs (as of
+  each view), reduced together with the stored rows of their buckets, and
+  ranked again.
+* Window store: per window the count, first and last fix by offset and the
+  history; each log partition's stream time is kept between runs so a later
+  run treats late fixes, closing and filled timestamps exactly as one run over
+  the whole log would.  An alert is emitted by the run in which its window
+  closes, so no alert is emitted twice.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strider.functions.geo import haversine_m
+from strider.operators import decode, enrich, windows
+from strider.plans import alerts as al
+from strider.plans import rankings as rk
+from strider.schemas import OFFSET, PARTITION, RECORD_KEY
+from strider.sources.logs import distinct_records
+from strider.sources.store import BUCKET, BucketedTable
+from strider.streaming.views import merge_into_rankings
+
+
+def _read_batches(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    return df.where(F.col("batch").isin(keys)) if keys else None
+
+
+def _committed_keys(spark: SparkSession, table: BucketedTable) -> list[str]:
+    commits = table._commits()
+    if commits is None:
+        return []
+    # One row per committed batch: a short list of batch keys.
+    return [r["batch_key"] for r in commits.select("batch_key").collect()]
+
+
+class RankingStore:
+    """Stored rankings plus the decoded changelogs they were enriched with."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.table = BucketedTable(spark, os.path.join(root, "rankings"), ["activity_id"], buckets)
+
+    def _log_dir(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+    def _records(self, name: str, extra_key: str) -> DataFrame:
+        keys = _committed_keys(self.spark, self.table) + [extra_key]
+        rows = _read_batches(self.spark, self._log_dir(name), keys)
+        return rows.drop("batch")
+
+    def merge(self, view_log: DataFrame, activity_log: DataFrame, user_log: DataFrame, batch_key: str) -> bool:
+        """Merge one batch of the three logs; False when it was merged before."""
+        if self.table.committed(batch_key):
+            return False
+        for name, log in (("activity_records", activity_log), ("user_records", user_log)):
+            decoded = decode.decode_table_records(log).where(F.col(decode.REASON).isNull())
+            decoded.write.mode("overwrite").parquet(os.path.join(self._log_dir(name), f"batch={batch_key}"))
+        views = decode.split(decode.decode_views(distinct_records(view_log)), decode.VIEW_COLUMNS)[0]
+        enriched = enrich.enrich_as_of(
+            views, self._records("activity_records", batch_key), self._records("user_records", batch_key)
+        )
+        return merge_into_rankings(self.table, enriched, batch_key)
+
+    def rankings(self) -> DataFrame:
+        return self.table.read().select(*rk.RANKING_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Window store
+
+
+WINDOW_KEY = [PARTITION, RECORD_KEY, "window_start_ms"]
+
+
+def _window_parts(fr: al.FixRows) -> DataFrame:
+    """Per window of the given fixes: count, first, last and points (with offsets)."""
+    assigned = windows.assign_fixed(fr.rows)
+    live = assigned.where(F.col("window_end_ms") + F.lit(windows.GRACE_MS) > F.col("stream_ms"))
+    point = F.struct(
+        F.col(fr.offset).alias("offset"),
+        F.col("event_ms").alias("ms"),
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+    )
+    return live.groupBy(fr.partition, RECORD_KEY, "window_start_ms", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.min_by(point, F.col(fr.offset)).alias("first"),
+        F.max_by(point, F.col(fr.offset)).alias("last"),
+        F.collect_list(
+            F.struct(
+                F.col(fr.offset).alias("o"),
+                F.col("event_time").alias("event_time"),
+                F.col("latitude").alias("latitude"),
+                F.col("longitude").alias("longitude"),
+            )
+        ).alias("points"),
+    )
+
+
+class WindowStore:
+    """Stored window histories, stream time per log partition and emitted alerts."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.table = BucketedTable(spark, os.path.join(root, "windows"), [RECORD_KEY, "window_start_ms"], buckets)
+
+    def _finals(self, keys: list[str]) -> DataFrame | None:
+        rows = _read_batches(self.spark, os.path.join(self.root, "stream_time"), keys)
+        if rows is None:
+            return None
+        return rows.groupBy(PARTITION).agg(F.max("final_ms").alias("final_ms"))
+
+    def merge(self, fix_log: DataFrame, batch_key: str) -> bool:
+        """Merge one batch of fix records (all later in their partitions than
+        any merged before); False when it was merged before."""
+        if self.table.committed(batch_key):
+            return False
+        previous_keys = _committed_keys(self.spark, self.table)
+        prev_finals = self._finals(previous_keys)
+        initial = None if prev_finals is None else prev_finals.select(PARTITION, F.col("final_ms").alias("initial_ms"))
+        fr = al.fix_rows(al.decode_fix_log(fix_log), initial=initial)
+        finals = fr.finals if prev_finals is None else fr.finals.unionByName(prev_finals).groupBy(PARTITION).agg(
+            F.max("final_ms").alias("final_ms")
+        )
+        finals.write.mode("overwrite").parquet(os.path.join(self.root, "stream_time", f"batch={batch_key}"))
+        finals = self.spark.read.parquet(os.path.join(self.root, "stream_time", f"batch={batch_key}"))
+
+        fresh = self.table.bucket_of(_window_parts(fr))
+        stored = self.table.read()
+        if stored is not None:
+            # Buckets with new fixes, and buckets holding open windows that the
+            # new stream time closes.
+            closing = stored.where(~F.col("closed")).join(F.broadcast(finals), PARTITION).where(
+                F.col("final_ms") >= F.col("window_end_ms") + F.lit(windows.GRACE_MS)
+            ).select(BUCKET)
+            touched = fresh.select(BUCKET).unionByName(closing).distinct()
+            old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*fresh.columns, F.col("closed").alias("was_closed"))
+            parts = fresh.withColumn("was_closed", F.lit(False)).unionByName(old)
+        else:
+            touched = fresh.select(BUCKET).distinct()
+            parts = fresh.withColumn("was_closed", F.lit(False))
+        merged = parts.groupBy(PARTITION, RECORD_KEY, "window_start_ms", "window_end_ms", BUCKET).agg(
+            F.sum("fixes").alias("fixes"),
+            F.min_by("first", F.col("first.offset")).alias("first"),
+            F.max_by("last", F.col("last.offset")).alias("last"),
+            F.sort_array(F.flatten(F.collect_list("points"))).alias("points"),
+            F.max("was_closed").alias("was_closed"),
+        )
+        merged = merged.join(F.broadcast(finals), PARTITION, "left").withColumn(
+            "closed", F.coalesce(F.col("final_ms") >= F.col("window_end_ms") + F.lit(windows.GRACE_MS), F.lit(False))
+        ).withColumn(
+            "distance_m", haversine_m(F.col("first.lat"), F.col("first.lon"), F.col("last.lat"), F.col("last.lon"))
+        )
+        merged = merged.persist()
+        try:
+            emitted = merged.where(
+                F.col("closed") & ~F.col("was_closed") & (F.col("distance_m") >= F.lit(al.THRESHOLD_M))
+            ).select(RECORD_KEY, F.timestamp_millis("window_start_ms").alias("window_start"), "distance_m")
+            emitted.write.mode("overwrite").parquet(os.path.join(self.root, "alerts", f"batch={batch_key}"))
+            stored_rows = merged.select(
+                PARTITION, RECORD_KEY, "window_start_ms", "window_end_ms", "fixes", "first", "last", "points",
+                "closed", BUCKET,
+            )
+            return self.table.commit(stored_rows, touched, batch_key)
+        finally:
+            merged.unpersist()
+
+    def alerts(self) -> DataFrame:
+        keys = _committed_keys(self.spark, self.table)
+        return _read_batches(self.spark, os.path.join(self.root, "alerts"), keys).drop("batch")
+
+    def snapshot(self) -> DataFrame:
+        return self.table.read().select(
+            RECORD_KEY,
+            F.timestamp_millis("window_start_ms").alias("window_start"),
+            F.timestamp_millis("window_end_ms").alias("window_end"),
+            "closed",
+            F.transform(
+                "points",
+                lambda p: F.struct(p["event_time"].alias("event_time"), p["latitude"].alias("latitude"),
+                                   p["longitude"].alias("longitude")),
+            ).alias("history"),
+        )
+
+
+def split_at_offsets(fix_log: DataFrame, cuts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records below and at-or-above a cut offset per partition (``cut_offset``)."""
+    joined = fix_log.join(F.broadcast(cuts.select(PARTITION, "cut_offset")), PARTITION, "left")
+    below = joined.where(F.col(OFFSET) < F.col("cut_offset")).drop("cut_offset")
+    rest = joined.where(F.col("cut_offset").isNull() | (F.col(OFFSET) >= F.col("cut_offset"))).drop("cut_offset")
+    return below, rest

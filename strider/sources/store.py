@@ -1,0 +1,101 @@
+"""A keyed Parquet table that is updated in place by whole buckets.
+
+Rows are spread over a fixed number of hash buckets of their key.  An update
+rewrites only the buckets it touches, into a new version folder, and then
+writes a small manifest (bucket -> version holding it) and a commit record.
+The manifest is the commit point: readers take the latest committed version,
+and the join with its manifest prunes every other folder (dynamic partition
+pruning).  A crashed update is simply run again; it rewrites the same version
+folder.  Each update carries a batch key, and an update whose key is already
+committed is skipped, so re-applying a batch changes nothing.
+
+Layout under the table root::
+
+    data/v=<version>/store_bucket=<b>/part-*.parquet
+    manifest/v=<version>/part-*.parquet     (store_bucket, data_v)
+    commits/v=<version>/part-*.parquet      (batch_key)
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "store_bucket"
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.buckets = buckets
+
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        """Add the bucket column computed from the key."""
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._path("commits"))
+        except AnalysisException:
+            return None
+
+    def version(self) -> int:
+        commits = self._commits()
+        if commits is None:
+            return 0
+        top = commits.agg(F.max("v").alias("v")).first()["v"]
+        return int(top or 0)
+
+    def committed(self, batch_key: str) -> bool:
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("batch_key") == batch_key).limit(1).count() > 0
+
+    def _manifest(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._path("manifest", f"v={version}"))
+
+    def read(self) -> DataFrame | None:
+        """Current rows (with the bucket column), or None before the first commit."""
+        version = self.version()
+        if version == 0:
+            return None
+        manifest = self._manifest(version).select(F.col(BUCKET), F.col("data_v").alias("v"))
+        data = self.spark.read.parquet(self._path("data"))
+        return data.join(F.broadcast(manifest), ["v", BUCKET], "left_semi").drop("v")
+
+    def read_buckets(self, touched: DataFrame) -> DataFrame | None:
+        """Current rows of the buckets listed in ``touched`` (column ``store_bucket``)."""
+        current = self.read()
+        if current is None:
+            return None
+        return current.join(F.broadcast(touched.select(BUCKET).distinct()), BUCKET, "left_semi")
+
+    def commit(self, rows: DataFrame, touched: DataFrame, batch_key: str) -> bool:
+        """Replace the touched buckets with ``rows`` (which carry ``store_bucket``).
+
+        ``touched`` lists the replaced buckets (at most ``buckets`` rows, so it
+        is broadcast).  Returns False when ``batch_key`` was already committed.
+        """
+        if self.committed(batch_key):
+            return False
+        old = self.version()
+        new = old + 1
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("data", f"v={new}"))
+        touched_b = touched.select(BUCKET).distinct()
+        fresh = touched_b.withColumn("data_v", F.lit(new))
+        if old:
+            kept = self._manifest(old).join(F.broadcast(touched_b), BUCKET, "left_anti")
+            fresh = kept.unionByName(fresh)
+        fresh.coalesce(1).write.mode("overwrite").parquet(self._path("manifest", f"v={new}"))
+        self.spark.createDataFrame([(batch_key,)], "batch_key string").write.mode("overwrite").parquet(
+            self._path("commits", f"v={new}")
+        )
+        return True
