@@ -219,3 +219,7 @@ def windows_key_range_sql(key: str, from_ms: int, to_ms: int) -> str:
     return f"""WITH {_summaries()}
 SELECT {_ts('ws')} AS window_start, fixes AS count
 FROM wins WHERE record_key = '{key}' AND ws BETWEEN {int(from_ms)} AND {int(to_ms)}"""
+
+# Every fix record once (a consumer starting at each partition's first offset).
+DISTINCT_FIX_RECORDS_SQL = """
+SELECT DISTINCT topic_partition, log_offset, record_ts, record_key, payload FROM fix_log"""
