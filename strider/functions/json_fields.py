@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,3 +69,14 @@ def whole_number_value(text: Column) -> Column:
     dec = trimmed.try_cast("decimal(38,9)")
     whole = F.when(dec == F.floor(dec), dec.try_cast("bigint"))
     return F.when(is_number_text(text), F.coalesce(exact, whole))
+
+
+def with_parsed(df: DataFrame, payload: str, fields: Sequence[str], name: str = "_j") -> DataFrame:
+    """Add column ``name``: ``payload`` parsed once as a JSON object of text fields.
+
+    The parsed struct is produced by a one-element ``explode``.  Filters on
+    values derived from it then stop above that step instead of being pushed
+    below it, where the optimizer would copy the whole parser into every
+    field reference of the filter and parse each payload many times.
+    """
+    return df.withColumn(name, F.explode(F.array(parse_object(F.col(payload), fields))))

@@ -289,8 +289,7 @@ def rankings_as_of(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
 def _fix_rows(spark: SparkSession, tables_dir: str, reject_missing_coordinates: bool = False):
     from strider.plans import alerts as al
 
-    decoded = al.decode_fix_log(read_table(spark, tables_dir, "fix_log"), reject_missing_coordinates)
-    return al.fix_rows(decoded)
+    return al.fix_rows(read_table(spark, tables_dir, "fix_log"), reject_missing_coordinates=reject_missing_coordinates)
 
 
 def fix_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,8 +320,9 @@ def run_movement_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     """
     from strider.plans import alerts as al
 
-    decoded = al.decode_fix_log(read_table(spark, tables_dir, "fix_log"))
-    fr = al.fix_rows(decoded)
+    log = read_table(spark, tables_dir, "fix_log")
+    decoded = al.decode_fix_log(log)
+    fr = al.fix_rows(log)
     s = al.summaries(fr, with_history=True)
     sinks.write_sorted(al.snapshot(s), os.path.join(out_dir, "windows"), ["record_key", "window_start"])
     found = al.alerts(s)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strider.functions.json_fields import is_number_text, is_object, number_value, parse_object, whole_number_value
+from strider.functions.json_fields import is_number_text, is_object, number_value, whole_number_value, with_parsed
 from strider.functions.timefmt import is_iso_instant_text, parse_iso_instant, to_millis_precision
 from strider.schemas import OFFSET, PARTITION, PAYLOAD, RECORD_KEY, RECORD_TS
 
@@ -44,8 +44,7 @@ def decode_views(log: DataFrame) -> DataFrame:
     duration accepts numbers and numeric strings and is kept as it is (zero,
     negative and very large durations included).
     """
-    parsed = parse_object(F.col(PAYLOAD), ["user_id", "activity_id", "view_duration"])
-    frame = log.withColumn("_j", parsed)
+    frame = with_parsed(log, PAYLOAD, ["user_id", "activity_id", "view_duration"])
     j = F.col("_j")
     user_id = whole_number_value(j["user_id"])
     activity_id = whole_number_value(j["activity_id"])
@@ -75,16 +74,16 @@ def decode_views(log: DataFrame) -> DataFrame:
 FIX_COLUMNS = [PARTITION, OFFSET, RECORD_TS, RECORD_KEY, "ts_text", "event_time", "latitude", "longitude"]
 
 
-def decode_fixes(log: DataFrame, reject_missing_coordinates: bool = False) -> DataFrame:
+def decode_fixes(log: DataFrame, reject_missing_coordinates: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Position fixes: ``{"timestamp", "latitude", "longitude"}``.
 
     A missing or null coordinate becomes 0.0 unless
     ``reject_missing_coordinates`` is set, in which case such records are
     rejects.  The timestamp must be an ISO-8601 instant ending in ``Z``; a
-    missing or null one leaves ``event_time`` null.
+    missing or null one leaves ``event_time`` null.  Columns named in
+    ``keep`` are passed through.
     """
-    parsed = parse_object(F.col(PAYLOAD), ["timestamp", "latitude", "longitude"])
-    frame = log.withColumn("_j", parsed)
+    frame = with_parsed(log, PAYLOAD, ["timestamp", "latitude", "longitude"])
     j = F.col("_j")
     ts_text = j["timestamp"]
     instant = parse_iso_instant(ts_text)
@@ -113,6 +112,7 @@ def decode_fixes(log: DataFrame, reject_missing_coordinates: bool = False) -> Da
         F.coalesce(number_value(lat_text), F.lit(0.0)).alias("latitude"),
         F.coalesce(number_value(lon_text), F.lit(0.0)).alias("longitude"),
         _first_failure(*checks).alias(REASON),
+        *keep,
     )
 
 
@@ -126,8 +126,7 @@ def decode_table_records(log: DataFrame) -> DataFrame:
     to that id and ``name`` (text as written, null when absent).  Anything
     else is a reject and changes nothing.
     """
-    parsed = parse_object(F.col(PAYLOAD), ["id", "name"])
-    frame = log.withColumn("_j", parsed)
+    frame = with_parsed(log, PAYLOAD, ["id", "name"])
     j = F.col("_j")
     entity_id = whole_number_value(j["id"])
     deleted = F.col(PAYLOAD).isNull()

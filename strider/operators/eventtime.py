@@ -21,21 +21,30 @@ from strider.functions.timefmt import epoch_ms
 from strider.operators.scan import running_max
 
 # Target number of records per offset bucket of a log partition.
-DEFAULT_BUCKET_ROWS = 1 << 20
+DEFAULT_BUCKET_ROWS = 1 << 17
+# Buckets per run are at least this multiple of the shuffle partitions, so a
+# log with few partitions still spreads over all tasks.
+MIN_BUCKETS_PER_TASK = 2
 
 
 def offset_buckets(df: DataFrame, partition: str, offset: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add ``_bucket``: equal-width offset ranges, about ``bucket_rows`` records each.
 
     The bucket number never decreases with the offset within a partition,
-    which is all the running scans need.
+    which is all the running scans need.  The per-partition offset range and
+    row count come from one aggregate with one row per log partition, which
+    is broadcast.
     """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     stats = df.groupBy(partition).agg(
         F.min(offset).alias("_lo"),
         F.max(offset).alias("_hi"),
         F.count(F.lit(1)).alias("_n"),
     )
-    stats = stats.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows))))
+    spread = F.ceil(F.lit(tasks * MIN_BUCKETS_PER_TASK) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
+    stats = stats.withColumn(
+        "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows)), F.least(spread, F.col("_n")))
+    )
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_nb")
     return (
         df.join(F.broadcast(stats), partition, "inner")
@@ -60,9 +69,12 @@ def with_stream_time(
 
     ``initial`` (columns ``partition`` and ``initial_ms``, one row per log
     partition) carries stream time over from records processed earlier, so a
-    log can be processed in consecutive runs.
+    log can be processed in consecutive runs.  Frames that already carry
+    ``_bucket`` (see :func:`offset_buckets`) keep it.
     """
-    rows = offset_buckets(fixes, partition, offset, bucket_rows).withColumn("_own_ms", epoch_ms(F.col("event_time")))
+    if "_bucket" not in fixes.columns:
+        fixes = offset_buckets(fixes, partition, offset, bucket_rows)
+    rows = fixes.withColumn("_own_ms", epoch_ms(F.col("event_time")))
     same_spot = Window.partitionBy(partition, "_bucket").orderBy(offset)
     rows = rows.withColumn("_copy", F.coalesce(F.lag(offset).over(same_spot) == F.col(offset), F.lit(False)))
     scanned = running_max(rows, [partition], "_bucket", [offset], "_own_ms", "stream_ms")

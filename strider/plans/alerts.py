@@ -46,23 +46,27 @@ def decode_fix_log(fix_log: DataFrame, reject_missing_coordinates: bool = False)
 
 
 def fix_rows(
-    decoded: DataFrame,
-    partition: str = PARTITION,
-    offset: str = OFFSET,
+    fix_log: DataFrame,
     bucket_rows: int = eventtime.DEFAULT_BUCKET_ROWS,
     initial: DataFrame | None = None,
+    reject_missing_coordinates: bool = False,
 ) -> FixRows:
-    """Accepted, keyed fixes with the time the alert job uses.
+    """Accepted, keyed fixes of a raw fix log with the time the alert job uses.
 
-    ``decoded`` comes from :func:`decode_fix_log` (or any frame with the same
-    columns and a null ``reason`` on accepted rows).  Copies are removed while
-    stream time is computed.
+    Records are assigned to offset buckets and shuffled on (partition,
+    bucket) before their payloads are decoded, so decoding runs on as many
+    tasks as there are buckets whatever the layout of the input files, and
+    the stream-time scan that follows needs no further shuffle.  Copies are
+    removed during that scan.
     """
-    keyed = decoded.where(F.col(decode.REASON).isNull() & F.col(RECORD_KEY).isNotNull()).select(
-        partition, offset, RECORD_KEY, "ts_text", "event_time", "latitude", "longitude"
+    keyed = fix_log.where(F.col(RECORD_KEY).isNotNull())
+    bucketed = eventtime.offset_buckets(keyed, PARTITION, OFFSET, bucket_rows).repartition(PARTITION, "_bucket")
+    decoded = decode.decode_fixes(bucketed, reject_missing_coordinates, keep=("_bucket",))
+    accepted = decoded.where(F.col(decode.REASON).isNull()).select(
+        PARTITION, OFFSET, RECORD_KEY, "ts_text", "event_time", "latitude", "longitude", "_bucket"
     )
-    rows = eventtime.with_stream_time(keyed, partition, offset, bucket_rows, initial)
-    return FixRows(rows, eventtime.final_stream_time(rows, partition), partition, offset)
+    rows = eventtime.with_stream_time(accepted, PARTITION, OFFSET, bucket_rows, initial)
+    return FixRows(rows, eventtime.final_stream_time(rows, PARTITION), PARTITION, OFFSET)
 
 
 def summaries(fr: FixRows, size_ms: int = windows.WINDOW_MS, advance_ms: int | None = None,
@@ -88,7 +92,7 @@ def alerts(s: DataFrame, threshold_m: float = THRESHOLD_M) -> DataFrame:
 
 def movement_alerts(fix_log: DataFrame, threshold_m: float = THRESHOLD_M) -> DataFrame:
     """The whole alert job over a raw fix log."""
-    return alerts(summaries(fix_rows(decode_fix_log(fix_log))), threshold_m)
+    return alerts(summaries(fix_rows(fix_log)), threshold_m)
 
 
 def displacement_all(s: DataFrame) -> DataFrame:

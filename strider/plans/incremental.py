@@ -136,7 +136,7 @@ class WindowStore:
         previous_keys = _committed_keys(self.spark, self.table)
         prev_finals = self._finals(previous_keys)
         initial = None if prev_finals is None else prev_finals.select(PARTITION, F.col("final_ms").alias("initial_ms"))
-        fr = al.fix_rows(al.decode_fix_log(fix_log), initial=initial)
+        fr = al.fix_rows(fix_log, initial=initial)
         finals = fr.finals if prev_finals is None else fr.finals.unionByName(prev_finals).groupBy(PARTITION).agg(
             F.max("final_ms").alias("final_ms")
         )

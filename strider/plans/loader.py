@@ -126,8 +126,7 @@ def rankings(ingested: DataFrame) -> DataFrame:
 def movement_alerts(ingested: DataFrame) -> DataFrame:
     """Per load folder, the alert job over its fix file (one partition, line order)."""
     ok = ingested.where(F.col(decode.REASON).isNull())
-    decoded = decode.decode_fixes(_as_log(ok.where(F.col("log_name") == "geolocation-events")))
-    fr = al.fix_rows(decoded)
+    fr = al.fix_rows(_as_log(ok.where(F.col("log_name") == "geolocation-events")))
     s = al.summaries(fr)
     return s.where(F.col("closed") & (F.col("distance_m") >= F.lit(al.THRESHOLD_M))).select(
         F.col(PARTITION).alias("load"),

@@ -178,7 +178,7 @@ def fix_log(spark, rows, key="k"):
 
 
 def windows_of(spark, rows, extra=()):
-    fr = al.fix_rows(al.decode_fix_log(fix_log(spark, list(rows) + list(extra))))
+    fr = al.fix_rows(fix_log(spark, list(rows) + list(extra)))
     return fr, al.summaries(fr)
 
 
@@ -189,7 +189,7 @@ def test_first_and_last_follow_arrival(spark):
 
 
 def test_missing_time_takes_stream_time(spark):
-    fr = al.fix_rows(al.decode_fix_log(fix_log(spark, [(None, 0, 0), (100, 0, 0), (50, 0, 0), (None, 0, 0)])))
+    fr = al.fix_rows(fix_log(spark, [(None, 0, 0), (100, 0, 0), (50, 0, 0), (None, 0, 0)]))
     rows = fr.rows.orderBy("log_offset").collect()
     assert [r["log_offset"] for r in rows] == [1, 2, 3]
     assert rows[-1]["filled"] and rows[-1]["event_time"] == ts(100).replace(tzinfo=None)

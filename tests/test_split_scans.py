@@ -39,8 +39,7 @@ def test_ranks_with_narrow_bands(spark):
 
 
 def _rows(spark, tables, bucket_rows):
-    decoded = al.decode_fix_log(read_table(spark, tables, "fix_log"))
-    return al.fix_rows(decoded, bucket_rows=bucket_rows)
+    return al.fix_rows(read_table(spark, tables, "fix_log"), bucket_rows=bucket_rows)
 
 
 def test_stream_time_with_small_buckets(spark):
