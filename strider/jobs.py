@@ -623,3 +623,37 @@ def window_store_incremental_merge(spark: SparkSession, tables_dir: str, cuts: D
     store.merge(rest, "second")
     store.merge(rest, "second")
     return store.alerts()
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable records per log and reason, with one example payload each.
+
+    One pass over each log; the counts combine on the map side, so the report
+    costs a scan and a small aggregation whatever the size of the logs.
+    """
+    from strider.plans import loader
+
+    parts = [
+        decode.decode_views(distinct_records(read_table(spark, tables_dir, "view_log"))).withColumn("log", F.lit("view_log")),
+        decode.decode_fixes(distinct_records(read_table(spark, tables_dir, "fix_log"))).withColumn("log", F.lit("fix_log")),
+        decode.decode_table_records(distinct_records(read_table(spark, tables_dir, "activity_log"))).withColumn(
+            "log", F.lit("activity_log")
+        ),
+        decode.decode_table_records(distinct_records(read_table(spark, tables_dir, "user_log"))).withColumn(
+            "log", F.lit("user_log")
+        ),
+    ]
+    rejects = [p.where(F.col(decode.REASON).isNotNull()).select("log", decode.REASON, "payload") for p in parts]
+    lines = loader.line_rejects(loader.ingest(read_table(spark, tables_dir, "loader_lines"))).select(
+        F.lit("loader_lines").alias("log"), decode.REASON, F.col("line").alias("payload")
+    )
+    merged = rejects[0]
+    for r in rejects[1:] + [lines]:
+        merged = merged.unionByName(r)
+    return merged.groupBy("log", decode.REASON).agg(
+        F.count(F.lit(1)).alias("records"), F.min("payload").alias("example")
+    )
