@@ -15,6 +15,8 @@ its key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +87,11 @@ def _live(state: str) -> Column:
 
 
 def enrich_as_of_states(
-    views: DataFrame, activities: DataFrame, users: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS
+    views: DataFrame,
+    activities: DataFrame,
+    users: DataFrame,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    reuse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Views with the activity and user versions current at each of them.
 
@@ -93,9 +99,13 @@ def enrich_as_of_states(
     ``_user``) and the views whose activity is not (with ``_activity``).
 
     Activities are matched first; the user lookup runs only for views whose
-    activity is live.
+    activity is live.  ``reuse`` (for example
+    :func:`strider.session.materialize`) is applied to the activity-matched
+    views, which feed both outputs.
     """
     with_activity = as_of_state(views, F.col("activity_id"), activities, "_activity", slice_seconds)
+    if reuse is not None:
+        with_activity = reuse(with_activity)
     live_activity = with_activity.where(_live("_activity"))
     missing_activity = with_activity.where(~_live("_activity")).withColumn("_user", F.lit(None))
     with_user = as_of_state(live_activity, F.col("user_id"), users, "_user", slice_seconds)
@@ -103,9 +113,10 @@ def enrich_as_of_states(
 
 
 def enrich_as_of(views: DataFrame, activities: DataFrame, users: DataFrame,
-                 slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+                 slice_seconds: int = DEFAULT_SLICE_SECONDS,
+                 reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Enriched views: one row per view with live activity and user versions."""
-    with_user, _ = enrich_as_of_states(views, activities, users, slice_seconds)
+    with_user, _ = enrich_as_of_states(views, activities, users, slice_seconds, reuse)
     return with_user.where(_live("_user")).select(
         PARTITION,
         OFFSET,
@@ -119,9 +130,10 @@ def enrich_as_of(views: DataFrame, activities: DataFrame, users: DataFrame,
 
 
 def join_misses(views: DataFrame, activities: DataFrame, users: DataFrame,
-                slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+                slice_seconds: int = DEFAULT_SLICE_SECONDS,
+                reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Views dropped by :func:`enrich_as_of`, with the table that missed."""
-    with_user, missing_activity = enrich_as_of_states(views, activities, users, slice_seconds)
+    with_user, missing_activity = enrich_as_of_states(views, activities, users, slice_seconds, reuse)
     columns = [PARTITION, OFFSET, RECORD_TS, "activity_id", "user_id"]
     return missing_activity.select(*columns, F.lit("activity").alias("reason")).unionByName(
         with_user.where(~_live("_user")).select(*columns, F.lit("user").alias("reason"))

@@ -109,10 +109,15 @@ def update_stream(
 
     Each view gets ``accepted`` (false when an earlier view of its group had
     the same duration), ``ranking_size`` and ``ranking``: the kept entries up
-    to and including this view, longest first.  The list after a view is the
-    kept entries of all earlier arrival slices (carried as one list per slice)
-    plus those of its own slice up to the view, so each (group, slice) is its
-    own window task.
+    to and including this view, longest first.
+
+    Views are numbered by arrival within their group with
+    :func:`strider.operators.scan.running_count` (arrival slices of
+    ``slice_seconds``, so a busy group is numbered by many tasks).  Each
+    group's kept entries are sorted once, longest first, with their arrival
+    numbers; the ranking after a view is that list filtered to entries that
+    arrived no later than the view, which keeps the order without sorting
+    per view.
     """
     kept = first_per_duration(enriched, group, []).select(
         group, DURATION_KEY, F.col(PARTITION).alias("_kp"), F.col(OFFSET).alias("_ko")
@@ -120,32 +125,20 @@ def update_stream(
     views = enriched.withColumn(DURATION_KEY, duration_key(F.col("view_duration")))
     marked = views.join(kept, [group, DURATION_KEY], "inner").withColumn(
         "accepted", (F.col(PARTITION) == F.col("_kp")) & (F.col(OFFSET) == F.col("_ko"))
+    ).withColumn("_slice", F.floor(F.unix_seconds(RECORD_TS) / slice_seconds))
+    numbered = running_count(marked, [group], "_slice", [RECORD_TS, PARTITION, OFFSET], "_no")
+    item = F.struct(F.col(DURATION_KEY).alias("_d"), F.col("_no").alias("_no"), *[F.col(c).alias(c) for c in entry])
+    lists = numbered.where(F.col("accepted")).groupBy(group).agg(
+        F.sort_array(F.collect_list(item), asc=False).alias("_all")
     )
-    item = F.struct(
-        F.col("view_duration").alias("_d"), *[F.col(c).alias(c) for c in entry]
-    )
-    marked = marked.withColumn("_item", F.when(F.col("accepted"), item)).withColumn(
-        "_slice", F.floor(F.unix_seconds(RECORD_TS) / slice_seconds)
-    )
-    order = [F.col(RECORD_TS), F.col(PARTITION), F.col(OFFSET)]
-    local_w = (
-        Window.partitionBy(group, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = marked.withColumn("_local", F.collect_list("_item").over(local_w))
-    per_slice = marked.groupBy(group, "_slice").agg(F.collect_list("_item").alias("_items"))
-    carry_w = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_slice.select(group, "_slice", F.flatten(F.collect_list("_items").over(carry_w)).alias("_carry"))
-    joined = local.join(carry, [group, "_slice"], "left")
-    combined = F.when(F.col("_carry").isNull(), F.col("_local")).otherwise(F.concat("_carry", "_local"))
-    full = F.sort_array(combined, asc=False)
+    joined = numbered.join(lists, group, "inner")
+    upto = F.filter(F.col("_all"), lambda x: x["_no"] <= F.col("_no"))
     return joined.select(
         PARTITION,
         OFFSET,
         RECORD_TS,
         group,
         "accepted",
-        F.size(full).cast("int").alias("ranking_size"),
-        F.transform(full, lambda x: F.struct(*[x[c].alias(c) for c in entry])).alias("ranking"),
+        F.size(upto).cast("int").alias("ranking_size"),
+        F.transform(upto, lambda x: F.struct(*[x[c].alias(c) for c in entry])).alias("ranking"),
     )

@@ -26,6 +26,7 @@ from strider.functions.geo import haversine_m
 from strider.functions.timefmt import double_text
 from strider.operators import decode, eventtime, windows
 from strider.schemas import OFFSET, PARTITION, RECORD_KEY
+from strider.session import materialize
 
 THRESHOLD_M = 1000.0
 TIME_COLUMNS = [PARTITION, OFFSET, RECORD_KEY, "event_time", "latitude", "longitude", "filled"]
@@ -50,6 +51,7 @@ def fix_rows(
     bucket_rows: int = eventtime.DEFAULT_BUCKET_ROWS,
     initial: DataFrame | None = None,
     reject_missing_coordinates: bool = False,
+    reuse: bool = True,
 ) -> FixRows:
     """Accepted, keyed fixes of a raw fix log with the time the alert job uses.
 
@@ -57,7 +59,9 @@ def fix_rows(
     bucket) before their payloads are decoded, so decoding runs on as many
     tasks as there are buckets whatever the layout of the input files, and
     the stream-time scan that follows needs no further shuffle.  Copies are
-    removed during that scan.
+    removed during that scan.  With ``reuse`` the decoded fixes and the timed
+    rows are checkpointed, since each feeds several branches (the bucket
+    summary; the windows and the per-partition stream time).
     """
     keyed = fix_log.where(F.col(RECORD_KEY).isNotNull())
     bucketed = eventtime.offset_buckets(keyed, PARTITION, OFFSET, bucket_rows).repartition(PARTITION, "_bucket")
@@ -65,7 +69,11 @@ def fix_rows(
     accepted = decoded.where(F.col(decode.REASON).isNull()).select(
         PARTITION, OFFSET, RECORD_KEY, "ts_text", "event_time", "latitude", "longitude", "_bucket"
     )
+    if reuse:
+        accepted = materialize(accepted)
     rows = eventtime.with_stream_time(accepted, PARTITION, OFFSET, bucket_rows, initial)
+    if reuse:
+        rows = materialize(rows)
     return FixRows(rows, eventtime.final_stream_time(rows, PARTITION), PARTITION, OFFSET)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strider.operators import changelog, decode, enrich, ranking
 from strider.schemas import OFFSET, PARTITION, RECORD_TS
+from strider.session import materialize
 from strider.sources.logs import distinct_records
 
 RANKING_COLUMNS = ["activity_id", "rank", "user_id", "user_name", "activity_name", "view_duration"]
@@ -51,18 +52,30 @@ class DecodedLogs:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def decode_logs(view_log: DataFrame, activity_log: DataFrame, user_log: DataFrame) -> DecodedLogs:
+def decode_logs(view_log: DataFrame, activity_log: DataFrame, user_log: DataFrame, reuse: bool = True) -> DecodedLogs:
     """Decode the three logs.  View copies are removed here because every view
-    counts once; changelog copies are harmless (equal records in equal order)."""
+    counts once; changelog copies are harmless (equal records in equal order).
+
+    With ``reuse`` the decoded logs are checkpointed, since each is read by
+    several branches of the ranking plan.
+    """
+    keep = materialize if reuse else (lambda df: df)
     return DecodedLogs(
-        views=decode.decode_views(distinct_records(view_log)),
-        activities=decode.decode_table_records(activity_log),
-        users=decode.decode_table_records(user_log),
+        views=keep(decode.decode_views(distinct_records(view_log))),
+        activities=keep(decode.decode_table_records(activity_log)),
+        users=keep(decode.decode_table_records(user_log)),
     )
 
 
-def enriched_as_of(logs: DecodedLogs, slice_seconds: int = enrich.DEFAULT_SLICE_SECONDS) -> DataFrame:
-    return enrich.enrich_as_of(logs.accepted_views, logs.activities, logs.users, slice_seconds)
+def enriched_as_of(logs: DecodedLogs, slice_seconds: int = enrich.DEFAULT_SLICE_SECONDS,
+                   reuse: bool = True) -> DataFrame:
+    """Views enriched as of their arrival; checkpointed (with ``reuse``)
+    because rankings read them in several branches."""
+    if not reuse:
+        return enrich.enrich_as_of(logs.accepted_views, logs.activities, logs.users, slice_seconds)
+    return materialize(
+        enrich.enrich_as_of(logs.accepted_views, logs.activities, logs.users, slice_seconds, reuse=materialize)
+    )
 
 
 def enriched_current(logs: DecodedLogs) -> DataFrame:

@@ -70,3 +70,16 @@ def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     path = os.path.join(shared_dir(spark), "jobs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one expensive result (decoded payloads, an as-of join) feeds
+    several branches of a plan: without it each branch would recompute it.
+    A reliable checkpoint survives the loss of executors and keeps the
+    frame's partitioning, so a following window on the same keys needs no
+    new shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

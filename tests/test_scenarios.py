@@ -281,3 +281,25 @@ def test_loader_lines(spark):
         ("load-1", "a | b", 9.0),
         ("load-1", "a | b", 4.0),
     ]
+
+
+def test_update_stream_against_brute_force(spark):
+    # Made-up views with many repeated durations across users and activities.
+    import random
+
+    rnd = random.Random(7)
+    rows = [(rnd.choice([1, 2, 6]), rnd.randint(1, 6), float(rnd.randint(1, 12))) for _ in range(120)]
+    activities, users = sample_tables(spark)
+    logs = rk.decode_logs(view_log(spark, rows), activities, users)
+    got = {r["log_offset"]: r for r in rk.ranking_update_records(rk.enriched_as_of(logs)).collect()}
+    kept: dict[int, dict[float, int]] = {}
+    for offset, (a, u, d) in enumerate(rows):
+        seen = kept.setdefault(a, {})
+        accepted = d not in seen
+        if accepted:
+            seen[d] = u
+        expected = [(user, dur) for dur, user in sorted(seen.items(), key=lambda kv: -kv[0])]
+        r = got[offset]
+        assert r["accepted"] == accepted
+        assert [(e["user_id"], e["view_duration"]) for e in r["ranking"]] == expected
+        assert r["ranking_size"] == len(expected)
