@@ -19,11 +19,11 @@ def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     )
 
 
-def _decoded(reject_missing: bool) -> str:
+def _decoded(reject_missing: bool, source: str = "fix_log") -> str:
     missing = "OR lat_t IS NULL OR lon_t IS NULL" if reject_missing else ""
     return f"""
 fix_raw AS (
-  SELECT DISTINCT topic_partition, log_offset, record_ts, record_key, payload FROM fix_log
+  SELECT DISTINCT topic_partition, log_offset, record_ts, record_key, payload FROM {source}
 ),
 fix_obj AS (
   SELECT *, CASE WHEN payload IS NOT NULL AND {_object('payload')} THEN payload END AS obj FROM fix_raw
@@ -53,8 +53,8 @@ fixes AS (
 )"""
 
 
-def _timed(reject_missing: bool = False) -> str:
-    return f"""{_decoded(reject_missing)},
+def _timed(reject_missing: bool = False, source: str = "fix_log") -> str:
+    return f"""{_decoded(reject_missing, source)},
 fix_stream AS (
   SELECT *, max(own_ms) OVER (PARTITION BY topic_partition ORDER BY log_offset
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
@@ -67,7 +67,8 @@ timed AS (
 finals AS (SELECT topic_partition, max(stream_ms) AS final_ms FROM timed GROUP BY topic_partition)"""
 
 
-def _summaries(size: int = 300000, advance: int | None = None, grace: int = 60000, reject_missing: bool = False) -> str:
+def _summaries(size: int = 300000, advance: int | None = None, grace: int = 60000, reject_missing: bool = False,
+               source: str = "fix_log") -> str:
     if advance is None:
         assign = f"SELECT *, event_ms - (event_ms % {size}) AS ws FROM timed"
     else:
@@ -76,7 +77,7 @@ def _summaries(size: int = 300000, advance: int | None = None, grace: int = 6000
             f"SELECT * FROM (SELECT *, unnest(generate_series(event_ms - (event_ms % {advance}) - {(count - 1) * advance}, "
             f"event_ms - (event_ms % {advance}), {advance})) AS ws FROM timed)"
         )
-    return f"""{_timed(reject_missing)},
+    return f"""{_timed(reject_missing, source)},
 assigned AS ({assign}),
 live AS (SELECT * FROM assigned WHERE ws + {size} + {grace} > stream_ms),
 summ AS (

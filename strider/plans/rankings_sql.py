@@ -26,9 +26,10 @@ def _object(payload: str) -> str:
     return f"(CASE WHEN json_valid({payload}) THEN json_type({payload}) = 'OBJECT' ELSE false END)"
 
 
-DECODED_VIEWS = f"""
+def decoded_views(source: str = "view_log") -> str:
+    return f"""
 views_raw AS (
-  SELECT DISTINCT topic_partition, log_offset, record_ts, payload FROM view_log
+  SELECT DISTINCT topic_partition, log_offset, record_ts, payload FROM {source}
 ),
 views_txt AS (
   SELECT topic_partition, log_offset, record_ts,
@@ -51,6 +52,9 @@ views AS (
 )"""
 
 
+DECODED_VIEWS = decoded_views()
+
+
 def _table_records(log: str, name: str) -> str:
     return f"""
 {name}_fields AS (
@@ -230,3 +234,11 @@ def rankings_get_sql(key: str) -> str:
 def rankings_range_sql(low: str, high: str) -> str:
     """Stored rankings whose key lies in [low, high], compared as bytes."""
     return f"SELECT * FROM ({RANKINGS_ALL_SQL}) WHERE activity_key >= '{low}' AND activity_key <= '{high}'"
+
+
+def rankings_as_of_sql(at: str) -> str:
+    """Rankings over only the records of the three logs that arrived by ``at``."""
+    sql = ACTIVITY_RANKINGS_SQL
+    for log in ("view_log", "activity_log", "user_log"):
+        sql = sql.replace(f"FROM {log}", f"FROM (SELECT * FROM {log} WHERE record_ts <= TIMESTAMPTZ '{at}') AS {log}")
+    return sql

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duckdb_frame
 from strider import jobs
-from strider.plans import alerts_sql, rankings_sql
+from strider.plans import alerts_sql, loader_sql, rankings_sql
 
 CASES = {
     "view_decode": (jobs.view_decode, rankings_sql.VIEW_DECODE_SQL),
@@ -55,6 +55,9 @@ CASES = {
     "session_windows": (jobs.session_windows, alerts_sql.SESSION_WINDOWS_SQL),
     "session_window_alerts": (jobs.session_window_alerts, alerts_sql.SESSION_WINDOW_ALERTS_SQL),
     "sliding_window_alerts": (jobs.sliding_window_alerts, alerts_sql.SLIDING_WINDOW_ALERTS_SQL),
+    "loader_file_ingest": (jobs.loader_file_ingest, loader_sql.LOADER_FILE_INGEST_SQL),
+    "loader_rankings": (jobs.loader_rankings, loader_sql.LOADER_RANKINGS_SQL),
+    "loader_movement_alerts": (jobs.loader_movement_alerts, loader_sql.LOADER_MOVEMENT_ALERTS_SQL),
 }
 
 
