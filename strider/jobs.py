@@ -561,10 +561,22 @@ def activity_rankings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movement_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert job as a streaming query with a one-minute watermark (checkpointed)."""
+    """The alert job run as a stream over the fix log, restartable from its checkpoint.
+
+    Each micro-batch is merged into a window store that keeps every log
+    partition's stream time, so late fixes are held for exactly one minute of
+    stream time and the alerts equal the batch job's.
+    """
+    from strider.streaming import alerts
+
+    return alerts.exact_movement_alerts_stream(spark, tables_dir, job_dir(spark, "alerts-stream"))
+
+
+def movement_alerts_watermark_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert job on Spark's native one-minute watermark (global, lower latency)."""
     from strider.streaming import alerts
 
-    return alerts.movement_alerts_stream(spark, tables_dir, job_dir(spark, "alerts-stream"))
+    return alerts.movement_alerts_stream(spark, tables_dir, job_dir(spark, "alerts-watermark-stream"))
 
 
 def fix_stream_from_offsets(spark: SparkSession, tables_dir: str, start_offsets: DataFrame | None = None,

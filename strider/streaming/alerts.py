@@ -63,3 +63,40 @@ def movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, f
     )
     query.awaitTermination()
     return spark.read.parquet(os.path.join(out_dir, "alerts"))
+
+
+def exact_alert_sink(out_dir: str, buckets: int = 64):
+    """``foreachBatch`` target merging each micro-batch into a window store.
+
+    Records new to the store (per-partition offset marks) are merged with
+    :class:`strider.plans.incremental.WindowStore`, which carries each log
+    partition's stream time between batches; alerts of windows that close in
+    a batch are written with that batch.  A replayed batch is skipped by its
+    key.
+    """
+    from strider.plans.incremental import WindowStore
+    from strider.streaming.exactly_once import AppendOnce
+
+    def transform(new: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        store = WindowStore(new.sparkSession, os.path.join(out_dir, "store"), buckets)
+        store.merge(new, f"batch-{batch_id}")
+        return {}
+
+    return AppendOnce(os.path.join(out_dir, "records"), transform)
+
+
+def exact_movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1,
+                                 buckets: int = 64) -> DataFrame:
+    """The alert job as a stream with the batch job's exact rules.
+
+    Late fixes, missing timestamps and window closing follow each log
+    partition's own stream time, so once all input is processed the alerts
+    equal those of the batch job, each emitted once, in the batch where its
+    window closed.
+    """
+    from strider.plans.incremental import WindowStore
+    from strider.streaming.exactly_once import run_available
+
+    stream = log_stream(spark, source_dir, "fix_log", LOG_SCHEMA, files_per_batch)
+    run_available(stream, exact_alert_sink(out_dir, buckets), os.path.join(out_dir, "checkpoint"))
+    return WindowStore(spark, os.path.join(out_dir, "store"), buckets).alerts()

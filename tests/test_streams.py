@@ -125,3 +125,18 @@ def test_consumer_from_start_offsets(spark):
     assert got.count() == 3
     whole = jobs.fix_stream_from_offsets(spark, tables)
     assert whole.count() == log.dropDuplicates(["topic_partition", "log_offset"]).count()
+
+
+def test_exact_alert_stream_restarts_and_matches_batch(spark):
+    from strider.streaming import alerts
+
+    source, pieces = _staged_source(["fix_log"], "odd")
+    out = tempfile.mkdtemp(prefix="strider-stream-out-")
+    _put(source, "fix_log", 0, pieces["fix_log"][0])
+    alerts.exact_movement_alerts_stream(spark, source, out, buckets=8)
+    _put(source, "fix_log", 1, pieces["fix_log"][1])
+    _put(source, "fix_log", 2, pieces["fix_log"][2])
+    _put(source, "fix_log", 3, pieces["fix_log"][1].slice(0, 30))
+    got = alerts.exact_movement_alerts_stream(spark, source, out, buckets=8)
+    assert got.count() == got.select("record_key", "window_start").distinct().count()
+    assert_same_rows(got, duckdb_frame(data_dir("odd"), alerts_sql.MOVEMENT_ALERTS_SQL))
