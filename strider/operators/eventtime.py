@@ -22,8 +22,9 @@ from strider.operators.scan import running_max
 
 # Target number of records per offset bucket of a log partition.
 DEFAULT_BUCKET_ROWS = 1 << 17
-# Buckets per run are at least this multiple of the shuffle partitions, so a
-# log with few partitions still spreads over all tasks.
+# Each log partition gets at least this multiple of the shuffle partitions as
+# buckets (capped by its row count), so a log with few partitions still
+# spreads over all tasks; large partitions get far more from their size.
 MIN_BUCKETS_PER_TASK = 2
 
 
@@ -41,9 +42,13 @@ def offset_buckets(df: DataFrame, partition: str, offset: str, bucket_rows: int
         F.max(offset).alias("_hi"),
         F.count(F.lit(1)).alias("_n"),
     )
-    spread = F.ceil(F.lit(tasks * MIN_BUCKETS_PER_TASK) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
     stats = stats.withColumn(
-        "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows)), F.least(spread, F.col("_n")))
+        "_nb",
+        F.greatest(
+            F.lit(1),
+            F.ceil(F.col("_n") / F.lit(bucket_rows)),
+            F.least(F.lit(tasks * MIN_BUCKETS_PER_TASK), F.col("_n")),
+        ),
     )
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_nb")
     return (
