@@ -51,7 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
     local mode, a private folder is created and registered as the checkpoint
     folder; on a cluster an unset value raises.
     """
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
+            current = spark.sparkContext.getCheckpointDir() or configured
     if current:
         if current.startswith("file:"):
             current = current[len("file:"):]
