@@ -313,29 +313,33 @@ def fix_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_movement_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Run the whole alert job and write its outputs under ``out_dir``:
 
-    * ``alerts``: key and 8-byte distance per closed window at or over the threshold;
     * ``windows``: the window store (histories, open windows included), keyed
       by key and window start;
+    * ``alert_rows``: key, window start and distance of each closed window at
+      or over the threshold;
+    * ``alerts``: the same as topic records, the key and the 8-byte distance;
     * ``rejects``: undecodable fix records.
     """
     from strider.plans import alerts as al
 
     log = read_table(spark, tables_dir, "fix_log")
-    decoded = al.decode_fix_log(log)
     fr = al.fix_rows(log)
     s = al.summaries(fr, with_history=True)
     sinks.write_sorted(al.snapshot(s), os.path.join(out_dir, "windows"), ["record_key", "window_start"])
-    found = al.alerts(s)
+    sinks.write_table(al.alerts(s), os.path.join(out_dir, "alert_rows"))
+    found = sinks.read_table(spark, os.path.join(out_dir, "alert_rows"))
     sinks.write_key_value(al.alert_values(found), os.path.join(out_dir, "alerts"))
-    sinks.write_table(decode.split(decoded, [])[1], os.path.join(out_dir, "rejects"))
+    sinks.write_table(decode.split(al.decode_fix_log(log), [])[1], os.path.join(out_dir, "rejects"))
     return found
 
 
-def movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def movement_alerts(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """Closed 5-minute windows whose first and last fix are 1,000 m apart or more."""
     from strider.plans import alerts as al
 
-    return al.alerts(al.summaries(_fix_rows(spark, tables_dir)))
+    if not write:
+        return al.alerts(al.summaries(_fix_rows(spark, tables_dir)))
+    return run_movement_alerts(spark, tables_dir, job_dir(spark, "movement-alerts"))
 
 
 def movement_alerts_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,11 +440,11 @@ def alert_topic_export(spark: SparkSession, tables_dir: str, write: bool = True)
     """Alerts as topic records: key text and the distance as an 8-byte big-endian double."""
     from strider.plans import alerts as al
 
-    records = al.alert_values(movement_alerts(spark, tables_dir))
+    records = al.alert_values(movement_alerts(spark, tables_dir, write=False))
     if not write:
         return records
     out = os.path.join(job_dir(spark, "alert-records"), "alerts")
-    sinks.write_key_value(records, out)
+    sinks.write_key_value(records, out, extra=("window_start",))
     return sinks.read_table(spark, out).select(F.col("key").alias("record_key"), "window_start", "value")
 
 
@@ -519,11 +523,15 @@ def loader_rankings(spark: SparkSession, tables_dir: str, write: bool = True) ->
     """The ranking job run on each bulk-load folder."""
     from strider.plans import loader
 
-    ranked = loader.rankings(_ingested(spark, tables_dir))
+    ingested = _ingested(spark, tables_dir)
+    ranked = loader.rankings(ingested)
     if not write:
         return ranked
-    out = os.path.join(job_dir(spark, "loader-rankings"), "rankings")
+    root = job_dir(spark, "loader-rankings")
+    out = os.path.join(root, "rankings")
     sinks.write_table(ranked, out, partition_by=["load"])
+    sinks.write_table(loader.line_rejects(ingested), os.path.join(root, "line_rejects"))
+    sinks.write_table(loader.decode_rejects(ingested), os.path.join(root, "rejects"))
     return sinks.read_table(spark, out).select("load", "activity_id", "rank", "user_id", "user_name",
                                                "activity_name", "view_duration")
 

@@ -61,6 +61,24 @@ def line_rejects(ingested: DataFrame) -> DataFrame:
     return ingested.where(F.col(decode.REASON).isNotNull()).select("file_name", "line_no", "line", decode.REASON)
 
 
+def decode_rejects(ingested: DataFrame) -> DataFrame:
+    """Lines that split cleanly but whose JSON value cannot be decoded."""
+    ok = ingested.where(F.col(decode.REASON).isNull())
+    parts = [
+        decode.decode_table_records(_as_log(ok.where(F.col("log_name") == name))) for name in ("activities", "users")
+    ] + [
+        decode.decode_views(_as_log(ok.where(F.col("log_name") == VIEW_LOG))),
+        decode.decode_fixes(_as_log(ok.where(F.col("log_name") == "geolocation-events"))),
+    ]
+    out = None
+    for part in parts:
+        rows = part.where(F.col(decode.REASON).isNotNull()).select(
+            F.col(PARTITION).alias("load"), F.col(OFFSET).alias("line_no"), F.col(PAYLOAD).alias("value"), decode.REASON
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def _as_log(rows: DataFrame) -> DataFrame:
     """Records of one file kind in the log layout: the load folder stands in for
     the log partition and the line number for the offset."""

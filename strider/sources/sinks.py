@@ -37,7 +37,7 @@ def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
-def write_key_value(df: DataFrame, path: str, key: str = "record_key", value: str = "value") -> None:
-    """Write topic-shaped records (key and value columns) as a Parquet folder."""
-    df.select(F.col(key).alias("key"), F.col(value).alias("value"), *[c for c in df.columns if c not in (key, value)]) \
-        .write.mode("overwrite").parquet(path)
+def write_key_value(df: DataFrame, path: str, key: str = "record_key", value: str = "value",
+                    extra: tuple[str, ...] = ()) -> None:
+    """Write topic-shaped records (key and value, plus any ``extra`` columns) as a Parquet folder."""
+    df.select(F.col(key).alias("key"), F.col(value).alias("value"), *extra).write.mode("overwrite").parquet(path)

@@ -10,6 +10,10 @@ Each batch is written to its own folder (``batch_id=<n>``) with overwrite, so
 a replayed batch replaces exactly what it wrote before, and its marks come
 only from earlier batches.  Together with the query's checkpoint this gives
 exactly-once output without keeping every key as streaming state.
+
+The marks rely on each log partition's records arriving in offset order
+across batches, which a Kafka partition guarantees; a file source takes files
+in modification-time order, so files must be added in offset order.
 """
 
 from __future__ import annotations

@@ -45,8 +45,19 @@ def _staged_source(names: list[str], scale: str) -> tuple[str, dict[str, list[pa
     return source, pieces
 
 
+_STAMP = [1_700_000_000]
+
+
 def _put(source: str, name: str, index: int, table: pa.Table) -> None:
-    pq.write_table(table, os.path.join(source, f"{name}-{index:03d}.parquet"))
+    """Add one file to a staged log folder.
+
+    The file source takes files in modification-time order, so each new file
+    gets a later time than every file before it, as a growing log would.
+    """
+    path = os.path.join(source, f"{name}-{index:03d}.parquet")
+    pq.write_table(table, path)
+    _STAMP[0] += 10
+    os.utime(path, (_STAMP[0], _STAMP[0]))
 
 
 def test_view_stream_restarts_without_loss_or_repeats(spark):
