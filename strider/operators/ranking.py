@@ -127,12 +127,19 @@ def update_stream(
         "accepted", (F.col(PARTITION) == F.col("_kp")) & (F.col(OFFSET) == F.col("_ko"))
     ).withColumn("_slice", F.floor(F.unix_seconds(RECORD_TS) / slice_seconds))
     numbered = running_count(marked, [group], "_slice", [RECORD_TS, PARTITION, OFFSET], "_no")
-    item = F.struct(F.col(DURATION_KEY).alias("_d"), F.col("_no").alias("_no"), *[F.col(c).alias(c) for c in entry])
-    lists = numbered.where(F.col("accepted")).groupBy(group).agg(
-        F.sort_array(F.collect_list(item), asc=False).alias("_all")
+    item = F.struct(
+        F.col(DURATION_KEY).alias("_d"),
+        F.col("_no").alias("_no"),
+        F.struct(*[F.col(c).alias(c) for c in entry]).alias("e"),
+    )
+    lists = (
+        numbered.where(F.col("accepted"))
+        .groupBy(group)
+        .agg(F.sort_array(F.collect_list(item), asc=False).alias("_sorted"))
+        .select(group, F.col("_sorted.e").alias("_all"), F.col("_sorted._no").alias("_nos"))
     )
     joined = numbered.join(lists, group, "inner")
-    upto = F.filter(F.col("_all"), lambda x: x["_no"] <= F.col("_no"))
+    upto = F.filter(F.col("_all"), lambda x, i: F.col("_nos")[i] <= F.col("_no"))
     return joined.select(
         PARTITION,
         OFFSET,
@@ -140,5 +147,5 @@ def update_stream(
         group,
         "accepted",
         F.size(upto).cast("int").alias("ranking_size"),
-        F.transform(upto, lambda x: F.struct(*[x[c].alias(c) for c in entry])).alias("ranking"),
+        upto.alias("ranking"),
     )
