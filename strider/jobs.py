@@ -591,23 +591,22 @@ def fix_stream_from_offsets(spark: SparkSession, tables_dir: str, start_offsets:
                             write: bool = True) -> DataFrame:
     """Fix records a new consumer reads from the given start offsets per partition.
 
-    Without ``start_offsets`` every partition starts at its first offset.  The
-    start offsets used are written next to the output, as a consumer records
-    its starting position.
+    ``start_offsets`` has ``topic_partition`` and ``start_offset``; without it
+    every partition starts at its first offset (the whole log without
+    copies).  A partition missing from a given table starts after its end.
+    With ``write`` the log is consumed as a checkpointed stream whose start
+    position is recorded on first start.
     """
     from strider.sources.logs import records_from_offsets
+    from strider.streaming.consumer import consume
 
     log = read_table(spark, tables_dir, "fix_log")
     starts = start_offsets
     if starts is None:
         starts = log.groupBy("topic_partition").agg(F.min("log_offset").alias("start_offset"))
-    records = records_from_offsets(log, starts)
     if not write:
-        return records
-    out = job_dir(spark, "fix-consumer")
-    sinks.write_table(starts, os.path.join(out, "start_offsets"))
-    sinks.write_table(records, os.path.join(out, "records"))
-    return sinks.read_table(spark, os.path.join(out, "records"))
+        return records_from_offsets(log, starts)
+    return consume(spark, tables_dir, "fix_log", job_dir(spark, "fix-consumer"), starts)
 
 
 def rankings_incremental_merge(spark: SparkSession, tables_dir: str, cut=None) -> DataFrame:

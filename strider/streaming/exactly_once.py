@@ -102,6 +102,11 @@ def log_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_p
     )
 
 
+def log_files(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The same files as :func:`log_stream`, read as a batch (what is there now)."""
+    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(tables_dir)
+
+
 def run_available(stream: DataFrame, sink: AppendOnce, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = (

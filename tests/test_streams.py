@@ -151,3 +151,21 @@ def test_exact_alert_stream_restarts_and_matches_batch(spark):
     got = alerts.exact_movement_alerts_stream(spark, source, out, buckets=8)
     assert got.count() == got.select("record_key", "window_start").distinct().count()
     assert_same_rows(got, duckdb_frame(data_dir("odd"), alerts_sql.MOVEMENT_ALERTS_SQL))
+
+
+def test_consumer_records_its_start_and_keeps_it_on_restart(spark):
+    from strider.streaming.consumer import consume
+
+    source, pieces = _staged_source(["fix_log"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="strider-consumer-")
+    _put(source, "fix_log", 0, pieces["fix_log"][0])
+    # A new consumer with no start offsets starts at the end: it reads only later records.
+    first = consume(spark, source, "fix_log", out)
+    assert first.count() == 0
+    _put(source, "fix_log", 1, pieces["fix_log"][1])
+    _put(source, "fix_log", 2, pieces["fix_log"][0].slice(0, 20))
+    again = consume(spark, source, "fix_log", out)
+    expected = pa.concat_tables([pieces["fix_log"][1]])
+    keys = {(p, o) for p, o in zip(expected.column("topic_partition").to_pylist(), expected.column("log_offset").to_pylist())}
+    got = {(r["topic_partition"], r["log_offset"]) for r in again.collect()}
+    assert got == keys and again.count() == len(keys)
