@@ -33,13 +33,23 @@ def to_millis_precision(ts: Column) -> Column:
 def double_text(value: Column) -> Column:
     """Shortest decimal text of a double with at least one fractional digit.
 
-    Spark's own text form is round-trip exact; values it writes in scientific
-    notation are rewritten as plain decimals, trailing zeros trimmed.
+    Spark's own text form is round-trip exact but switches to scientific
+    notation (``1.0E7``, ``2.5E-7``) outside [0.001, 10^7); those are
+    rewritten as plain decimals by moving the point through the mantissa
+    digits, so no digit is lost.
     """
     text = value.cast("string")
-    plain = F.regexp_replace(
-        text.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1"
-    )
-    plain = F.regexp_replace(plain, r"\.$", ".0")
+    sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, sci, 1)
+    digits = F.concat(F.regexp_extract(text, sci, 2), F.regexp_extract(text, sci, 3))
+    exp = F.regexp_extract(text, sci, 4).try_cast("int")
+    width = F.greatest(exp + 1, F.length(digits))
+    padded = F.rpad(digits, width, "0")
+    big_int = F.substring(padded, F.lit(1), exp + 1)
+    big_frac = F.substring(padded, exp + 2, F.length(padded))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    big = F.concat(big_int, F.lit("."), F.when(big_frac == "", F.lit("0")).otherwise(big_frac))
+    plain = F.concat(sign, F.when(exp >= 0, big).otherwise(small))
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
     with_fraction = F.when(text.rlike(r"^-?[0-9]+$"), F.concat(text, F.lit(".0"))).otherwise(text)
-    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(with_fraction)
+    return F.when(text.rlike(sci), trimmed).otherwise(with_fraction)

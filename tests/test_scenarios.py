@@ -303,3 +303,15 @@ def test_update_stream_against_brute_force(spark):
         assert r["accepted"] == accepted
         assert [(e["user_id"], e["view_duration"]) for e in r["ranking"]] == expected
         assert r["ranking_size"] == len(expected)
+
+
+@pytest.mark.parametrize(
+    "value,text",
+    [(12.0, "12.0"), (0.5, "0.5"), (-0.0, "-0.0"), (1e7, "10000000.0"), (123456789.5, "123456789.5"),
+     (1e-5, "0.00001"), (2.5e-7, "0.00000025"), (1 / 3000, "0.0003333333333333333"), (20015114.352186, "20015114.352186")],
+)
+def test_number_text(spark, value, text):
+    from strider.functions.timefmt import double_text
+
+    got = spark.createDataFrame([(value,)], "d double").select(double_text(F.col("d")).alias("t")).first()["t"]
+    assert got == text and float(got) == value
