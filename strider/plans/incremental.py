@@ -29,24 +29,29 @@ from strider.plans import alerts as al
 from strider.plans import rankings as rk
 from strider.schemas import OFFSET, PARTITION, RECORD_KEY
 from strider.sources.logs import distinct_records
-from strider.sources.store import BUCKET, BucketedTable
+from strider.sources.store import BUCKET, BucketedTable, new_attempt
 from strider.streaming.views import merge_into_rankings
 
 
-def _read_batches(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
+def _read_batches(spark: SparkSession, folder: str, attempts: list[tuple[str, str]]) -> DataFrame | None:
+    """Rows written by the given (batch key, attempt) pairs under ``folder``.
+
+    Batch outputs live in ``batch=<key>/attempt=<attempt>`` folders; only
+    attempts of committed batches (and the one being written) are read, so a
+    crashed attempt's files are never seen.
+    """
+    if not attempts:
+        return None
     try:
         df = spark.read.parquet(folder)
     except AnalysisException:
         return None
-    return df.where(F.col("batch").isin(keys)) if keys else None
+    wanted = spark.createDataFrame(attempts, "batch string, attempt string")
+    return df.join(F.broadcast(wanted), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
-def _committed_keys(spark: SparkSession, table: BucketedTable) -> list[str]:
-    commits = table._commits()
-    if commits is None:
-        return []
-    # One row per committed batch: a short list of batch keys.
-    return [r["batch_key"] for r in commits.select("batch_key").collect()]
+def _batch_path(folder: str, batch_key: str, attempt: str) -> str:
+    return os.path.join(folder, f"batch={batch_key}", f"attempt={attempt}")
 
 
 class RankingStore:
@@ -60,23 +65,24 @@ class RankingStore:
     def _log_dir(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _records(self, name: str, extra_key: str) -> DataFrame:
-        keys = _committed_keys(self.spark, self.table) + [extra_key]
-        rows = _read_batches(self.spark, self._log_dir(name), keys)
-        return rows.drop("batch")
+    def _records(self, name: str, current: tuple[str, str]) -> DataFrame:
+        attempts = self.table.committed_attempts() + [current]
+        return _read_batches(self.spark, self._log_dir(name), attempts)
 
     def merge(self, view_log: DataFrame, activity_log: DataFrame, user_log: DataFrame, batch_key: str) -> bool:
         """Merge one batch of the three logs; False when it was merged before."""
         if self.table.committed(batch_key):
             return False
+        attempt = new_attempt()
         for name, log in (("activity_records", activity_log), ("user_records", user_log)):
             decoded = decode.decode_table_records(log).where(F.col(decode.REASON).isNull())
-            decoded.write.mode("overwrite").parquet(os.path.join(self._log_dir(name), f"batch={batch_key}"))
+            decoded.write.parquet(_batch_path(self._log_dir(name), batch_key, attempt))
         views = decode.split(decode.decode_views(distinct_records(view_log)), decode.VIEW_COLUMNS)[0]
+        current = (batch_key, attempt)
         enriched = enrich.enrich_as_of(
-            views, self._records("activity_records", batch_key), self._records("user_records", batch_key)
+            views, self._records("activity_records", current), self._records("user_records", current)
         )
-        return merge_into_rankings(self.table, enriched, batch_key)
+        return merge_into_rankings(self.table, enriched, batch_key, attempt)
 
     def rankings(self) -> DataFrame:
         return self.table.read().select(*rk.RANKING_COLUMNS)
@@ -122,8 +128,8 @@ class WindowStore:
         self.root = root
         self.table = BucketedTable(spark, os.path.join(root, "windows"), [RECORD_KEY, "window_start_ms"], buckets)
 
-    def _finals(self, keys: list[str]) -> DataFrame | None:
-        rows = _read_batches(self.spark, os.path.join(self.root, "stream_time"), keys)
+    def _finals(self, attempts: list[tuple[str, str]]) -> DataFrame | None:
+        rows = _read_batches(self.spark, os.path.join(self.root, "stream_time"), attempts)
         if rows is None:
             return None
         return rows.groupBy(PARTITION).agg(F.max("final_ms").alias("final_ms"))
@@ -133,15 +139,16 @@ class WindowStore:
         any merged before); False when it was merged before."""
         if self.table.committed(batch_key):
             return False
-        previous_keys = _committed_keys(self.spark, self.table)
-        prev_finals = self._finals(previous_keys)
+        attempt = new_attempt()
+        prev_finals = self._finals(self.table.committed_attempts())
         initial = None if prev_finals is None else prev_finals.select(PARTITION, F.col("final_ms").alias("initial_ms"))
         fr = al.fix_rows(fix_log, initial=initial)
         finals = fr.finals if prev_finals is None else fr.finals.unionByName(prev_finals).groupBy(PARTITION).agg(
             F.max("final_ms").alias("final_ms")
         )
-        finals.write.mode("overwrite").parquet(os.path.join(self.root, "stream_time", f"batch={batch_key}"))
-        finals = self.spark.read.parquet(os.path.join(self.root, "stream_time", f"batch={batch_key}"))
+        finals_path = _batch_path(os.path.join(self.root, "stream_time"), batch_key, attempt)
+        finals.write.parquet(finals_path)
+        finals = self.spark.read.parquet(finals_path)
 
         fresh = self.table.bucket_of(_window_parts(fr))
         stored = self.table.read()
@@ -174,18 +181,17 @@ class WindowStore:
             emitted = merged.where(
                 F.col("closed") & ~F.col("was_closed") & (F.col("distance_m") >= F.lit(al.THRESHOLD_M))
             ).select(RECORD_KEY, F.timestamp_millis("window_start_ms").alias("window_start"), "distance_m")
-            emitted.write.mode("overwrite").parquet(os.path.join(self.root, "alerts", f"batch={batch_key}"))
+            emitted.write.parquet(_batch_path(os.path.join(self.root, "alerts"), batch_key, attempt))
             stored_rows = merged.select(
                 PARTITION, RECORD_KEY, "window_start_ms", "window_end_ms", "fixes", "first", "last", "points",
                 "closed", BUCKET,
             )
-            return self.table.commit(stored_rows, touched, batch_key)
+            return self.table.commit(stored_rows, touched, batch_key, attempt)
         finally:
             merged.unpersist()
 
     def alerts(self) -> DataFrame:
-        keys = _committed_keys(self.spark, self.table)
-        return _read_batches(self.spark, os.path.join(self.root, "alerts"), keys).drop("batch")
+        return _read_batches(self.spark, os.path.join(self.root, "alerts"), self.table.committed_attempts())
 
     def snapshot(self) -> DataFrame:
         return self.table.read().select(

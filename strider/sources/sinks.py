@@ -1,7 +1,8 @@
 """Writing job outputs.
 
 Tables are written as Parquet under a folder the caller names (normally one
-made by :func:`strider.session.job_dir`).  Tables meant for lookups by key or
+made by :func:`strider.session.job_dir`).  Writers never replace an existing
+folder: writing to a path that exists is an error.  Tables meant for lookups by key or
 key range are range-partitioned and sorted on the key, so Parquet row-group
 statistics let a lookup skip everything else.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -25,7 +26,7 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], files: int | Non
     """Write a table sorted by ``keys`` so that key and key-range reads prune files."""
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -34,10 +35,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one column as UTF-8 text lines (a text folder)."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_key_value(df: DataFrame, path: str, key: str = "record_key", value: str = "value",
                     extra: tuple[str, ...] = ()) -> None:
     """Write topic-shaped records (key and value, plus any ``extra`` columns) as a Parquet folder."""
-    df.select(F.col(key).alias("key"), F.col(value).alias("value"), *extra).write.mode("overwrite").parquet(path)
+    df.select(F.col(key).alias("key"), F.col(value).alias("value"), *extra).write.mode("errorifexists").parquet(path)

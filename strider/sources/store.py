@@ -1,24 +1,27 @@
 """A keyed Parquet table that is updated in place by whole buckets.
 
 Rows are spread over a fixed number of hash buckets of their key.  An update
-rewrites only the buckets it touches, into a new version folder, and then
-writes a small manifest (bucket -> version holding it) and a commit record.
-The manifest is the commit point: readers take the latest committed version,
-and the join with its manifest prunes every other folder (dynamic partition
-pruning).  A crashed update is simply run again; it rewrites the same version
-folder.  Each update carries a batch key, and an update whose key is already
-committed is skipped, so re-applying a batch changes nothing.
+writes only the buckets it touches into a new, uniquely named version folder,
+then a small manifest (bucket -> version folder holding it), and last a
+commit record.  The commit record is the commit point: readers take the
+highest committed version, and the join with its manifest prunes every other
+folder (dynamic partition pruning).  Nothing is ever overwritten or deleted:
+a crashed update leaves an uncommitted folder that no reader sees, and
+running it again writes a new one.  Each update carries a batch key, and an
+update whose key is already committed is skipped, so re-applying a batch
+changes nothing.
 
 Layout under the table root::
 
-    data/v=<version>/store_bucket=<b>/part-*.parquet
-    manifest/v=<version>/part-*.parquet     (store_bucket, data_v)
-    commits/v=<version>/part-*.parquet      (batch_key)
+    data/v=<version>-<attempt>/store_bucket=<b>/part-*.parquet
+    manifest/<version>-<attempt>/part-*.parquet   (store_bucket, v)
+    commits/attempt=<attempt>/part-*.parquet      (version, batch_key, attempt, manifest)
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -28,6 +31,11 @@ from pyspark.sql import functions as F
 BUCKET = "store_bucket"
 
 
+def new_attempt() -> str:
+    """A fresh name for one attempt at writing a batch."""
+    return uuid.uuid4().hex[:16]
+
+
 class BucketedTable:
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = 64):
         self.spark = spark
@@ -42,32 +50,42 @@ class BucketedTable:
         """Add the bucket column computed from the key."""
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> DataFrame | None:
+        """One row per committed batch: version, batch_key, attempt, manifest."""
         try:
-            return self.spark.read.parquet(self._path("commits"))
+            return self.spark.read.parquet(self._path("commits")).drop("attempt").withColumnRenamed(
+                "attempt_id", "attempt"
+            )
         except AnalysisException:
             return None
 
-    def version(self) -> int:
-        commits = self._commits()
+    def _latest(self):
+        commits = self.commits()
         if commits is None:
-            return 0
-        top = commits.agg(F.max("v").alias("v")).first()["v"]
-        return int(top or 0)
+            return None
+        return commits.orderBy(F.col("version").desc()).limit(1).first()
+
+    def version(self) -> int:
+        latest = self._latest()
+        return 0 if latest is None else int(latest["version"])
 
     def committed(self, batch_key: str) -> bool:
-        commits = self._commits()
+        commits = self.commits()
         return commits is not None and commits.where(F.col("batch_key") == batch_key).limit(1).count() > 0
 
-    def _manifest(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._path("manifest", f"v={version}"))
+    def committed_attempts(self) -> list[tuple[str, str]]:
+        """(batch key, attempt) of every committed batch; one row per batch, a short list."""
+        commits = self.commits()
+        if commits is None:
+            return []
+        return [(r["batch_key"], r["attempt"]) for r in commits.select("batch_key", "attempt").collect()]
 
     def read(self) -> DataFrame | None:
         """Current rows (with the bucket column), or None before the first commit."""
-        version = self.version()
-        if version == 0:
+        latest = self._latest()
+        if latest is None:
             return None
-        manifest = self._manifest(version).select(F.col(BUCKET), F.col("data_v").alias("v"))
+        manifest = self.spark.read.parquet(latest["manifest"])
         data = self.spark.read.parquet(self._path("data"))
         return data.join(F.broadcast(manifest), ["v", BUCKET], "left_semi").drop("v")
 
@@ -78,7 +96,7 @@ class BucketedTable:
             return None
         return current.join(F.broadcast(touched.select(BUCKET).distinct()), BUCKET, "left_semi")
 
-    def commit(self, rows: DataFrame, touched: DataFrame, batch_key: str) -> bool:
+    def commit(self, rows: DataFrame, touched: DataFrame, batch_key: str, attempt: str | None = None) -> bool:
         """Replace the touched buckets with ``rows`` (which carry ``store_bucket``).
 
         ``touched`` lists the replaced buckets (at most ``buckets`` rows, so it
@@ -86,16 +104,20 @@ class BucketedTable:
         """
         if self.committed(batch_key):
             return False
-        old = self.version()
-        new = old + 1
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("data", f"v={new}"))
+        attempt = attempt or new_attempt()
+        latest = self._latest()
+        version = 1 if latest is None else int(latest["version"]) + 1
+        label = f"{version}-{attempt}"
+        rows.write.partitionBy(BUCKET).parquet(self._path("data", f"v={label}"))
         touched_b = touched.select(BUCKET).distinct()
-        fresh = touched_b.withColumn("data_v", F.lit(new))
-        if old:
-            kept = self._manifest(old).join(F.broadcast(touched_b), BUCKET, "left_anti")
+        fresh = touched_b.withColumn("v", F.lit(label))
+        if latest is not None:
+            kept = self.spark.read.parquet(latest["manifest"]).join(F.broadcast(touched_b), BUCKET, "left_anti")
             fresh = kept.unionByName(fresh)
-        fresh.coalesce(1).write.mode("overwrite").parquet(self._path("manifest", f"v={new}"))
-        self.spark.createDataFrame([(batch_key,)], "batch_key string").write.mode("overwrite").parquet(
-            self._path("commits", f"v={new}")
+        manifest = self._path("manifest", label)
+        fresh.coalesce(1).write.parquet(manifest)
+        record = self.spark.createDataFrame(
+            [(version, batch_key, attempt, manifest)], "version int, batch_key string, attempt_id string, manifest string"
         )
+        record.coalesce(1).write.parquet(self._path("commits", f"attempt={attempt}"))
         return True

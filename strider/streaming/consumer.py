@@ -35,7 +35,7 @@ def recorded_starts(spark: SparkSession, out_dir: str, source_dir: str, table: s
         starts = ends.join(given, PARTITION, "full").select(
             PARTITION, F.coalesce("start_offset", "end_offset").alias("start_offset")
         )
-    starts.coalesce(1).write.mode("overwrite").parquet(path)
+    starts.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,10 +6,12 @@ new micro-batch are new: copies in the export and records of a batch replayed
 after a restart are at or below it.  The marks are one row per log partition,
 written next to the data after every batch.
 
-Each batch is written to its own folder (``batch_id=<n>``) with overwrite, so
-a replayed batch replaces exactly what it wrote before, and its marks come
-only from earlier batches.  Together with the query's checkpoint this gives
-exactly-once output without keeping every key as streaming state.
+Each attempt at a batch writes into its own folder
+(``batch_id=<n>/attempt=<id>``) and writes its marks last; the marks are the
+batch's commit.  A replayed batch that already committed is skipped, readers
+only see committed attempts, and nothing is ever overwritten or deleted.
+Together with the query's checkpoint this gives exactly-once output without
+keeping every key as streaming state.
 
 The marks rely on each log partition's records arriving in offset order
 across batches, which a Kafka partition guarantees; a file source takes files
@@ -27,16 +29,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strider.schemas import OFFSET, PARTITION, POSITION
+from strider.sources.store import new_attempt
 
 Transform = Callable[[DataFrame, int], dict[str, DataFrame]]
 
 
-def high_water(spark: SparkSession, marks_dir: str, before_batch: int) -> DataFrame | None:
-    """Largest written offset per partition over batches before ``before_batch``."""
+def _marks(spark: SparkSession, marks_dir: str) -> DataFrame | None:
     try:
-        marks = spark.read.parquet(marks_dir)
+        return spark.read.parquet(marks_dir)
     except AnalysisException:
         return None
+
+
+def high_water(spark: SparkSession, marks_dir: str, before_batch: int) -> DataFrame | None:
+    """Largest written offset per partition over batches before ``before_batch``."""
+    marks = _marks(spark, marks_dir)
+    if marks is None:
+        return None
     return (
         marks.where(F.col("batch_id") < before_batch)
         .groupBy(PARTITION)
@@ -69,27 +78,39 @@ class AppendOnce:
             ).drop("high_water")
         return new
 
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        marks = _marks(spark, self.marks_dir)
+        return marks is not None and marks.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.committed(spark, batch_id):
+            return
+        attempt = new_attempt()
         new = self.fresh(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, frame in self.transform(new, batch_id).items():
-                frame.write.mode("overwrite").parquet(os.path.join(self.out_dir, name, f"batch_id={batch_id}"))
+                frame.write.parquet(os.path.join(self.out_dir, name, f"batch_id={batch_id}", f"attempt={attempt}"))
             marks = new.groupBy(PARTITION).agg(F.max(OFFSET).alias("high_water"))
             previous = high_water(spark, self.marks_dir, batch_id)
             if previous is not None:
                 marks = marks.unionByName(previous).groupBy(PARTITION).agg(F.max("high_water").alias("high_water"))
-            marks.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.marks_dir, f"batch_id={batch_id}"))
+            marks.coalesce(1).write.parquet(os.path.join(self.marks_dir, f"batch_id={batch_id}", f"attempt={attempt}"))
         finally:
             new.unpersist()
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """All rows written so far to one output of an :class:`AppendOnce` sink."""
+    """All rows of committed batches written so far to one output of an :class:`AppendOnce` sink."""
+    marks = _marks(spark, os.path.join(out_dir, "offset_marks"))
+    if marks is None:
+        return None
     try:
-        return spark.read.parquet(os.path.join(out_dir, name)).drop("batch_id")
+        rows = spark.read.parquet(os.path.join(out_dir, name))
     except AnalysisException:
         return None
+    done = F.broadcast(marks.select("batch_id", "attempt").distinct())
+    return rows.join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def log_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -104,7 +104,7 @@ def enriched_view_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
 KEPT_KEY = ["activity_id", "_duration_key"]
 
 
-def merge_into_rankings(table: BucketedTable, enriched: DataFrame, batch_key: str) -> bool:
+def merge_into_rankings(table: BucketedTable, enriched: DataFrame, batch_key: str, attempt: str | None = None) -> bool:
     """Merge newly enriched views into the stored rankings.
 
     Only the buckets holding activities with new views are rewritten: their
@@ -124,7 +124,7 @@ def merge_into_rankings(table: BucketedTable, enriched: DataFrame, batch_key: st
         merged_in.withColumnRenamed("_duration_key", "_old_key"), "activity_id", carried
     )
     ranked = ranking.rank_by_duration(kept, "activity_id")
-    return table.commit(table.bucket_of(ranked), touched, batch_key)
+    return table.commit(table.bucket_of(ranked), touched, batch_key, attempt)
 
 
 def read_rankings(table: BucketedTable) -> DataFrame:

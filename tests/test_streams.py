@@ -169,3 +169,21 @@ def test_consumer_records_its_start_and_keeps_it_on_restart(spark):
     keys = {(p, o) for p, o in zip(expected.column("topic_partition").to_pylist(), expected.column("log_offset").to_pylist())}
     got = {(r["topic_partition"], r["log_offset"]) for r in again.collect()}
     assert got == keys and again.count() == len(keys)
+
+
+def test_replayed_batch_is_skipped_and_crashed_attempt_is_invisible(spark):
+    from strider.streaming.exactly_once import AppendOnce, read_output
+
+    out = tempfile.mkdtemp(prefix="strider-sink-")
+    log = read_table(spark, data_dir("sf0.001"), "view_log")
+    sink = AppendOnce(out, lambda new, batch_id: {"rows": new.select("topic_partition", "log_offset")})
+    sink(log, 0)
+    sink(log, 0)
+    # Files of an attempt that never wrote its marks, as a crash would leave them.
+    log.limit(5).select("topic_partition", "log_offset").write.parquet(
+        os.path.join(out, "rows", "batch_id=1", "attempt=crashed")
+    )
+    rows = read_output(spark, out, "rows")
+    assert rows.count() == log.dropDuplicates(["topic_partition", "log_offset"]).count()
+    sink(log, 1)
+    assert read_output(spark, out, "rows").count() == rows.count()
