@@ -82,3 +82,14 @@ def test_sliding_with_short_slices(spark):
         "distance_m",
     )
     assert_same_rows(got, duckdb_frame(tables, alerts_sql.SLIDING_WINDOW_ALERTS_SQL))
+
+
+def test_one_hot_partition_is_spread_over_many_buckets(spark):
+    from strider.operators.eventtime import offset_buckets
+
+    # One log partition holding every record, as a hot partition would.
+    rows = spark.range(0, 20_000).select(F.lit(0).alias("topic_partition"), (F.col("id") * 7).alias("log_offset"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = offset_buckets(rows, "topic_partition", "log_offset").groupBy("_bucket").count().collect()
+    assert len(counts) >= 2 * tasks
+    assert max(r["count"] for r in counts) <= 2 * 20_000 // len(counts)
