@@ -193,13 +193,13 @@ def rankings_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rankings_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of ranked activities from the uncompacted change stream.
 
-    A theta sketch is exact up to its nominal size (4,096 keys at the default
-    ``lg_nom_entries`` of 12) and has a relative standard error of about 1.6%
-    beyond it.
+    A theta sketch is exact up to its nominal size (16,384 keys with
+    ``lg_nom_entries`` 14) and has a relative standard error of about 0.8%
+    beyond it; the sketch is one small buffer per task, merged once.
     """
     updates = ranking_update_keys(spark, tables_dir)
     return updates.agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.col("activity_key"), 12)).cast("bigint").alias("activities")
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.col("activity_key"), 14)).cast("bigint").alias("activities")
     )
 
 
