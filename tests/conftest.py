@@ -24,8 +24,8 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="strider-tests")
-    folder = tempfile.mkdtemp(prefix="strider-tests-")
-    session.sparkContext.setCheckpointDir(folder)
+    if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strider-tests-"))
     yield session
     session.stop()
 
