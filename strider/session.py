@@ -58,8 +58,6 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(configured)
             current = spark.sparkContext.getCheckpointDir() or configured
     if current:
-        if current.startswith("file:"):
-            current = current[len("file:"):]
         return current.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
