@@ -8,10 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strider.llm import minhash, packing
+from strider.llm import language, minhash, packing, toxicity
 from strider.llm.common import read_table, stage
 
 
+def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents whose text is in no language, such as empty or garbled ones."""
+    return language.identify_documents(docs).where(F.col("language") != language.UNKNOWN).select(docs.columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that are predicted to be toxic."""
+    return toxicity.with_toxicity(docs, read_table(spark, tables_dir, "labels")).where("predicted = 0").select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, and one row of each document."""
     kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
@@ -25,6 +35,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
+    ("language", keep_languages),
+    ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
     ("packing", pack_sequences),
 ]
