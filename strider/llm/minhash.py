@@ -7,9 +7,12 @@ Eight values make a band; documents that agree on a band are candidates, and
 candidates are confirmed on their full sets.
 
 Equal sets are represented by one document from the start.  In each band bucket
-all members are first compared with the bucket's smallest id; only pairs that
-still lie in different components are compared after that.  A bucket of many
-copies thus costs one comparison for each copy, and no pair is left out.
+all members are first compared with the bucket's smallest id, which links most
+copies.  Buckets that share documents form a family.  Documents outside the
+largest linked group of their family are then compared with all documents of
+the family that share a band with them, in blocks of bounded size.  A large
+group of copies thus costs little more than one comparison for each copy, no
+pair is written out, and no candidate is left out.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from strider.llm.components import connected_components
 
 MIN_PERCENT = 80  # Jaccard similarity of linked documents
 BAND_ROWS = 8
+BLOCK = 400  # documents of one side of a block comparison
 BANDS = 40  # half of them over minima, half over maxima; finds 99.9% of pairs at the threshold
 PERMUTATIONS = BANDS * BAND_ROWS // 2
 
@@ -87,10 +91,8 @@ def common_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(counts, pa.int64())
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stage(docs.join(involved, "doc_id", "left_semi").select("doc_id", set_bytes("text").alias("set")), "shingle-sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
     both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
     union = (F.length("set_a") + F.length("set_b")) / 8 - F.col("common")
@@ -102,9 +104,54 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _similar_size(a: str, b: str):
-    """Sets whose sizes differ more than this can't be similar enough."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_PERCENT
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between the queries and the members of one block pair, one for each query and linked group."""
+    query = table.column("is_query").to_numpy()
+    ids, groups = table.column("id").to_numpy(), table.column("group").to_numpy()
+    bands = np.array(table.column("bands").to_pylist(), dtype=np.int64)
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("set")]
+    sizes = np.array([len(s) for s in sets])
+    members = np.flatnonzero(~query)
+    found: set[tuple[int, int]] = set()
+    for q in np.flatnonzero(query):
+        fit = (groups[members] != groups[q]) & (bands[members] == bands[q]).any(axis=1)
+        fit &= np.minimum(sizes[members], sizes[q]) * 100 >= np.maximum(sizes[members], sizes[q]) * MIN_PERCENT
+        near = members[fit]
+        if len(near):
+            flat, own = np.concatenate([sets[m] for m in near]), sets[q]
+            same = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+            common = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+            linked = near[common * 100 >= (sizes[near] + sizes[q] - common) * MIN_PERCENT]
+            found.update((int(ids[q]), int(ids[m])) for m in linked[np.unique(groups[linked], return_index=True)[1]])
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_across_groups(pairs: DataFrame, links: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of one family that ``links`` leaves in different groups."""
+    family = connected_components(pairs).withColumnRenamed("component_id", "family")
+    group = connected_components(links).withColumnRenamed("component_id", "group")
+    members = stage(family.join(group, "id", "left").withColumn("group", F.coalesce("group", "id")), "families")
+    groups = members.groupBy("family", "group").count()
+    mixed = groups.groupBy("family").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("main"), F.count("*").alias("groups")
+    ).where("groups > 1")
+    members = members.join(mixed.select(
+        "family", F.col("main.group").alias("main"), F.ceil(F.col("size") / BLOCK).alias("blocks"),
+        F.ceil((F.col("size") - F.col("main.count")) / BLOCK).alias("query_blocks"),
+    ), "family")
+    members = members.join(bands, "id").join(sets.select(F.col("doc_id").alias("id"), "set"), "id").where("length(set) > 0")
+    columns = ["family", "id", "group", "bands", "set"]
+    spot = F.xxhash64("id")
+    stored = members.select(
+        *columns, F.lit(False).alias("is_query"), F.pmod(spot, "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("query_blocks") - 1)).alias("query_block"),
+    )
+    queries = members.where(F.col("group") != F.col("main")).select(
+        *columns, F.lit(True).alias("is_query"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.pmod(spot, "query_blocks").alias("query_block"),
+    )
+    return stored.unionByName(queries).groupBy("family", "block", "query_block").applyInArrow(_compare_blocks, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -120,30 +167,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = stage(
         docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures"
     )
-    sets = rows.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
+    distinct = rows.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")
     )
-    sets = stage(sets, "distinct-sets")
-    bands = sets.select("id", "size", F.explode("bands").alias("band"))
-
-    first = bands.groupBy("band").agg(F.min(F.struct("id", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(first, "band").where(F.col("id") != F.col("first.id")).where(_similar_size("size", "first.size"))
-    pairs = stage(pairs.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "first-pairs")
-    links = stage(confirmed(pairs, docs), "first-links")
-
-    groups = connected_components(links)
-    placed = bands.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
-    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    placed = stage(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
-    parts = placed.select("band", "group").distinct()
-    apart = parts.join(parts.select("band", F.col("group").alias("other")), "band").where(F.col("group") < F.col("other"))
-    left = placed.select("band", "group", F.col("id").alias("x"), F.col("size").alias("size_x"))
-    right = placed.select("band", F.col("group").alias("other"), F.col("id").alias("y"), F.col("size").alias("size_y"))
-    rest = apart.join(left, ["band", "group"]).join(right, ["band", "other"]).where(_similar_size("size_x", "size_y"))
-    rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    more = confirmed(stage(rest, "other-pairs"), docs)
-
-    copies = rows.where("doc_id is not null").join(sets.select("set_key", F.col("id").alias("b")), "set_key")
+    distinct = stage(distinct, "distinct-sets")
+    banded = distinct.select("id", "size", F.explode("bands").alias("band"))
+    first = banded.groupBy("band").agg(F.min(F.struct("id", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = banded.join(first, "band").where(F.col("id") != F.col("first.id")).select(
+        F.col("first.id").alias("a"), F.col("id").alias("b"),
+        (F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * MIN_PERCENT).alias("similar_size"),
+    )
+    pairs = stage(pairs.distinct(), "first-pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = docs.join(involved, "doc_id", "left_semi").select("doc_id", set_bytes("text").alias("set"))
+    sets = stage(sets.distinct(), "shingle-sets")
+    links = stage(confirmed(pairs.where("similar_size").select("a", "b"), sets), "first-links")
+    more = _links_across_groups(pairs, links, distinct.select("id", "bands"), sets)
+
+    copies = rows.where("doc_id is not null").join(distinct.select("set_key", F.col("id").alias("b")), "set_key")
     copies = copies.select(F.col("doc_id").alias("a"), "b").where("a != b")
     found = connected_components(links.unionByName(more).unionByName(copies)).withColumnRenamed("id", "doc_id")
     return rows.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
