@@ -49,43 +49,60 @@ class Codec:
         for token, i in self.special.items():
             self.strings[i] = token.encode()
         self.byte_ids = {b: vocab[c] for c, b in letters.items()}
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        # A merge is known by its rank; pairs of ids are packed into one integer.
+        self.ranks: dict[int, int] = {}
+        self.merged: list[int] = []
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[vocab[left], vocab[right]] = rank, vocab[left + right]
+            self.ranks[vocab[left] << 32 | vocab[right]] = rank
+            self.merged.append(vocab[left + right])
+        self.pairs = list(self.ranks)
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.words = BoundedCache(self.merge)
-        self.first_chunks = BoundedCache(self._chunk, 50_000)
-        self.chunks = BoundedCache(lambda chunk: self._chunk(chunk if chunk[0] == "\n" else " " + chunk))
+        self.words = BoundedCache(self.merge, 100_000)
+        self.chunks = BoundedCache(self._spaced, 900_000)
 
     def merge(self, word: str) -> bytes:
         """Token ids of one word, as 32-bit integers."""
         ids = [self.byte_ids[b] for b in word.encode()]
-        count, merges = len(ids), self.merges
-        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-        heap = [(*merges[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        heap = [(rank, at, new, pair) for rank, new, at, pair in heap]
+        count, rank_of = len(ids), self.ranks.get
+        heap = []  # rank and place of each mergeable pair, packed into one integer
+        for at in range(count - 1):
+            rank = rank_of(ids[at] << 32 | ids[at + 1])
+            if rank is not None:
+                heap.append(rank << 32 | at)
+        if not heap:
+            return array("i", ids).tobytes()
         heapq.heapify(heap)
+        before, after = list(range(-1, count)), list(range(1, count + 2))
+        ids.append(-1)
         while heap:
-            _, at, new, pair = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            rank, at = entry >> 32, entry & 0xFFFFFFFF
             right = after[at]
-            if right >= count or (ids[at], ids[right]) != pair:
+            if right >= count or ids[at] << 32 | ids[right] != self.pairs[rank]:
                 continue  # stale: one of the two symbols has been merged since
-            ids[at], ids[right] = new, -1
-            after[at] = after[right]
-            if after[at] < count:
-                before[after[at]] = at
-            for left in (before[at], at):
-                if left >= 0 and after[left] < count:
-                    pair = ids[left], ids[after[left]]
-                    if pair in merges:
-                        rank, new_id = merges[pair]
-                        heapq.heappush(heap, (rank, left, new_id, pair))
-        return array("i", (i for i in ids if i >= 0)).tobytes()
+            ids[at], ids[right] = self.merged[rank], -1
+            after[at] = right = after[right]
+            before[right] = at
+            if right < count and (rank := rank_of(ids[at] << 32 | ids[right])) is not None:
+                heapq.heappush(heap, rank << 32 | at)
+            left = before[at]
+            if left >= 0 and (rank := rank_of(ids[left] << 32 | ids[at])) is not None:
+                heapq.heappush(heap, rank << 32 | left)
+        return array("i", [i for i in ids if i >= 0]).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.words.__getitem__, PATTERN.findall(chunk)))
 
+    def _spaced(self, chunk: str) -> bytes:
+        """Ids of a chunk with the white space before it: its own line break, or else a space."""
+        if chunk[0] == "\n":
+            return self._chunk("\n") + self._chunk(chunk[1:])
+        first, *rest = PATTERN.findall(" " + chunk)
+        if not rest:
+            return self.merge(first)
+        return self.chunks[first[1:]] + b"".join(map(self.words.__getitem__, rest))
+
     def _plain(self, text: str) -> bytes:
         """Token ids of a text without special tokens.
 
@@ -96,7 +113,7 @@ class Codec:
         if UNEVEN_SPACE.search(text):
             return self._chunk(text)
         first, *rest = text.replace("\n", " \n").split(" ")
-        return self.first_chunks[first] + b"".join(map(self.chunks.__getitem__, rest))
+        return self._chunk(first) + b"".join(map(self.chunks.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
         """Token ids as 32-bit integers in native byte order."""

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strider.session import job_dir
 
@@ -25,6 +26,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(df: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows, chosen by a hash of their columns, or all if there are fewer.
+
+    Only hashes are ordered; the rows themselves stay where they are.  Rows
+    that are equal in every column are chosen together.
+    """
+    spot = F.xxhash64(*df.columns)
+    last = df.select(spot.alias("spot")).distinct().orderBy("spot").limit(size).agg(F.max("spot")).first()[0]
+    return df.where(spot <= F.lit(last))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strider.llm.common import read_table, stage
+from strider.llm.common import bounded_sample, read_table, stage
 from strider.llm.components import connected_components
 
 MIN_COSINE = 0.95
@@ -152,7 +152,7 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
     rows = stage(rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector_bytes(F.col("embedding")).alias("vector")), "vectors")
     usable = rows.where("vector is not null and vec_id is not null").distinct()
     distinct = stage(usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    sample = [bytes(r[0]) for r in distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").collect()]
+    sample = [bytes(r[0]) for r in bounded_sample(distinct.select("vector"), SAMPLE).collect()]
     alone = (F.coalesce("root", "vec_id"), F.coalesce(F.col("vec_id") == F.coalesce("root", "vec_id"), F.lit(True)))
     if not sample:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strider.llm.common import read_table
+from strider.llm.common import bounded_sample, read_table
 
 SAMPLE_PAGES = 2_000  # pages that the potentials are counted on
 _TOKEN = re.compile(
@@ -183,8 +183,7 @@ def _count_pages(batches):
 def fit(pages: DataFrame) -> PageModel:
     """Count the potentials on at most SAMPLE_PAGES pages that mark their content, and on the examples."""
     marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]")).select("html")
-    sample = marked.orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES)
-    rows = sample.mapInArrow(_count_pages, "shown string, label int, n long").groupBy("shown", "label").agg(F.sum("n").alias("n")).collect()
+    rows = bounded_sample(marked, SAMPLE_PAGES).mapInArrow(_count_pages, "shown string, label int, n long").groupBy("shown", "label").agg(F.sum("n").alias("n")).collect()
     counts = Counter({(r["shown"], r["label"]): r["n"] for r in rows})
     for page in EXAMPLES:
         counts.update(count(page))
