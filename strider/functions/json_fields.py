@@ -29,23 +29,9 @@ def text_schema(fields: Sequence[str]) -> T.StructType:
     )
 
 
-def parse_object(payload: Column, fields: Sequence[str]) -> Column:
-    """Parse ``payload`` as a JSON object whose listed fields are read as text."""
-    return F.from_json(
-        payload,
-        text_schema(fields),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
-
-
 def is_object(payload: Column, parsed: Column) -> Column:
-    """True when the payload is a well-formed JSON object."""
-    return (
-        payload.isNotNull()
-        & F.ltrim(payload).startswith("{")
-        & parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-    )
+    """True when the payload is one well-formed JSON object and nothing else."""
+    return payload.rlike(r"^\s*\{") & parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
 
 
 def is_number_text(text: Column) -> Column:
@@ -60,23 +46,29 @@ def number_value(text: Column) -> Column:
 def whole_number_value(text: Column) -> Column:
     """A JSON integer, whole-valued number or string holding one, as bigint.
 
-    Integers are read exactly (all 64 bits); ``12.0`` and ``1.2e1`` are read
-    through a decimal so that no precision is lost; anything fractional or out
-    of range is null.
+    Integers are read exactly (all 64 bits), also with a fraction of zeros;
+    ``1.2e1`` is read through a decimal of 18 places.  Anything fractional or
+    out of range is null.  Spark's JSON reader passes a bare number with a
+    fraction or exponent on as a double, so one above 2^53 may have lost digits
+    before it gets here; a quoted one has not.
     """
-    trimmed = F.trim(text)
-    exact = trimmed.try_cast("bigint")
-    dec = trimmed.try_cast("decimal(38,9)")
+    plain = F.regexp_extract(text, r"^\s*([-+]?[0-9]+)(?:\.0*)?\s*$", 1)
+    dec = F.when(text.rlike("[eE]"), F.trim(text).try_cast("decimal(38,18)"))
     whole = F.when(dec == F.floor(dec), dec.try_cast("bigint"))
-    return F.when(is_number_text(text), F.coalesce(exact, whole))
+    return F.when(is_number_text(text), F.coalesce(F.when(plain != "", plain).try_cast("bigint"), whole))
 
 
 def with_parsed(df: DataFrame, payload: str, fields: Sequence[str], name: str = "_j") -> DataFrame:
     """Add column ``name``: ``payload`` parsed once as a JSON object of text fields.
 
-    The parsed struct is produced by a one-element ``explode``.  Filters on
-    values derived from it then stop above that step instead of being pushed
-    below it, where the optimizer would copy the whole parser into every
-    field reference of the filter and parse each payload many times.
+    The payload is read as an array of one object, so text after the object
+    makes it malformed.  The parsed array is produced by a one-element
+    ``explode``.  Filters on values derived from it then stop above that step
+    instead of being pushed below it, where the optimizer would copy the whole
+    parser into every field reference of the filter and parse each payload
+    many times.
     """
-    return df.withColumn(name, F.explode(F.array(parse_object(F.col(payload), fields))))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(text_schema(fields)), options)
+    objects = F.col("_objects")
+    return df.withColumn("_objects", F.explode(F.array(parsed))).withColumn(name, F.when(F.size(objects) == 1, objects[0])).drop("_objects")

@@ -46,10 +46,22 @@ def _ranking_logs(spark: SparkSession, tables_dir: str) -> rk.DecodedLogs:
 # Decoding and changelogs
 
 
+def _accepted(decoded: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Write decoded records once, rejects beside accepted ones, and return the accepted rows.
+
+    Rejects (position, payload and reason) lie in the folder ``rejected=true``.
+    """
+    out = os.path.join(job_dir(decoded.sparkSession, name), "records")
+    rejected = F.col(decode.REASON).isNotNull()
+    rows = decoded.withColumns({"payload": F.when(rejected, F.col("payload")), "rejected": rejected})
+    sinks.write_table(rows, out, ["rejected"])
+    return decode.split(decoded.sparkSession.read.schema(rows.schema).parquet(out).where("not rejected"), columns)[0]
+
+
 def view_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed view events; undecodable records go to the reject output."""
     decoded = decode.decode_views(distinct_records(read_table(spark, tables_dir, "view_log")))
-    return decode.split(decoded, decode.VIEW_COLUMNS)[0]
+    return _accepted(decoded, decode.VIEW_COLUMNS, "view-records")
 
 
 def view_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +76,7 @@ def _current(spark: SparkSession, tables_dir: str, log: str, id_name: str, name_
         return table
     out = job_dir(spark, f"{log}-current")
     sinks.write_sorted(table, os.path.join(out, "table"), ["record_key"])
-    sinks.write_table(decode.split(decoded, [])[1], os.path.join(out, "rejects"))
+    sinks.write_table(distinct_records(decode.split(decoded, [])[1]), os.path.join(out, "rejects"))
     return sinks.read_table(spark, os.path.join(out, "table"))
 
 
@@ -295,7 +307,7 @@ def _fix_rows(spark: SparkSession, tables_dir: str, reject_missing_coordinates:
 def fix_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed position fixes with their event time; undecodable records go to rejects."""
     decoded = decode.decode_fixes(distinct_records(read_table(spark, tables_dir, "fix_log")))
-    return decode.split(decoded, decode.FIX_COLUMNS)[0]
+    return _accepted(decoded, decode.FIX_COLUMNS, "fix-records")
 
 
 def fix_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +341,7 @@ def run_movement_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     sinks.write_table(al.alerts(s), os.path.join(out_dir, "alert_rows"))
     found = sinks.read_table(spark, os.path.join(out_dir, "alert_rows"))
     sinks.write_key_value(al.alert_values(found), os.path.join(out_dir, "alerts"))
-    sinks.write_table(decode.split(al.decode_fix_log(log), [])[1], os.path.join(out_dir, "rejects"))
+    sinks.write_table(distinct_records(decode.split(al.decode_fix_log(log), [])[1]), os.path.join(out_dir, "rejects"))
     return found
 
 
@@ -351,6 +363,9 @@ def alerts_reject_missing_coordinates(spark: SparkSession, tables_dir: str) -> D
     """Alerts when fixes without a latitude or longitude are rejected instead of placed at 0, 0."""
     from strider.plans import alerts as al
 
+    log = distinct_records(read_table(spark, tables_dir, "fix_log"))
+    rejects = decode.split(decode.decode_fixes(log, reject_missing_coordinates=True), [])[1]
+    sinks.write_table(rejects, os.path.join(job_dir(spark, "coordinate-rejects"), "rejects"))
     return al.alerts(al.summaries(_fix_rows(spark, tables_dir, reject_missing_coordinates=True)))
 
 
@@ -510,7 +525,9 @@ def loader_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load lines as log records: keyed lines split at the first pipe."""
     from strider.plans import loader
 
-    return loader.records(_ingested(spark, tables_dir))
+    ingested = _ingested(spark, tables_dir)
+    sinks.write_table(loader.line_rejects(ingested), os.path.join(job_dir(spark, "loader-lines"), "rejects"))
+    return loader.records(ingested)
 
 
 def loader_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

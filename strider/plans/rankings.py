@@ -41,12 +41,11 @@ class DecodedLogs:
         return decode.split(self.views, decode.VIEW_COLUMNS)[0]
 
     def rejects(self) -> DataFrame:
-        """All undecodable records of the three logs, labelled by log."""
+        """All undecodable records of the three logs, each once, labelled by log."""
         parts = []
         for name, frame in (("view_log", self.views), ("activity_log", self.activities), ("user_log", self.users)):
             parts.append(
-                frame.where(F.col(decode.REASON).isNotNull())
-                .select(*decode.REJECT_COLUMNS)
+                distinct_records(frame.where(F.col(decode.REASON).isNotNull()).select(*decode.REJECT_COLUMNS))
                 .withColumn("log", F.lit(name))
             )
         return parts[0].unionByName(parts[1]).unionByName(parts[2])

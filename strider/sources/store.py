@@ -81,12 +81,15 @@ class BucketedTable:
         return [(r["batch_key"], r["attempt"]) for r in commits.select("batch_key", "attempt").collect()]
 
     def read(self) -> DataFrame | None:
-        """Current rows (with the bucket column), or None before the first commit."""
+        """Current rows (with the bucket column), or None before the first commit that has rows."""
         latest = self._latest()
         if latest is None:
             return None
         manifest = self.spark.read.parquet(latest["manifest"])
-        data = self.spark.read.parquet(self._path("data"))
+        try:
+            data = self.spark.read.parquet(self._path("data"))
+        except AnalysisException:  # only empty batches so far, which write no data file
+            return None
         return data.join(F.broadcast(manifest), ["v", BUCKET], "left_semi").drop("v")
 
     def read_buckets(self, touched: DataFrame) -> DataFrame | None:

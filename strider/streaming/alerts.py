@@ -45,7 +45,7 @@ def alert_stream(fixes: DataFrame, threshold_m: float = THRESHOLD_M) -> DataFram
     ).where(F.col("distance_m") >= F.lit(threshold_m))
 
 
-def movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the streaming alert job over the fix log until all input is processed.
 
     Alerts are appended to ``<out_dir>/alerts``; re-running with the same
@@ -85,7 +85,7 @@ def exact_alert_sink(out_dir: str, buckets: int = 64):
     return AppendOnce(os.path.join(out_dir, "records"), transform)
 
 
-def exact_movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1,
+def exact_movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None,
                                  buckets: int = 64) -> DataFrame:
     """The alert job as a stream with the batch job's exact rules.
 

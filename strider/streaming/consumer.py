@@ -40,7 +40,7 @@ def recorded_starts(spark: SparkSession, out_dir: str, source_dir: str, table: s
 
 
 def consume(spark: SparkSession, source_dir: str, table: str, out_dir: str,
-            start_offsets: DataFrame | None = None, files_per_batch: int = 1) -> DataFrame:
+            start_offsets: DataFrame | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream a log from its recorded start offsets into ``<out_dir>/records``."""
     starts = recorded_starts(spark, out_dir, source_dir, table, start_offsets)
 

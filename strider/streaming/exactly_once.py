@@ -113,19 +113,22 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | Non
     return rows.join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
-def log_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Read an exported log table (``<table>.parquet`` files in a folder) as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+def _table_files(tables_dir: str, table: str) -> str:
+    """A table's files: one file, several, or folders of part files."""
+    return f"{tables_dir.rstrip('/')}/{table}*.parquet"
+
+
+def log_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Read an exported log table as a stream, in batches of at most ``files_per_batch`` files if given."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(_table_files(tables_dir, table))
 
 
 def log_files(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """The same files as :func:`log_stream`, read as a batch (what is there now)."""
-    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(tables_dir)
+    return spark.read.parquet(_table_files(tables_dir, table))
 
 
 def run_available(stream: DataFrame, sink: AppendOnce, checkpoint: str) -> None:

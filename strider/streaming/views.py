@@ -31,7 +31,7 @@ def decoded_views_sink(out_dir: str) -> AppendOnce:
     return AppendOnce(out_dir, transform)
 
 
-def view_stream_scan(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def view_stream_scan(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the view log into a decoded view table under ``out_dir``.
 
     Re-running with the same ``out_dir`` resumes from the checkpoint.
@@ -53,7 +53,7 @@ def table_records_sink(out_dir: str) -> AppendOnce:
     return AppendOnce(out_dir, transform)
 
 
-def stream_table_log(spark: SparkSession, source_dir: str, table: str, out_dir: str, files_per_batch: int = 1) -> None:
+def stream_table_log(spark: SparkSession, source_dir: str, table: str, out_dir: str, files_per_batch: int | None = None) -> None:
     """Keep a decoded copy of a changelog, appended once per record."""
     stream = log_stream(spark, source_dir, table, LOG_SCHEMA, files_per_batch)
     run_available(stream, table_records_sink(out_dir), os.path.join(out_dir, "checkpoint"))
@@ -81,7 +81,7 @@ def enriched_views_sink(out_dir: str, activity_dir: str, user_dir: str) -> Appen
     return AppendOnce(out_dir, transform)
 
 
-def enriched_view_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def enriched_view_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream views through both joins into ``<out_dir>/enriched``.
 
     The changelogs are brought up to date first; each view then meets the
@@ -146,7 +146,7 @@ def rankings_sink(out_dir: str, activity_dir: str, user_dir: str, table: Buckete
     return AppendOnce(out_dir, transform)
 
 
-def activity_rankings_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1,
+def activity_rankings_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None,
                              buckets: int = 64) -> DataFrame:
     """The ranking job on the three logs as streams, keeping a queryable rankings table.
 
