@@ -37,13 +37,30 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(vocabulary_json)
         self.library.no_truncation()
         self.library.no_padding()
-        self.chunks = BoundedCache(self._ids)
+        self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.chunks = BoundedCache(self._ids, 900_000)
 
     def _ids(self, chunk: str) -> bytes:
         return np.array(self.library.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode new chunks in one call, with a special token between them to tell their ids apart."""
+        if not self.special:
+            return
+        mark, mark_id = next(iter(self.special.items()))
+        new = [c for c in chunks if c not in self.chunks and "<" not in c]
+        if len(self.chunks) + len(new) > self.chunks.limit:
+            self.chunks.clear()
+        ids = np.array(self.library.encode_batch_fast([mark.join([*new, ""])], add_special_tokens=False)[0].ids, dtype="<u4")
+        blob, at = ids.tobytes(), 0
+        for chunk, end in zip(new, (np.flatnonzero(ids == mark_id) * 4).tolist()):
+            self.chunks[chunk] = blob[at:end]
+            at = end + 4
+
+    def encode(self, texts: list[str], end: bytes = b"") -> list[bytes]:
+        rows = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(set().union(*rows))
+        return [b"".join(map(self.chunks.__getitem__, row)) + end for row in rows]
 
 
 @lru_cache(maxsize=2)
@@ -57,7 +74,8 @@ def token_bytes(text: Column, vocabulary: Broadcast, end_id: int = END_ID) -> Co
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         encode, end = tokenizer_of(vocabulary.value).encode, np.array([end_id], dtype="<u4").tobytes()
-        return pa.array([encode(t.as_py() or "") + end for t in texts], pa.binary())
+        some = (texts[i : i + 200] for i in range(0, len(texts), 200))
+        return pa.array([ids for part in some for ids in encode([t or "" for t in part.to_pylist()], end)], pa.binary())
 
     return ids(text)
 
