@@ -127,10 +127,10 @@ def _compare_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _links_across_groups(pairs: DataFrame, links: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between documents of one family that ``links`` leaves in different groups."""
+def _links_across_groups(pairs: DataFrame, linked: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of one family that the components ``linked`` leave in different groups."""
     family = connected_components(pairs).withColumnRenamed("component_id", "family")
-    group = connected_components(links).withColumnRenamed("component_id", "group")
+    group = linked.withColumnRenamed("component_id", "group")
     members = stage(family.join(group, "id", "left").withColumn("group", F.coalesce("group", "id")), "families")
     groups = members.groupBy("family", "group").count()
     mixed = groups.groupBy("family").agg(
@@ -181,11 +181,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.join(involved, "doc_id", "left_semi").select("doc_id", set_bytes("text").alias("set"))
     sets = stage(sets.distinct(), "shingle-sets")
-    links = stage(confirmed(pairs.where("similar_size").select("a", "b"), sets), "first-links")
-    more = _links_across_groups(pairs, links, distinct.select("id", "bands"), sets)
+    linked = connected_components(confirmed(pairs.where("similar_size").select("a", "b"), sets))
+    more = _links_across_groups(pairs, linked, distinct.select("id", "bands"), sets)
 
     copies = rows.where("doc_id is not null").join(distinct.select("set_key", F.col("id").alias("b")), "set_key")
     copies = copies.select(F.col("doc_id").alias("a"), "b").where("a != b")
+    links = linked.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
     found = connected_components(links.unionByName(more).unionByName(copies)).withColumnRenamed("id", "doc_id")
     return rows.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -55,3 +55,21 @@ def test_components_of_a_long_chain(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 200), (200, 150), (5, 5), (300, 300)]
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 150: 100, 200: 100}
+
+
+def test_components_that_span_tasks(spark):
+    """Links of 60 rings and one hub, spread over tasks that are not merged."""
+    rng = random.Random(8)
+    links = []
+    for ring in range(60):
+        ids = [1000 * ring + i for i in range(rng.randint(2, 60))]
+        rng.shuffle(ids)
+        links += zip(ids, ids[1:] + ids[:1])
+    links += [(10**6, 10**6 + i) for i in range(1, 500)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(4)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == len({i for link in links for i in link})
+    assert all(r.component_id == (10**6 if r.id >= 10**6 else r.id // 1000 * 1000) for r in found)
