@@ -69,6 +69,10 @@ class BucketedTable:
         latest = self._latest()
         return 0 if latest is None else int(latest["version"])
 
+    def last_batch_key(self) -> str | None:
+        latest = self._latest()
+        return None if latest is None else latest["batch_key"]
+
     def committed(self, batch_key: str) -> bool:
         commits = self.commits()
         return commits is not None and commits.where(F.col("batch_key") == batch_key).limit(1).count() > 0

@@ -100,8 +100,15 @@ class AppendOnce:
             new.unpersist()
 
 
-def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """All rows of committed batches written so far to one output of an :class:`AppendOnce` sink."""
+def last_batch(spark: SparkSession, out_dir: str) -> int:
+    """Number of the last committed batch of an :class:`AppendOnce` sink, or -1."""
+    marks = _marks(spark, os.path.join(out_dir, "offset_marks"))
+    last = None if marks is None else marks.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else int(last)
+
+
+def read_output(spark: SparkSession, out_dir: str, name: str, after: int = -1) -> DataFrame | None:
+    """Rows of committed batches beyond batch ``after`` in one output of an :class:`AppendOnce` sink."""
     marks = _marks(spark, os.path.join(out_dir, "offset_marks"))
     if marks is None:
         return None
@@ -109,8 +116,8 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | Non
         rows = spark.read.parquet(os.path.join(out_dir, name))
     except AnalysisException:
         return None
-    done = F.broadcast(marks.select("batch_id", "attempt").distinct())
-    return rows.join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    done = marks.where(F.col("batch_id") > after).select("batch_id", "attempt").distinct()
+    return rows.where(F.col("batch_id") > after).join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def _table_files(tables_dir: str, table: str) -> str:
@@ -131,7 +138,7 @@ def log_files(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(_table_files(tables_dir, table))
 
 
-def run_available(stream: DataFrame, sink: AppendOnce, checkpoint: str) -> None:
+def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = (
         stream.writeStream.foreachBatch(sink)

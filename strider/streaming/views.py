@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from strider.operators import decode, enrich
 from strider.plans import rankings as rk
-from strider.schemas import LOG_SCHEMA, VIEW_LOG_SCHEMA
+from strider.schemas import LOG_SCHEMA, POSITION, VIEW_LOG_SCHEMA
+from strider.session import materialize
 from strider.sources.store import BucketedTable
-from strider.streaming.exactly_once import AppendOnce, log_stream, read_output, run_available
+from strider.streaming.exactly_once import AppendOnce, last_batch, log_stream, read_output, run_available
 
 
 def decoded_views_sink(out_dir: str) -> AppendOnce:
@@ -59,8 +60,8 @@ def stream_table_log(spark: SparkSession, source_dir: str, table: str, out_dir:
     run_available(stream, table_records_sink(out_dir), os.path.join(out_dir, "checkpoint"))
 
 
-def _table_records(spark: SparkSession, table_dir: str) -> DataFrame:
-    records = read_output(spark, table_dir, "records")
+def _table_records(spark: SparkSession, table_dir: str, after: int = -1) -> DataFrame:
+    records = read_output(spark, table_dir, "records", after)
     if records is None:
         schema = "topic_partition int, log_offset long, record_ts timestamp, record_key string, deleted boolean, " \
                  "entity_id long, entity_name string, reason string"
@@ -104,20 +105,28 @@ def enriched_view_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
 KEPT_KEY = ["activity_id", "_duration_key"]
 
 
-def merge_into_rankings(table: BucketedTable, enriched: DataFrame, batch_key: str, attempt: str | None = None) -> bool:
+def merge_into_rankings(table: BucketedTable, enriched: DataFrame, batch_key: str, attempt: str | None = None,
+                        rebuilt: DataFrame | None = None) -> bool:
     """Merge newly enriched views into the stored rankings.
 
     Only the buckets holding activities with new views are rewritten: their
     stored entries and the new candidates are reduced to the first view per
-    (activity, duration) and ranked again.  Merging the same batch again is
-    skipped (and would change nothing).
+    (activity, duration) and ranked again.  The activities in ``rebuilt``
+    (column ``activity_id``) lose their stored entries first, so ``enriched``
+    must hold all of their views.  Merging the same batch again is skipped
+    (and would change nothing).
     """
     from strider.operators import ranking
 
     carried = ["user_id", "user_name", "activity_name", "view_duration"]
     candidates = table.bucket_of(ranking.first_per_duration(enriched, "activity_id", carried))
-    touched = candidates.select("store_bucket").distinct()
+    touched = candidates.select("store_bucket")
+    if rebuilt is not None:
+        touched = touched.unionByName(table.bucket_of(rebuilt).select("store_bucket"))
+    touched = touched.distinct()
     stored = table.read_buckets(touched)
+    if stored is not None and rebuilt is not None:
+        stored = stored.join(rebuilt, "activity_id", "left_anti")
     columns = candidates.columns
     merged_in = candidates if stored is None else candidates.unionByName(stored.select(*columns))
     kept = ranking.first_per_duration(
@@ -129,21 +138,62 @@ def merge_into_rankings(table: BucketedTable, enriched: DataFrame, batch_key: st
 
 def read_rankings(table: BucketedTable) -> DataFrame:
     current = table.read()
+    if current is None:
+        current = table.spark.createDataFrame([], "activity_id long, rank int, user_id long, user_name string, "
+                                                  "activity_name string, view_duration double")
     return current.select(*rk.RANKING_COLUMNS)
 
 
-def rankings_sink(out_dir: str, activity_dir: str, user_dir: str, table: BucketedTable) -> AppendOnce:
-    """Sink that enriches each batch of views and merges it into the rankings table."""
+def _changed_activities(views: DataFrame, activities: DataFrame, new_activities: DataFrame,
+                        new_users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What new table records change for ``views`` that were ranked without them.
 
-    def transform(new: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        spark = new.sparkSession
-        decoded = decode.decode_views(new)
-        accepted, rejects = decode.split(decoded, decode.VIEW_COLUMNS)
-        enriched = enrich.enrich_as_of(accepted, _table_records(spark, activity_dir), _table_records(spark, user_dir))
-        merge_into_rankings(table, enriched, f"views-batch-{batch_id}")
-        return {"rejects": rejects}
-
-    return AppendOnce(out_dir, transform)
+    Returns the ids of the activities to rank anew, and all views that may
+    count for them.  A view is found by the key of its activity record, but
+    ranked under the id inside that record, and one id can stand under several
+    keys; so the way leads from changed keys to ids and back to all their keys.
+    """
+    changed = None
+    for records, column in ((new_activities, "activity_id"), (new_users, "user_id")):
+        since = records.groupBy(F.col("record_key").alias("_key")).agg(F.min("record_ts").alias("_since"))
+        met = (F.col(column).cast("string") == F.col("_key")) & (F.col("record_ts") >= F.col("_since"))
+        keys = views.join(since, met, "left_semi").select(F.col("activity_id").cast("string").alias("record_key"))
+        changed = keys if changed is None else changed.unionByName(keys)
+    known = activities.where("record_key is not null and entity_id is not null").select("record_key", "entity_id").distinct()
+    ids = materialize(known.join(changed.distinct(), "record_key", "left_semi").select("entity_id").distinct())
+    keys = known.join(ids, "entity_id", "left_semi").select("record_key").distinct()
+    again = views.join(keys, F.col("activity_id").cast("string") == F.col("record_key"), "left_semi")
+    return ids.withColumnRenamed("entity_id", "activity_id"), again
+
+
+def refresh_rankings(spark: SparkSession, view_dir: str, activity_dir: str, user_dir: str, table: BucketedTable) -> bool:
+    """Bring the rankings table up to date with all views and table records stored so far.
+
+    New views are enriched and merged in.  Table records that came in after
+    views that they precede by time change those views, so the activities
+    concerned are ranked anew from their stored views.  Each commit names the
+    last batch of each log that it covers; False when there is nothing new.
+    """
+    latest = [last_batch(spark, folder) for folder in (view_dir, activity_dir, user_dir)]
+    batch_key = ".".join(map(str, latest))
+    views = read_output(spark, view_dir, "views")
+    if views is None or table.committed(batch_key):
+        return False
+    done = table.last_batch_key()
+    if done is None:
+        new, rebuilt = views, None
+    else:
+        view_batch, activity_batch, user_batch = map(int, done.split("."))
+        new, rebuilt = read_output(spark, view_dir, "views", view_batch), None
+        if (activity_batch, user_batch) != tuple(latest[1:]):
+            earlier = views.join(new.select(*POSITION), POSITION, "left_anti")
+            rebuilt, again = _changed_activities(
+                earlier, _table_records(spark, activity_dir),
+                _table_records(spark, activity_dir, activity_batch), _table_records(spark, user_dir, user_batch),
+            )
+            new = new.unionByName(again)
+    enriched = enrich.enrich_as_of(new, _table_records(spark, activity_dir), _table_records(spark, user_dir))
+    return merge_into_rankings(table, enriched, batch_key, rebuilt=rebuilt)
 
 
 def activity_rankings_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None,
@@ -151,14 +201,20 @@ def activity_rankings_stream(spark: SparkSession, source_dir: str, out_dir: str,
     """The ranking job on the three logs as streams, keeping a queryable rankings table.
 
     Each run first brings both changelogs up to date, then processes the
-    views; the rankings table is updated after every view batch.
+    views; the rankings table is updated after every view batch.  The logs may
+    arrive in any order: see :func:`refresh_rankings`.
     """
-    activity_dir = os.path.join(out_dir, "activity_log")
-    user_dir = os.path.join(out_dir, "user_log")
+    view_dir, activity_dir, user_dir = (os.path.join(out_dir, name) for name in ("views", "activity_log", "user_log"))
     stream_table_log(spark, source_dir, "activity_log", activity_dir, files_per_batch)
     stream_table_log(spark, source_dir, "user_log", user_dir, files_per_batch)
     table = BucketedTable(spark, os.path.join(out_dir, "rankings"), ["activity_id"], buckets)
+    append = decoded_views_sink(view_dir)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append(batch, batch_id)
+        refresh_rankings(batch.sparkSession, view_dir, activity_dir, user_dir, table)
+
     views = log_stream(spark, source_dir, "view_log", VIEW_LOG_SCHEMA, files_per_batch)
-    run_available(views, rankings_sink(os.path.join(out_dir, "views"), activity_dir, user_dir, table),
-                  os.path.join(out_dir, "views", "checkpoint"))
+    run_available(views, update, os.path.join(view_dir, "checkpoint"))
+    refresh_rankings(spark, view_dir, activity_dir, user_dir, table)
     return read_rankings(table)

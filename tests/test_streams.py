@@ -10,6 +10,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from conftest import assert_same_rows, data_dir, duckdb_frame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,20 @@ def test_ranking_stream_restarts_and_matches_batch(spark):
     assert_same_rows(got, duckdb_frame(data_dir("sf0.001"), rankings_sql.ACTIVITY_RANKINGS_SQL))
 
 
+@pytest.mark.parametrize("late", ["activity_log", "user_log"])
+def test_ranking_stream_with_a_late_changelog_matches_batch(spark, late):
+    source, pieces = _staged_source(["view_log", "activity_log", "user_log"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="strider-stream-out-")
+    for name, parts in pieces.items():
+        for i, piece in enumerate(parts[:1] if name == late else parts):
+            _put(source, name, i, piece)
+    expected = duckdb_frame(data_dir("sf0.001"), rankings_sql.ACTIVITY_RANKINGS_SQL)
+    assert views.activity_rankings_stream(spark, source, out, buckets=4).count() != len(expected)
+    _put(source, late, 1, pieces[late][1])
+    _put(source, late, 2, pieces[late][2])
+    assert_same_rows(views.activity_rankings_stream(spark, source, out, buckets=4), expected)
+
+
 def test_enriched_stream_matches_batch(spark):
     got = jobs.enriched_view_stream(spark, data_dir("sf0.001"))
     assert_same_rows(got, duckdb_frame(data_dir("sf0.001"), rankings_sql.ENRICH_VIEWS_AS_OF_SQL))
