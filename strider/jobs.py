@@ -178,28 +178,33 @@ def activity_rankings(spark: SparkSession, tables_dir: str, write: bool = True)
     return store.select(*rk.RANKING_COLUMNS)
 
 
-def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _store(spark: SparkSession, tables_dir: str, store_dir: str | None) -> DataFrame:
+    """The rankings table that :func:`run_activity_rankings` wrote under ``store_dir``, or computed anew without one."""
+    if store_dir:
+        return sinks.read_table(spark, os.path.join(store_dir, "rankings"))
     return rk.store_rows(activity_rankings(spark, tables_dir, write=False))
 
 
-def rankings_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rankings_all(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every stored ranking entry of every activity."""
-    return _store(spark, tables_dir)
+    return _store(spark, tables_dir, store_dir)
 
 
-def rankings_get(spark: SparkSession, tables_dir: str, key: str = DEFAULT_ACTIVITY_KEY) -> DataFrame:
+def rankings_get(spark: SparkSession, tables_dir: str, key: str = DEFAULT_ACTIVITY_KEY,
+                 store_dir: str | None = None) -> DataFrame:
     """One activity's ranking by its exact key."""
-    return rk.store_get(_store(spark, tables_dir), key)
+    return rk.store_get(_store(spark, tables_dir, store_dir), key)
 
 
-def rankings_range(spark: SparkSession, tables_dir: str, low: str = DEFAULT_KEY_LOW, high: str = DEFAULT_KEY_HIGH) -> DataFrame:
+def rankings_range(spark: SparkSession, tables_dir: str, low: str = DEFAULT_KEY_LOW, high: str = DEFAULT_KEY_HIGH,
+                   store_dir: str | None = None) -> DataFrame:
     """Rankings of the activity keys in [low, high], compared as text."""
-    return rk.store_range(_store(spark, tables_dir), low, high)
+    return rk.store_range(_store(spark, tables_dir, store_dir), low, high)
 
 
-def rankings_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rankings_count(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Number of activities with a ranking."""
-    return rk.store_count(_store(spark, tables_dir))
+    return rk.store_count(_store(spark, tables_dir, store_dir))
 
 
 def rankings_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

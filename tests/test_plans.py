@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir
 
 from strider import jobs
+from strider.session import job_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -39,3 +40,14 @@ def test_key_filter_reaches_the_scan(spark):
     df = jobs.fix_stream_from_offsets(spark, data_dir("sf0.001"), write=False).where("topic_partition = 1")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(topic_partition,1)" in plan.split("PushedFilters: ")[1].split("]")[0]
+
+
+def test_lookups_read_a_stored_table(spark):
+    tables, out = data_dir("sf0.001"), job_dir(spark, "stored-rankings")
+    jobs.run_activity_rankings(spark, tables, out)
+    for lookup, pushed in ((jobs.rankings_all, ""), (jobs.rankings_get, "EqualTo(activity_key,11)"),
+                           (jobs.rankings_range, "GreaterThanOrEqual(activity_key,1)"), (jobs.rankings_count, "")):
+        found = lookup(spark, tables, store_dir=out)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and pushed in plan.split("PushedFilters: ")[1].split("]")[0]
+        assert_same_rows(found, lookup(spark, tables).toPandas())
