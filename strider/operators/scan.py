@@ -40,7 +40,7 @@ def running_max(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = df.withColumn("_local", F.max(value).over(local_w))
-    summary = local.groupBy(*group, bucket).agg(F.max("_local").alias("_bucket_value"))
+    summary = local.groupBy(*group, bucket).agg(F.max(value).alias("_bucket_value"))
     carry_w = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*group, bucket, F.max("_bucket_value").over(carry_w).alias("_carry"))
     return (

@@ -33,21 +33,18 @@ from strider.sources.store import BUCKET, BucketedTable, new_attempt
 from strider.streaming.views import merge_into_rankings
 
 
-def _read_batches(spark: SparkSession, folder: str, attempts: list[tuple[str, str]]) -> DataFrame | None:
-    """Rows written by the given (batch key, attempt) pairs under ``folder``.
+def _read_batches(spark: SparkSession, folder: str, attempts: DataFrame) -> DataFrame | None:
+    """Rows written by the given attempts (batch key and attempt) under ``folder``.
 
     Batch outputs live in ``batch=<key>/attempt=<attempt>`` folders; only
     attempts of committed batches (and the one being written) are read, so a
     crashed attempt's files are never seen.
     """
-    if not attempts:
-        return None
     try:
         df = spark.read.parquet(folder)
     except AnalysisException:
         return None
-    wanted = spark.createDataFrame(attempts, "batch string, attempt string")
-    return df.join(F.broadcast(wanted), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    return df.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def _batch_path(folder: str, batch_key: str, attempt: str) -> str:
@@ -66,7 +63,7 @@ class RankingStore:
         return os.path.join(self.root, name)
 
     def _records(self, name: str, current: tuple[str, str]) -> DataFrame:
-        attempts = self.table.committed_attempts() + [current]
+        attempts = self.table.committed_attempts().unionByName(self.spark.createDataFrame([current], "batch string, attempt string"))
         return _read_batches(self.spark, self._log_dir(name), attempts)
 
     def merge(self, view_log: DataFrame, activity_log: DataFrame, user_log: DataFrame, batch_key: str) -> bool:
@@ -128,7 +125,7 @@ class WindowStore:
         self.root = root
         self.table = BucketedTable(spark, os.path.join(root, "windows"), [RECORD_KEY, "window_start_ms"], buckets)
 
-    def _finals(self, attempts: list[tuple[str, str]]) -> DataFrame | None:
+    def _finals(self, attempts: DataFrame) -> DataFrame | None:
         rows = _read_batches(self.spark, os.path.join(self.root, "stream_time"), attempts)
         if rows is None:
             return None

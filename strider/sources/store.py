@@ -32,8 +32,8 @@ BUCKET = "store_bucket"
 
 
 def new_attempt() -> str:
-    """A fresh name for one attempt at writing a batch."""
-    return uuid.uuid4().hex[:16]
+    """A fresh name for one attempt at writing a batch; its first letter keeps it from being read as a number."""
+    return f"a{uuid.uuid4().hex[:15]}"
 
 
 class BucketedTable:
@@ -77,12 +77,12 @@ class BucketedTable:
         commits = self.commits()
         return commits is not None and commits.where(F.col("batch_key") == batch_key).limit(1).count() > 0
 
-    def committed_attempts(self) -> list[tuple[str, str]]:
-        """(batch key, attempt) of every committed batch; one row per batch, a short list."""
+    def committed_attempts(self) -> DataFrame:
+        """The columns batch (its key) and attempt of every committed batch."""
         commits = self.commits()
         if commits is None:
-            return []
-        return [(r["batch_key"], r["attempt"]) for r in commits.select("batch_key", "attempt").collect()]
+            return self.spark.createDataFrame([], "batch string, attempt string")
+        return commits.select(F.col("batch_key").alias("batch"), "attempt")
 
     def read(self) -> DataFrame | None:
         """Current rows (with the bucket column), or None before the first commit that has rows."""
