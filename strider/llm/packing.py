@@ -13,14 +13,18 @@ depend on the window alone.
 
 from __future__ import annotations
 
+import json
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from strider.llm.bpe import share_vocabulary
 from strider.llm.common import BoundedCache, read_table, stage, tokenizer_path
@@ -30,37 +34,82 @@ CLASS_WIDTH = 8  # tokens; a filled window has a gap of under this much for each
 END_ID = 1
 
 
+# Latin text without white space, control characters or "<", which may start a special token.  Its characters do not
+# compose with each other, so it can be put in lower case and split into words before the vocabulary's own steps.
+LATIN = re.compile("[!-;=-~\u00a1-\u024f]*")
+WORD_END = "</w>"
+SLICE_BYTES = 1 << 24  # about how much text is encoded at once
+
+
 class WordTokenizer:
-    """Token ids of texts whose tokens never span white space, looked up chunk by chunk."""
+    """Token ids of texts whose tokens never span white space, looked up chunk by chunk.
+
+    The vocabulary lowers case, splits words by a pattern and ends the last
+    token of each word with a mark.  New chunks of Latin text are split into
+    words here, so that each word is encoded once, whatever stands around it.
+    """
 
     def __init__(self, vocabulary_json: str):
-        self.library = Tokenizer.from_str(vocabulary_json)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        spec = json.loads(vocabulary_json)
+        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.library = self._library(vocabulary_json)
         self.chunks = BoundedCache(self._ids, 900_000)
+        self.word_library = self._library(vocabulary_json)
+        self.word_library.normalizer = normalizers.Sequence([])
+        self.word_library.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self.words = BoundedCache(self._ids, 600_000)
+        vocab = spec["model"]["vocab"]
+        self.ends_word = np.zeros(self.library.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
+
+    @staticmethod
+    def _library(vocabulary_json: str) -> Tokenizer:
+        library = Tokenizer.from_str(vocabulary_json)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
     def _ids(self, chunk: str) -> bytes:
         return np.array(self.library.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode new chunks in one call, with a special token between them to tell their ids apart."""
-        if not self.special:
-            return
-        mark, mark_id = next(iter(self.special.items()))
-        new = [c for c in chunks if c not in self.chunks and "<" not in c]
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode new words a few thousand a call; the tokens that end a word tell their ids apart."""
+        if len(self.words) + len(words) > self.words.limit:
+            self.words.clear()
+        for first in range(0, len(words), 5000):
+            some = words[first : first + 5000]
+            ids = self.word_library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids
+            ids = np.array(ids, dtype="<u4")
+            blob, at = ids.tobytes(), 0
+            for word, end in zip(some, ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist(), strict=True):
+                self.words[word] = blob[at:end]
+                at = end
+
+    def _learn(self, chunks: list[str]) -> None:
+        new = [c for c in chunks if c not in self.chunks and LATIN.fullmatch(c)]
         if len(self.chunks) + len(new) > self.chunks.limit:
             self.chunks.clear()
-        ids = np.array(self.library.encode_batch_fast([mark.join([*new, ""])], add_special_tokens=False)[0].ids, dtype="<u4")
-        blob, at = ids.tobytes(), 0
-        for chunk, end in zip(new, (np.flatnonzero(ids == mark_id) * 4).tolist()):
-            self.chunks[chunk] = blob[at:end]
-            at = end + 4
-
-    def encode(self, texts: list[str], end: bytes = b"") -> list[bytes]:
-        rows = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set().union(*rows))
-        return [b"".join(map(self.chunks.__getitem__, row)) + end for row in rows]
+        for first in range(0, len(new), 20_000):
+            some = new[first : first + 20_000]
+            rows = [self.split(c.lower()) for c in some]
+            self._learn_words([w for w in set().union(*rows) if w not in self.words])
+            for chunk, words in zip(some, rows):
+                self.chunks[chunk] = b"".join(map(self.words.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text, as little-endian unsigned 32-bit integers; each distinct chunk is looked up once."""
+        rows = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        chunks = rows.flatten().dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array([self.chunks[c] for c in distinct], pa.binary()).take(chunks.indices)
+        # The chunks' ids lie end to end, so a text's ids reach from its first chunk to the next text's.
+        _, starts, data = ids.buffers()
+        starts = np.frombuffer(starts, dtype=np.int32)[: len(ids) + 1]
+        firsts = rows.offsets.to_numpy() - rows.offsets[0].as_py()
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(starts[firsts]), data])
 
 
 @lru_cache(maxsize=2)
@@ -73,11 +122,11 @@ def token_bytes(text: Column, vocabulary: Broadcast, end_id: int = END_ID) -> Co
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        encode, end = tokenizer_of(vocabulary.value).encode, np.array([end_id], dtype="<u4").tobytes()
-        some = (texts[i : i + 200] for i in range(0, len(texts), 200))
-        return pa.array([ids for part in some for ids in encode([t or "" for t in part.to_pylist()], end)], pa.binary())
+        rows = max(1, len(texts) * SLICE_BYTES // max(1, texts.nbytes))
+        some = [texts[i : i + rows] for i in range(0, len(texts), rows)]
+        return pa.concat_arrays([pa.array([], pa.binary()), *map(tokenizer_of(vocabulary.value).encode, some)])
 
-    return ids(text)
+    return F.concat(ids(F.coalesce(text, F.lit(""))), F.lit(np.array([end_id], dtype="<u4").tobytes()))
 
 
 def combinations(units: int, parts: int) -> list[tuple[int, ...]]:
