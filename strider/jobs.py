@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strider.operators import changelog, decode
@@ -330,8 +330,8 @@ def fix_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_movement_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Run the whole alert job and write its outputs under ``out_dir``:
 
-    * ``windows``: the window store (histories, open windows included), keyed
-      by key and window start;
+    * ``windows``: the window store (histories and number of fixes, open
+      windows included), keyed by key and window start;
     * ``alert_rows``: key, window start and distance of each closed window at
       or over the threshold;
     * ``alerts``: the same as topic records, the key and the 8-byte distance;
@@ -342,7 +342,7 @@ def run_movement_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     log = read_table(spark, tables_dir, "fix_log")
     fr = al.fix_rows(log)
     s = al.summaries(fr, with_history=True)
-    sinks.write_sorted(al.snapshot(s), os.path.join(out_dir, "windows"), ["record_key", "window_start"])
+    sinks.write_sorted(al.snapshot(s, "fixes"), os.path.join(out_dir, "windows"), ["record_key", "window_start"])
     sinks.write_table(al.alerts(s), os.path.join(out_dir, "alert_rows"))
     found = sinks.read_table(spark, os.path.join(out_dir, "alert_rows"))
     sinks.write_key_value(al.alert_values(found), os.path.join(out_dir, "alerts"))
@@ -400,38 +400,42 @@ def window_store_snapshot(spark: SparkSession, tables_dir: str, write: bool = Tr
     return sinks.read_table(spark, out)
 
 
-def _window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _window_counts(spark: SparkSession, tables_dir: str, store_dir: str | None) -> DataFrame:
+    """Windows with their number of fixes, from the table that :func:`run_movement_alerts` wrote under
+    ``store_dir``, or computed anew without one."""
     from strider.plans import alerts as al
 
-    s = al.summaries(_fix_rows(spark, tables_dir))
-    return s.select(
+    if store_dir:
+        stored = sinks.read_table(spark, os.path.join(store_dir, "windows"))
+        return stored.select("record_key", "window_start", "window_end", F.col("fixes").alias("count"))
+    return al.summaries(_fix_rows(spark, tables_dir)).select(
         "record_key",
         F.timestamp_millis("window_start_ms").alias("window_start"),
         F.timestamp_millis("window_end_ms").alias("window_end"),
         F.col("fixes").alias("count"),
-        F.col("window_start_ms"),
     )
 
 
-def windows_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _starts_between(from_ms: int, to_ms: int) -> Column:
+    return F.col("window_start").between(F.timestamp_millis(F.lit(from_ms)), F.timestamp_millis(F.lit(to_ms)))
+
+
+def windows_all(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """All stored windows with their number of fixes."""
-    return _window_counts(spark, tables_dir).drop("window_start_ms")
+    return _window_counts(spark, tables_dir, store_dir)
 
 
 def windows_time_range(spark: SparkSession, tables_dir: str, from_ms: int = DEFAULT_FROM_MS,
-                       to_ms: int = DEFAULT_TO_MS) -> DataFrame:
+                       to_ms: int = DEFAULT_TO_MS, store_dir: str | None = None) -> DataFrame:
     """Stored windows whose start lies in [from_ms, to_ms] (default: the first day)."""
-    w = _window_counts(spark, tables_dir)
-    return w.where(F.col("window_start_ms").between(from_ms, to_ms)).drop("window_start_ms")
+    return _window_counts(spark, tables_dir, store_dir).where(_starts_between(from_ms, to_ms))
 
 
 def windows_key_range(spark: SparkSession, tables_dir: str, key: str = DEFAULT_FIX_KEY, from_ms: int = DEFAULT_FROM_MS,
-                      to_ms: int = DEFAULT_TO_MS) -> DataFrame:
+                      to_ms: int = DEFAULT_TO_MS, store_dir: str | None = None) -> DataFrame:
     """One key's stored windows whose start lies in [from_ms, to_ms]."""
-    w = _window_counts(spark, tables_dir)
-    return w.where((F.col("record_key") == F.lit(key)) & F.col("window_start_ms").between(from_ms, to_ms)).select(
-        "window_start", "count"
-    )
+    found = _window_counts(spark, tables_dir, store_dir).where(F.col("record_key") == F.lit(key))
+    return found.where(_starts_between(from_ms, to_ms)).select("window_start", "count")
 
 
 def late_fix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,7 +555,7 @@ def loader_rankings(spark: SparkSession, tables_dir: str, write: bool = True) ->
         return ranked
     root = job_dir(spark, "loader-rankings")
     out = os.path.join(root, "rankings")
-    sinks.write_table(ranked, out, partition_by=["load"])
+    sinks.write_sorted(ranked, out, ["load", "activity_id", "rank"])
     sinks.write_table(loader.line_rejects(ingested), os.path.join(root, "line_rejects"))
     sinks.write_table(loader.decode_rejects(ingested), os.path.join(root, "rejects"))
     return sinks.read_table(spark, out).select("load", "activity_id", "rank", "user_id", "user_name",

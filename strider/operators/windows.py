@@ -14,7 +14,7 @@ that a key with a large share of all fixes is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from strider.schemas import RECORD_KEY
@@ -22,6 +22,8 @@ from strider.schemas import RECORD_KEY
 MINUTE_MS = 60_000
 WINDOW_MS = 5 * MINUTE_MS
 GRACE_MS = MINUTE_MS
+# What is kept of a window's first and last fix, and the column it comes from.
+POINT = {"ms": "event_ms", "lat": "latitude", "lon": "longitude"}
 
 
 def assign_fixed(rows: DataFrame, size_ms: int = WINDOW_MS, advance_ms: int | None = None) -> DataFrame:
@@ -45,6 +47,19 @@ def assign_fixed(rows: DataFrame, size_ms: int = WINDOW_MS, advance_ms: int | No
     return out.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
 
 
+def with_ends(groups: GroupedData, offset: str, fields: dict[str, str], *aggs: Column) -> DataFrame:
+    """Aggregate ``groups`` by ``aggs`` and add ``first`` and ``last``: the rows with the least and greatest offset.
+
+    ``fields`` names the columns to keep of those rows.  Each is aggregated by
+    itself, because Spark keeps numbers, but not structs, in a hash aggregation.
+    """
+    ends = {"first": F.min_by, "last": F.max_by}
+    parts = [pick(c, offset).alias(f"_{end}_{f}") for end, pick in ends.items() for f, c in fields.items()]
+    out = groups.agg(*aggs, *parts)
+    structs = {end: F.struct(*[F.col(f"_{end}_{f}").alias(f) for f in fields]) for end in ends}
+    return out.withColumns(structs).drop(*[f"_{end}_{f}" for end in ends for f in fields])
+
+
 def window_summaries(
     rows: DataFrame,
     finals: DataFrame,
@@ -62,17 +77,7 @@ def window_summaries(
     before the shuffle.
     """
     live = rows.where(F.col("window_end_ms") + F.lit(grace_ms) > F.col("stream_ms"))
-    point = F.struct(
-        F.col(offset).alias("offset"),
-        F.col("event_ms").alias("ms"),
-        F.col("latitude").alias("lat"),
-        F.col("longitude").alias("lon"),
-    )
-    aggs = [
-        F.count(F.lit(1)).alias("fixes"),
-        F.min_by(point, F.col(offset)).alias("first"),
-        F.max_by(point, F.col(offset)).alias("last"),
-    ]
+    aggs = [F.count(F.lit(1)).alias("fixes")]
     if with_history:
         aggs.append(
             F.collect_list(
@@ -84,7 +89,8 @@ def window_summaries(
                 )
             ).alias("_points")
         )
-    grouped = live.groupBy(partition, RECORD_KEY, "window_start_ms", "window_end_ms").agg(*aggs)
+    groups = live.groupBy(partition, RECORD_KEY, "window_start_ms", "window_end_ms")
+    grouped = with_ends(groups, offset, {"offset": offset, **POINT}, *aggs)
     out = grouped.join(F.broadcast(finals), partition, "left").withColumn(
         "closed", F.coalesce(F.col("final_ms") >= F.col("window_end_ms") + F.lit(grace_ms), F.lit(False))
     )

@@ -125,14 +125,15 @@ def endpoints(s: DataFrame) -> DataFrame:
     )
 
 
-def snapshot(s: DataFrame) -> DataFrame:
-    """Stored window histories (``s`` built with ``with_history=True``)."""
+def snapshot(s: DataFrame, *more: str) -> DataFrame:
+    """Stored window histories (``s`` built with ``with_history=True``) and ``more`` of its columns."""
     return s.select(
         RECORD_KEY,
         _ts("window_start_ms").alias("window_start"),
         _ts("window_end_ms").alias("window_end"),
         "closed",
         "history",
+        *more,
     )
 
 
@@ -208,14 +209,12 @@ def sliding_alerts(fr: FixRows, threshold_m: float = THRESHOLD_M, diff_ms: int =
 def sessions(fr: FixRows, gap_ms: int = windows.SESSION_GAP_MS) -> DataFrame:
     """Per (key, session): bounds, fix count, first and last fix by arrival."""
     marked = windows.session_ids(fr.rows, gap_ms)
-    point = F.struct(
-        F.col(fr.offset).alias("offset"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
-    )
-    return marked.groupBy(RECORD_KEY, "session_start_ms").agg(
+    return windows.with_ends(
+        marked.groupBy(RECORD_KEY, "session_start_ms"),
+        fr.offset,
+        windows.POINT,
         F.max("event_ms").alias("session_end_ms"),
         F.count(F.lit(1)).alias("fixes"),
-        F.min_by(point, F.col(fr.offset)).alias("first"),
-        F.max_by(point, F.col(fr.offset)).alias("last"),
     )
 
 

@@ -96,16 +96,11 @@ def _window_parts(fr: al.FixRows) -> DataFrame:
     """Per window of the given fixes: count, first, last and points (with offsets)."""
     assigned = windows.assign_fixed(fr.rows)
     live = assigned.where(F.col("window_end_ms") + F.lit(windows.GRACE_MS) > F.col("stream_ms"))
-    point = F.struct(
-        F.col(fr.offset).alias("offset"),
-        F.col("event_ms").alias("ms"),
-        F.col("latitude").alias("lat"),
-        F.col("longitude").alias("lon"),
-    )
-    return live.groupBy(fr.partition, RECORD_KEY, "window_start_ms", "window_end_ms").agg(
+    return windows.with_ends(
+        live.groupBy(fr.partition, RECORD_KEY, "window_start_ms", "window_end_ms"),
+        fr.offset,
+        {"offset": fr.offset, **windows.POINT},
         F.count(F.lit(1)).alias("fixes"),
-        F.min_by(point, F.col(fr.offset)).alias("first"),
-        F.max_by(point, F.col(fr.offset)).alias("last"),
         F.collect_list(
             F.struct(
                 F.col(fr.offset).alias("o"),

@@ -15,11 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None) -> None:

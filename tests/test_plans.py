@@ -51,3 +51,21 @@ def test_lookups_read_a_stored_table(spark):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan") == 1 and pushed in plan.split("PushedFilters: ")[1].split("]")[0]
         assert_same_rows(found, lookup(spark, tables).toPandas())
+
+
+def test_window_lookups_read_a_stored_table(spark):
+    tables, out = data_dir("sf0.001"), job_dir(spark, "stored-windows")
+    jobs.run_movement_alerts(spark, tables, out)
+    for lookup, pushed in ((jobs.windows_all, ""), (jobs.windows_time_range, "GreaterThanOrEqual(window_start"),
+                           (jobs.windows_key_range, "EqualTo(record_key,7)")):
+        found = lookup(spark, tables, store_dir=out)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and pushed in plan.split("PushedFilters: ")[1].split("]")[0]
+        assert "history" not in plan
+        assert_same_rows(found, lookup(spark, tables).toPandas())
+
+
+def test_window_ends_use_hash_aggregation(spark):
+    for job in (jobs.window_endpoints, jobs.hopping_window_alerts, jobs.session_window_alerts):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
