@@ -8,8 +8,8 @@ and last fix of a window are its earliest and latest non-late fixes by
 offset (arrival), not by event time.
 
 Sliding and session windows are data-aligned; see :func:`sliding_windows`
-and :func:`session_windows`.  Both split each key's timeline into slices so
-that a key with a large share of all fixes is still spread over many tasks.
+and :func:`session_ids`.  Both split each key's timeline so that a key with a
+large share of all fixes is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -159,61 +159,39 @@ def session_ids(rows: DataFrame, gap_ms: int = SESSION_GAP_MS, slice_ms: int = D
 SLIDE_MS = 30_000
 
 
-def sliding_windows(rows: DataFrame, partition: str, offset: str, diff_ms: int = SLIDE_MS,
-                    slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+def sliding_windows(rows: DataFrame, partition: str, offset: str, diff_ms: int = SLIDE_MS) -> DataFrame:
     """Distinct sliding windows of each key with their first and last fix.
 
     For every fix time ``t`` there is a window ``[t - diff, t]`` and, when it
     holds a fix, a window ``[t + 1, t + diff + 1]`` (both ends inclusive);
-    equal bounds are one window.  Frames are computed with range windows per
-    (key, slice); each slice also sees the fixes within ``diff + 1`` ms of
-    its edges, so frames that cross a slice edge are complete.
+    equal bounds are one window.
+
+    Time is cut into blocks as long as a window, so a window is the end of one
+    block and the start of the next.  Running values from either side of each
+    block give both parts, which costs the same per fix however close together
+    a key's fixes are.
     """
-    halo = diff_ms + 1
-    base = rows.withColumn("_home", F.floor(F.col("event_ms") / F.lit(slice_ms)))
-    near_prev = F.col("event_ms") - F.col("_home") * F.lit(slice_ms) < F.lit(halo)
-    near_next = (F.col("_home") + F.lit(1)) * F.lit(slice_ms) - F.col("event_ms") <= F.lit(halo)
-    copies = F.array_compact(
-        F.array(
-            F.col("_home"),
-            F.when(near_prev, F.col("_home") - 1),
-            F.when(near_next, F.col("_home") + 1),
-        )
-    )
-    spread = base.withColumn("_slice", F.explode(copies))
-    point = F.struct(F.col(offset).alias("offset"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    order = Window.partitionBy(partition, RECORD_KEY, "_slice").orderBy("event_ms")
-    left = order.rangeBetween(-diff_ms, 0)
-    right = order.rangeBetween(1, diff_ms + 1)
-    framed = spread.select(
-        partition,
-        RECORD_KEY,
-        "_slice",
-        "_home",
-        "event_ms",
-        F.min_by(point, F.col(offset)).over(left).alias("l_first"),
-        F.max_by(point, F.col(offset)).over(left).alias("l_last"),
-        F.count(F.lit(1)).over(right).alias("r_n"),
-        F.min_by(point, F.col(offset)).over(right).alias("r_first"),
-        F.max_by(point, F.col(offset)).over(right).alias("r_last"),
-    ).where(F.col("_slice") == F.col("_home"))
-    left_rows = framed.select(
-        partition,
-        RECORD_KEY,
-        (F.col("event_ms") - F.lit(diff_ms)).alias("window_start_ms"),
-        F.col("event_ms").alias("window_end_ms"),
-        F.col("l_first").alias("first"),
-        F.col("l_last").alias("last"),
-    )
-    right_rows = framed.where(F.col("r_n") > 0).select(
-        partition,
-        RECORD_KEY,
-        (F.col("event_ms") + F.lit(1)).alias("window_start_ms"),
-        (F.col("event_ms") + F.lit(diff_ms + 1)).alias("window_end_ms"),
-        F.col("r_first").alias("first"),
-        F.col("r_last").alias("last"),
-    )
-    windows = left_rows.unionByName(right_rows)
-    return windows.groupBy(partition, RECORD_KEY, "window_start_ms", "window_end_ms").agg(
-        F.first("first").alias("first"), F.first("last").alias("last")
-    )
+    width = diff_ms + 1
+    fix = F.struct(F.col(offset).alias("offset"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+
+    def mark(ms: Column, point: Column, start: Column, opens: bool) -> Column:
+        return F.struct(ms.alias("ms"), point.alias("point"), start.alias("window_start_ms"), F.lit(opens).alias("opens"))
+
+    no_fix, no_window = F.when(F.lit(False), fix), F.lit(None).cast("bigint")
+    starts = [F.col("event_ms") - diff_ms, F.col("event_ms") + 1]
+    marks = [mark(F.col("event_ms"), fix, no_window, False)]
+    for start in starts:
+        marks += [mark(start, no_fix, start, True), mark(start + diff_ms, no_fix, start, False)]
+    marked = rows.select(partition, RECORD_KEY, F.inline(F.array(*marks))).withColumn("_block", F.floor(F.col("ms") / width))
+
+    block = Window.partitionBy(partition, RECORD_KEY, "_block")
+    so_far = block.orderBy("ms").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_here = block.orderBy(F.desc("ms")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = marked.select(
+        partition, RECORD_KEY, "window_start_ms",
+        *[F.when(F.col("opens"), end("point").over(from_here)).otherwise(end("point").over(so_far)).alias(name)
+          for name, end in (("low", F.min), ("high", F.max))],
+    ).where(F.col("window_start_ms").isNotNull() & F.col("low").isNotNull())
+    found = parts.select(partition, RECORD_KEY, "window_start_ms", F.inline(F.array("low", "high")))
+    groups = found.groupBy(partition, RECORD_KEY, "window_start_ms", (F.col("window_start_ms") + diff_ms).alias("window_end_ms"))
+    return with_ends(groups, "offset", {"offset": "offset", "lat": "lat", "lon": "lon"})

@@ -65,11 +65,11 @@ def test_sessions_with_short_slices(spark):
     assert_same_rows(got, duckdb_frame(tables, alerts_sql.SESSION_WINDOWS_SQL))
 
 
-def test_sliding_with_short_slices(spark):
+def test_sliding_over_many_buckets(spark):
     tables = data_dir("sf0.01")
     fr = _rows(spark, tables, bucket_rows=500)
     live = fr.rows.where(F.col("event_ms") + 30_000 >= F.col("stream_ms"))
-    w = windows.sliding_windows(live, fr.partition, fr.offset, slice_ms=45_000)
+    w = windows.sliding_windows(live, fr.partition, fr.offset)
     closed = w.join(F.broadcast(fr.finals), fr.partition).where(F.col("final_ms") >= F.col("window_end_ms"))
     from strider.functions.geo import haversine_m
 
@@ -84,6 +84,25 @@ def test_sliding_with_short_slices(spark):
     assert_same_rows(got, duckdb_frame(tables, alerts_sql.SLIDING_WINDOW_ALERTS_SQL))
 
 
+def test_sliding_windows_match_a_plain_search(spark):
+    # Made-up fixes: crowded, repeated and far-apart times, with arrival out of time order.
+    times = [(i * 7919) % 97 for i in range(60)] + [5, 5, 10, 11, 300, 310, 321]
+    rows = [(0, "k", o, t, float(o), 0.0) for o, t in enumerate(times)]
+    fixes = spark.createDataFrame(
+        rows, "topic_partition int, record_key string, log_offset long, event_ms long, latitude double, longitude double"
+    )
+    expected = {}
+    for t in times:
+        for start in (t - 10, t + 1):
+            inside = [o for o, u in enumerate(times) if start <= u <= start + 10]
+            if inside:
+                expected[start, start + 10] = min(inside), max(inside)
+    found = windows.sliding_windows(fixes, "topic_partition", "log_offset", diff_ms=10).collect()
+    assert len(found) == len(expected)
+    assert {(r.window_start_ms, r.window_end_ms): (r.first.offset, r.last.offset) for r in found} == expected
+    assert all((r.first.lat, r.last.lat) == (r.first.offset, r.last.offset) for r in found)
+
+
 def test_one_hot_partition_is_spread_over_many_buckets(spark):
     from strider.operators.eventtime import offset_buckets
 
