@@ -202,6 +202,12 @@ def rankings_range(spark: SparkSession, tables_dir: str, low: str = DEFAULT_KEY_
     return rk.store_range(_store(spark, tables_dir, store_dir), low, high)
 
 
+def rankings_top(spark: SparkSession, tables_dir: str, size: int = 10, store_dir: str | None = None) -> DataFrame:
+    """Every activity's ranking in pages of ``size`` entries; page 1 is its top ``size``."""
+    store = _store(spark, tables_dir, store_dir) if store_dir else rk.store_rows(activity_rankings(spark, tables_dir))
+    return rk.store_pages(store, size)
+
+
 def rankings_count(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Number of activities with a ranking."""
     return rk.store_count(_store(spark, tables_dir, store_dir))

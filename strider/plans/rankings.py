@@ -121,6 +121,17 @@ def store_rows(rankings: DataFrame) -> DataFrame:
     return rankings.withColumn("activity_key", activity_key(F.col("activity_id"))).select(*STORE_COLUMNS)
 
 
+def store_pages(store: DataFrame, size: int) -> DataFrame:
+    """Each activity's ranking cut into pages of ``size`` entries, so that no row grows with the ranking."""
+    if size < 1:
+        raise ValueError("a page holds at least one entry")
+    entry = F.struct("rank", "user_id", "user_name", "activity_name", "view_duration")
+    page = F.ceil(F.col("rank") / size).cast("bigint").alias("page")
+    pages = store.groupBy("activity_key", page).agg(F.sort_array(F.collect_list(entry)).alias("statistics"))
+    lengths = store.groupBy("activity_key").agg(F.count(F.lit(1)).alias("entries"))
+    return pages.join(lengths, "activity_key").select("activity_key", "page", "entries", "statistics")
+
+
 def store_get(store: DataFrame, key: str) -> DataFrame:
     """One activity's ranking by exact key; a missing key gives no rows."""
     return store.where(F.col("activity_key") == F.lit(key))

@@ -60,6 +60,27 @@ def test_nested_store(spark):
         assert [e["view_duration"] for e in r["statistics"]] == [t[4] for t in expected[r["activity_key"]]]
 
 
+def test_ranking_pages(spark):
+    for name, size in (("sf0.001", 10), ("odd", 3)):
+        tables = data_dir(name)
+        pages = {}
+        for r in jobs.rankings_top(spark, tables, size=size).collect():
+            pages.setdefault(r["activity_key"], {})[r["page"]] = r
+        expected = _rankings(tables)
+        assert set(pages) == set(expected)
+        for key, ranking in expected.items():
+            whole = []
+            for number in range(1, len(pages[key]) + 1):
+                page = pages[key][number]
+                assert page["entries"] == len(ranking)
+                assert len(page["statistics"]) == min(size, len(ranking) - len(whole))
+                whole += page["statistics"]
+            assert [e["rank"] for e in whole] == list(range(1, len(ranking) + 1))
+            assert [(e["user_id"], e["activity_name"], e["user_name"], e["view_duration"]) for e in whole] == [
+                tuple(_clean(x) for x in entry[1:]) for entry in ranking
+            ]
+
+
 def test_enriched_json_and_trace(spark):
     tables = data_dir("sf0.001")
     exp = duckdb_frame(tables, rankings_sql.ENRICH_VIEWS_AS_OF_SQL)
