@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from strider.llm import language, minhash, packing, toxicity
 from strider.llm.common import read_table, stage
 
+SHINGLE_WORDS = 5  # shorter runs would also drop documents that differ in many scattered words
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is in no language, such as empty or garbled ones."""
@@ -24,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, and one row of each document."""
-    kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    kept = minhash.near_duplicates(docs, SHINGLE_WORDS).where("kept and doc_id is not null").select("doc_id").distinct()
     chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return chosen.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
 

@@ -1,6 +1,7 @@
 """Near-duplicate documents by min-max hashing.
 
-A document is the set of its distinct two-word shingles.  Every random
+A document is the set of its distinct shingles, which are runs of a given
+number of words: longer runs react more to scattered changes.  Every random
 permutation of the shingle hashes gives two signature values, the smallest and
 the largest, so a signature costs half the evaluations that minima alone would.
 Eight values make a band; documents that agree on a band are candidates, and
@@ -41,17 +42,20 @@ _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _WORDS = BoundedCache(xxhash.xxh3_64_intdigest)
 
 
-def shingle_set(text: bytes | None) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct two-word shingles.
+def shingle_set(text: bytes | None, shingle_words: int) -> np.ndarray:
+    """Sorted 64-bit hashes of a text's distinct shingles of ``shingle_words`` words.
 
-    Words lie between ASCII white space; A-Z count as a-z.  A single word is a
-    shingle by itself; a text without words has none.
+    Words lie between ASCII white space; A-Z count as a-z.  A text with fewer
+    words is a shingle by itself; a text without words has none.
     """
     words = (text or b"").lower().split()
     hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    pairs = hashes[:-1] * _LEFT + (hashes[1:] ^ (hashes[1:] >> np.uint64(29))) * _RIGHT if len(words) > 1 else hashes
-    pairs = (pairs ^ (pairs >> np.uint64(32))) * _LEFT
-    return np.unique(pairs ^ (pairs >> np.uint64(29)))
+    mixed = (hashes ^ (hashes >> np.uint64(29))) * _RIGHT
+    runs = hashes
+    for place in range(1, min(shingle_words, len(words))):
+        runs = runs[:-1] * _LEFT + mixed[place:]
+    runs = (runs ^ (runs >> np.uint64(32))) * _LEFT
+    return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -62,23 +66,29 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(31))) * _RIGHT + np.arange(BANDS, dtype=np.uint64)
 
 
-def _signatures(batches):
-    for batch in batches:
-        sizes, keys, bands = [], [], []
-        for text in batch.column("text"):
-            shingles = shingle_set(text.as_py())
-            sizes.append(len(shingles))
-            keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            bands.append(band_keys(shingles).view(np.int64) if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_key", "bands"],
-        )
+def _signatures(shingle_words: int):
+    def run(batches):
+        for batch in batches:
+            sizes, keys, bands = [], [], []
+            for text in batch.column("text"):
+                shingles = shingle_set(text.as_py(), shingle_words)
+                sizes.append(len(shingles))
+                keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                bands.append(band_keys(shingles).view(np.int64) if len(shingles) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "bands"],
+            )
 
+    return run
 
-@F.arrow_udf(BinaryType())
-def set_bytes(texts: pa.Array) -> pa.Array:
-    return pa.array([shingle_set(t.as_py()).tobytes() for t in texts], pa.binary())
+
+def set_bytes(shingle_words: int):
+    @F.arrow_udf(BinaryType())
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(t.as_py(), shingle_words).tobytes() for t in texts], pa.binary())
+
+    return run
 
 
 @F.arrow_udf(LongType())
@@ -154,9 +164,10 @@ def _links_across_groups(pairs: DataFrame, linked: DataFrame, bands: DataFrame,
     return stored.unionByName(queries).groupBy("family", "block", "query_block").applyInArrow(_compare_blocks, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 2) -> DataFrame:
     """Shingle count and component of every row of ``docs`` (doc_id long, text).
 
+    Documents are compared by their shingles of ``shingle_words`` words.
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     reach, itself included) and kept (the row is its component's smallest id).
     Texts without words are linked with nothing.  Rows that share a doc_id are
@@ -165,7 +176,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     rows = stage(
-        docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures"
+        docs.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures"
     )
     distinct = rows.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")
@@ -179,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     pairs = stage(pairs.distinct(), "first-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(involved, "doc_id", "left_semi").select("doc_id", set_bytes("text").alias("set"))
+    sets = docs.join(involved, "doc_id", "left_semi").select("doc_id", set_bytes(shingle_words)("text").alias("set"))
     sets = stage(sets.distinct(), "shingle-sets")
     linked = connected_components(confirmed(pairs.where("similar_size").select("a", "b"), sets))
     more = _links_across_groups(pairs, linked, distinct.select("id", "bands"), sets)
@@ -196,4 +207,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, one row per document row."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)

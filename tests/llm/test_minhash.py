@@ -3,15 +3,17 @@
 import random
 import re
 
+import pytest
+
 from strider.llm.components import connected_components
 from strider.llm.minhash import near_duplicates
 
 
-def brute_force(rows):
+def brute_force(rows, length):
     sets = {}
     for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[i] = set(zip(words, words[1:])) or {tuple(words)} - {()}
+        sets[i] = {tuple(words[k : k + length]) for k in range(len(words) - length + 1)} or {tuple(words)} - {()}
     low = {i: i for i in sets}
     while True:
         changed = False
@@ -23,7 +25,8 @@ def brute_force(rows):
             return {i: (len(sets[i]), low[i]) for i in sets}
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("length", [2, 5])
+def test_groups_equal_all_pairs(spark, length):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(500)]
     texts = []
@@ -38,8 +41,8 @@ def test_groups_equal_all_pairs(spark):
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, band int")
-    result = near_duplicates(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in result} == brute_force(rows)
+    result = near_duplicates(docs, length).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in result} == brute_force(rows, length)
     assert all(r.kept == (r.doc_id == r.component_id) for r in result) and len(result) == len(rows)
 
 

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from strider.llm.common import read_table
+from strider.llm.minhash import near_duplicates
 
 from tests.conftest import data_dir
 
@@ -17,3 +18,12 @@ def test_stages(spark):
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_scattered_changes_are_no_near_duplicate(spark):
+    """Four changed words of 100 leave 85% of the two-word shingles but 66% of the five-word ones."""
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"x{i}" if i in (20, 40, 60, 80) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(docs, 2).collect()} == {1}
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 2]
