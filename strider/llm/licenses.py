@@ -1,7 +1,8 @@
 """License notices in documents, found by ordered signature rules.
 
 Each license has a name pattern, and each name gives one rule for an SPDX tag,
-one for a grant ("licensed under ...") and one for a plain mention.  A rule's
+one for a grant ("licensed under ...") and one for a plain mention.  Short names
+such as "GPLv3" give the latter two, and words such as "MIT" the grant alone.  A rule's
 regular expression runs only where its keyword occurs.  Among overlapping
 detections, one that lies inside another of a higher rank is suppressed.
 Everything runs as built-in Spark functions on the text of one row.
@@ -132,6 +133,33 @@ LICENSES = [
     ("zlib", "zlib", "zlib license"),
     ("zpl-2.1", "zope", "zope public license( v| version)?( ?2)?( [01])?"),
 ]
+# Short names in the same form.  Their SPDX tags are those of the list above.
+_CC = "(cc|creativecommons org licenses) {}( [1-4] [05])?( international| unported)?( license)?"
+_VERSION = "( ?v ?| version | )?"
+SHORT_NAMES = [
+    *((f"cc-{terms.replace(' ', '-')}", f" {terms} ", _CC.format(terms)) for terms in ("by", "by nc", "by nc nd", "by nc sa", "by nd", "by sa")),
+    ("agpl-3.0", "agpl", f"(gnu )?agpl( license)?({_VERSION}3( 0)?)?( license)?"),
+    ("gpl-1.0", "gpl", f"(gnu )?gpl( license)?{_VERSION}1( 0)?( license)?"),
+    ("gpl-2.0", "gpl", f"(gnu )?gpl( license)?{_VERSION}2( 0)?( license)?"),
+    ("gpl-3.0", "gpl", f"(gnu )?gpl( license)?{_VERSION}3( 0)?( license)?"),
+    ("gpl", "gpl", "(gnu )?gpl( license)?"),
+    ("lgpl-2.0", "lgpl", f"(gnu )?lgpl( license)?{_VERSION}2( 0)?( license)?"),
+    ("lgpl-2.1", "lgpl", f"(gnu )?lgpl( license)?{_VERSION}2 1( license)?"),
+    ("lgpl-3.0", "lgpl", f"(gnu )?lgpl( license)?{_VERSION}3( 0)?( license)?"),
+    ("lgpl", "lgpl", "(gnu )?lgpl( license)?"),
+]
+# Names that mean a license only after a grant.
+_APACHE = f"apache{_VERSION}2( 0)?"
+_EITHER = f"mit (or|and) {_APACHE}|{_APACHE} (or|and) mit"
+GRANTED_NAMES = [
+    ("apache-2.0", "apache", f"{_EITHER}|{_APACHE}"),
+    ("bsd", "bsd", "bsd"),
+    ("epl-2.0", "epl", f"epl{_VERSION}2( 0)?"),
+    ("isc", "isc", "isc"),
+    ("mit", "mit", f"{_EITHER}|mit(?! press )"),
+    ("mpl-2.0", "mpl", f"mpl{_VERSION}2( 0)?"),
+    ("zlib", "zlib", "zlib"),
+]
 # Rank, score and frame of the rules that each name gives; the lowest rank wins.
 FORMS = [
     (1, 1.0, "spdx license identifier {tag}"),
@@ -139,14 +167,20 @@ FORMS = [
     (3, 0.6, "({name})"),
 ]
 PHRASE_SCORE = 0.5
+# Every text that a rule matches contains one of these.
+_NOTICE = (
+    r"licen[cs]|spdx|public domain|creative commons|cc0|cddl|cecill|wtfpl|bsd [234] clause|permission notice|nasa open"
+    r"| cc by|gpl|(released|distributed|published|available|provided) under"
+)
 _SPAN = "array<struct<first:int,beyond:int,rank:int,score:double,label:string>>"
 
 
 def rules() -> list[tuple[str, str, int, float, str]]:
     """(keyword, pattern, rank, score, label) of every rule, in order."""
     found = []
+    names = {1: LICENSES, 2: LICENSES + SHORT_NAMES + GRANTED_NAMES, 3: LICENSES + SHORT_NAMES}
     for rank, score, frame in FORMS:
-        for label, keyword, name in LICENSES:
+        for label, keyword, name in names[rank]:
             tag = label.replace(".", " ").replace("-", " ")
             pattern = frame.format(tag=tag, name=name)
             found.append((f" {tag} " if rank == 1 else keyword, f"(?<= ){pattern}(?= )", rank, score, label))
@@ -212,8 +246,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         "doc_id", "words", F.greatest(_spaces(words) - 1, F.lit(0)).cast("long").alias("n_words"),
         *(p.alias(label) for p, label in zip(parts.values(), PHRASES.values())),
-        F.when(words.rlike(r"licen[cs]|spdx|public domain|creative commons|cc0|cddl|cecill|wtfpl|bsd [234] clause|permission notice|nasa open"),
-               _detections(words)).otherwise(F.array().cast(_SPAN)).alias("spans"),
+        F.when(words.rlike(_NOTICE), _detections(words)).otherwise(F.array().cast(_SPAN)).alias("spans"),
     ).withColumn("spans", _unsuppressed(F.col("spans")))
     labels = list(PHRASES.values())
     base = F.filter(F.array(*(F.when(F.col(n).isNotNull(), n) for n in labels)), lambda x: x.isNotNull())

@@ -40,3 +40,28 @@ def test_a_better_rule_suppresses_what_it_contains(spark):
     found = {r.doc_id: (r.labels, r.score) for r in find_licenses(docs).collect()}
     assert [found[i] for i in range(len(expected))] == list(expected.values())
     assert len(rules()) > 300
+
+
+def labels_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.score) for r in find_licenses(docs).collect()}
+    return {text: found[i] for i, text in enumerate(texts)}
+
+
+def test_short_names(spark):
+    expected = {
+        "Licensed under CC BY-NC 4.0.": ("cc-by,cc-by-nc", 0.9),  # the fixed phrase stays
+        "Photo: CC BY-NC-SA 3.0": ("cc-by,cc-by-nc-sa", 0.6),
+        "CC BY-SA 4.0": ("cc-by,cc-by-sa", 0.6),
+        "https://creativecommons.org/licenses/by-nd/4.0/": ("cc-by-nd", 0.6),
+        "Licensed under MIT": ("mit", 0.9),
+        "Released under MIT or Apache-2.0.": ("apache-2.0,mit", 0.9),
+        "Licensed under Apache 2.0 or MIT": ("apache-2.0,mit", 0.9),
+        "published under the MIT Press imprint": ("", 0.0),
+        "Wir fahren mit dem Zug.": ("", 0.0),
+        "GPLv3": ("gpl-3.0", 0.6),
+        "available under the GNU GPL, version 2": ("gpl-2.0", 0.9),
+        "LGPL v2.1 and AGPLv3": ("agpl-3.0,lgpl-2.1", 0.6),
+        "SPDX-License-Identifier: GPL-2.0-only": ("gpl-2.0", 1.0),
+    }
+    assert labels_of(spark, expected) == expected
