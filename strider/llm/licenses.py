@@ -2,7 +2,8 @@
 
 Each license has a name pattern, and each name gives one rule for an SPDX tag,
 one for a grant ("licensed under ...") and one for a plain mention.  Short names
-such as "GPLv3" give the latter two, and words such as "MIT" the grant alone.  A rule's
+such as "GPLv3" give the latter two, and words such as "MIT" the grant alone.
+Sentences of the common license texts are rules of their own.  A rule's
 regular expression runs only where its keyword occurs.  Among overlapping
 detections, one that lies inside another of a higher rank is suppressed.
 Everything runs as built-in Spark functions on the text of one row.
@@ -160,17 +161,57 @@ GRANTED_NAMES = [
     ("mpl-2.0", "mpl", f"mpl{_VERSION}2( 0)?"),
     ("zlib", "zlib", "zlib"),
 ]
-# Rank, score and frame of the rules that each name gives; the lowest rank wins.
+# Sentences of license texts and notices, which need not name their license.
+# Gaps reach over the clauses between two sentences, but not into a next text.
+_MIT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+_BSD = "redistribution and use in source and binary forms"
+_BSD_TERMS = f"{_BSD} with or without modification are permitted provided that the following conditions are met"
+_ISC = "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
+_DEFINITION = "license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document"
+_AS_IS = "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"
+_ENDORSE = "endorse or promote products derived from this software"
+_PUBLISHED = "general public license as published by the free software foundation( inc)? (either )?version"
+TEXTS = [
+    ("0bsd", "for any purpose", f"{_ISC} the software is provided as is"),
+    ("agpl-3.0", "affero", f"(gnu )?affero {_PUBLISHED} 3( 0)? of the license"),
+    ("apache-1.1", "redistribution", f"{_BSD_TERMS} .{{0,500}}?the end user documentation included with the redistribution"),
+    ("apache-2.0", "reproduction", _DEFINITION),
+    ("apache-2.0", "applicable law", _AS_IS),
+    ("bsd", "redistribution", _BSD),
+    ("bsd-2-clause", "redistribution", f"{_BSD_TERMS} .{{0,400}}?provided with the distribution this software is provided"),
+    ("bsd-3-clause", "redistribution", f"{_BSD_TERMS} .{{0,500}}?(neither the names? of|the names? of) .{{0,300}}?{_ENDORSE}"),
+    ("bsd-4-clause", "redistribution",
+     f"{_BSD_TERMS} .{{0,500}}?all advertising materials mentioning features or use of this software must display( .{{0,600}}?{_ENDORSE} without)?"),
+    ("bsl-1.0", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("clear-bsd", "redistribution", f"{_BSD} with or without modification are permitted subject to the limitations in the disclaimer"),
+    ("ecl-2.0", "educational", f"educational community license .{{0,600}}?({_DEFINITION}|{_AS_IS})"),
+    ("gpl-1.0", "as published", f"(gnu )?{_PUBLISHED} 1( 0)? of the license"),
+    ("gpl-2.0", "as published", f"(gnu )?{_PUBLISHED} 2( 0)? of the license"),
+    ("gpl-3.0", "as published", f"(gnu )?{_PUBLISHED} 3( 0)? of the license"),
+    ("isc", "for any purpose", _ISC),
+    ("lgpl-2.0", "library", f"(gnu )?library {_PUBLISHED} 2( 0)? of the license"),
+    ("lgpl-2.1", "lesser", f"(gnu )?lesser {_PUBLISHED} 2 1 of the license"),
+    ("lgpl-3.0", "lesser", f"(gnu )?lesser {_PUBLISHED} 3( 0)? of the license"),
+    ("mit", "hereby granted", _MIT),
+    ("mit-0", "hereby granted", f"{_MIT} .{{0,400}}?is furnished to do so the software is provided as is"),
+    ("json", "not evil", f"{_MIT} .{{0,700}}?the software shall be used for good not evil"),
+    ("ncsa", "hereby granted", f"{_MIT} and associated documentation files the software to deal with the software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "freely", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+]
+# Rank, score and frame of the rules that each name or text gives; the lowest rank wins.
 FORMS = [
     (1, 1.0, "spdx license identifier {tag}"),
-    (2, 0.9, "(licen[cs]ed|released|distributed|published|available|provided) under( the)?( terms of( the)?)?( conditions of( the)?)? ({name})"),
-    (3, 0.6, "({name})"),
+    (2, 0.95, "({name})"),
+    (3, 0.9, "(licen[cs]ed|released|distributed|published|available|provided) under( the)?( terms of( the)?)?( conditions of( the)?)? ({name})"),
+    (4, 0.6, "({name})"),
 ]
 PHRASE_SCORE = 0.5
 # Every text that a rule matches contains one of these.
 _NOTICE = (
     r"licen[cs]|spdx|public domain|creative commons|cc0|cddl|cecill|wtfpl|bsd [234] clause|permission notice|nasa open"
     r"| cc by|gpl|(released|distributed|published|available|provided) under"
+    r"|hereby granted|permission is granted|redistribution and use|unencumbered"
 )
 _SPAN = "array<struct<first:int,beyond:int,rank:int,score:double,label:string>>"
 
@@ -178,7 +219,7 @@ _SPAN = "array<struct<first:int,beyond:int,rank:int,score:double,label:string>>"
 def rules() -> list[tuple[str, str, int, float, str]]:
     """(keyword, pattern, rank, score, label) of every rule, in order."""
     found = []
-    names = {1: LICENSES, 2: LICENSES + SHORT_NAMES + GRANTED_NAMES, 3: LICENSES + SHORT_NAMES}
+    names = {1: LICENSES, 2: TEXTS, 3: LICENSES + SHORT_NAMES + GRANTED_NAMES, 4: LICENSES + SHORT_NAMES}
     for rank, score, frame in FORMS:
         for label, keyword, name in names[rank]:
             tag = label.replace(".", " ").replace("-", " ")

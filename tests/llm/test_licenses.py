@@ -65,3 +65,44 @@ def test_short_names(spark):
         "SPDX-License-Identifier: GPL-2.0-only": ("gpl-2.0", 1.0),
     }
     assert labels_of(spark, expected) == expected
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so"""
+BSD = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+ * disclaimer in the documentation and/or other materials provided with the distribution."""
+ADVERTISING = """ 3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization."""
+ENDORSE = """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+AS_IS = """ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License
+as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+def test_texts_without_a_name(spark):
+    expected = {
+        MIT + ", subject to the following conditions: The above copyright notice": "mit",
+        MIT + '. THE SOFTWARE IS PROVIDED "AS IS"': "mit-0",
+        "Redistribution and use in source and binary forms is allowed.": "bsd",
+        BSD + AS_IS: "bsd-2-clause",
+        BSD + " 3." + ENDORSE + AS_IS: "bsd-3-clause",
+        BSD + ADVERTISING + " 4." + ENDORSE + AS_IS: "bsd-4-clause",
+        BSD + AS_IS + " x" * 400 + " " + BSD + ENDORSE + AS_IS: "bsd-2-clause,bsd-3-clause",
+        ISC + ", provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        ISC + '. THE SOFTWARE IS PROVIDED "AS IS"': "0bsd",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+        alter it and redistribute it freely, subject to the following restrictions:""": "zlib",
+        """Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES""": "apache-2.0",
+        GNU.format("", 2): "gpl,gpl-2.0",  # the fixed phrase stays
+        GNU.format("Lesser ", "2.1"): "gpl,lgpl-2.1",
+        GNU.format("Affero ", 3): "agpl-3.0,gpl",
+    }
+    assert labels_of(spark, expected) == {text: (labels, 0.95) for text, labels in expected.items()}
