@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
+    """Write a table, with one folder for each value of the ``partitions`` columns."""
+    df.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None) -> None:
