@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strider.session import job_dir
@@ -37,6 +39,35 @@ def bounded_sample(df: DataFrame, size: int) -> DataFrame:
     return df.where(spot <= F.lit(last))
 
 
+FILTER_BITS = 1 << 26
+
+
+def possible_match(keys: DataFrame):
+    """A test for a column of 64-bit hashes: false only if the hash is certainly not in ``keys`` (one long column).
+
+    The keys set bits of a bitmap of fixed size, which is all that the driver
+    and the executors hold.  It keeps rows that can't match out of the shuffle
+    of a join; the join itself stays exact.
+    """
+    name = keys.columns[0]
+    spot = F.pmod(name, F.lit(FILTER_BITS))
+    words = keys.groupBy((F.floor(spot / 64)).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(`{name}`, 64) as int))")).alias("bits"))
+    found = words.toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def test(hashes: pa.Array) -> pa.Array:
+        at = hashes.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array((shared.value[at // 64] >> (at % 64) & 1).astype(bool))
+
+    def matches(hashes: Column) -> Column:
+        return test(hashes)
+
+    return matches
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
