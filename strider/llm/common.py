@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,16 @@ def bounded_sample(df: DataFrame, size: int) -> DataFrame:
     return df.where(spot <= F.lit(last))
 
 
+def byte_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """Cut an array of binary texts into slices of about ``size`` bytes, or of one text that is longer."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + size, "right")))
+        yield texts.slice(start, end - start)
+        start = end
+
+
 FILTER_BITS = 1 << 26
 
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strider.llm.common import read_table, stage
+from strider.llm.common import byte_slices, read_table, stage
 
 BUCKETS = 1 << 15  # hashed byte trigrams
 FULL_TEXT = 100  # neighbouring trigrams aren't independent: a long text counts as so many
@@ -44,11 +44,20 @@ def trigram_buckets(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (code[keep] * np.uint32(2654435761)) >> np.uint32(17), np.bincount(owner, minlength=len(texts))
 
 
+def _text_slices(batch: pa.RecordBatch):
+    """Texts and declared languages of a batch, about a megabyte at a time."""
+    start, declared = 0, batch.column("declared").to_pylist()
+    for texts in byte_slices(batch.column("text")):
+        yield texts, declared[start : start + len(texts)]
+        start += len(texts)
+
+
 def _count(batches):
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
-        buckets, counts = trigram_buckets(batch.column("text"))
-        names, at = np.unique(np.array([x or "" for x in batch.column("declared").to_pylist()], dtype=object).astype(str), return_inverse=True)
+    pairs = ((texts, declared) for batch in batches for texts, declared in _text_slices(batch))
+    for texts, declared in pairs:
+        buckets, counts = trigram_buckets(texts)
+        names, at = np.unique(np.array([x or "" for x in declared], dtype=object).astype(str), return_inverse=True)
         # As in text_evidence, so that one very long text can't speak for a language.
         at, weight = np.repeat(at, counts), np.repeat(1 / (counts / FULL_TEXT + 1), counts)
         for k, name in enumerate(names):
@@ -75,8 +84,8 @@ def text_evidence(text: Column, model: Broadcast) -> Column:
     @F.arrow_udf("array<double>")
     def likelihoods(texts: pa.Array) -> pa.Array:
         out = []
-        for at in range(0, len(texts), 500):
-            buckets, counts = trigram_buckets(texts[at : at + 500])
+        for part in byte_slices(texts):
+            buckets, counts = trigram_buckets(part)
             owner = np.repeat(np.arange(len(counts)), counts)
             weight = 1 / (np.maximum(counts, 1) / FULL_TEXT + 1)
             sums = [np.bincount(owner, row[buckets] + np.log(BUCKETS), len(counts)) * weight for row in model.value]
@@ -105,15 +114,17 @@ def identify(rows: DataFrame, text: Column, declared: Column, host: Column, suff
     """Add ``language`` and ``confidence`` to every row; the other arguments are its evidence, each of which may be null.
 
     ``declared`` may hold a region ("en-GB").  A text without letters, or one
-    that fits no language, gets "und"; so does everything if no row declares a
-    language.  Columns named language or confidence are replaced.
+    that fits no language, gets "und".  If no row declares a language, there is
+    nothing to learn from, and both columns are null.  Of languages that are
+    equally likely, the first in alphabetical order is taken.  Repeated rows are
+    identified alike.  Columns named language or confidence are replaced.
     """
     code = F.regexp_extract(F.lower(declared), r"^\s*([a-z]{2})(?:[-_].*)?\s*$", 1)
     rows = rows.withColumn("_evidence", F.struct(
         F.when(code != "", code).alias("declared"), F.lower(host).alias("host"), F.lower(suffix).alias("suffix")))
     names, table = fit_text_model(rows.select(text.cast("binary").alias("text"), "_evidence.declared"))
     if not names:
-        return rows.drop("_evidence").withColumns({"language": F.lit(UNKNOWN), "confidence": F.lit(0.0)})
+        return rows.drop("_evidence").withColumns({"language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     size, model = len(names), rows.sparkSession.sparkContext.broadcast(table)
     rows = stage(rows.withColumn("_text", text_evidence(text.cast("binary"), model)), "language-evidence")
     guess = F.array_position("_text", F.array_max("_text")) - 1
@@ -152,11 +163,16 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     return identify(docs, F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
 
 
+def in_a_language() -> Column:
+    """True unless an identified row is in no language."""
+    return F.coalesce(F.col("language") != UNKNOWN, F.lit(True))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document; ``kept`` is false where the text fits none."""
+    """Language of every document; ``kept`` is false where the text is known to fit none."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     found = identify_documents(docs)
-    return found.select("doc_id", "language", "confidence", (F.col("language") != UNKNOWN).alias("kept"))
+    return found.select("doc_id", "language", "confidence", in_a_language().alias("kept"))
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

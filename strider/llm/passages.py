@@ -229,7 +229,8 @@ def _merge_part(table: pa.Table) -> pa.Table:
             repeated[run][place] = repeated[before[0]][before[1]] = True
         before = run, place
     refs, offsets = (np.concatenate([np.frombuffer(r[f], RUN_FIELDS[f])[hit] for r, hit in zip(rows, repeated)]) for f in ("refs", "offsets"))
-    return pa.table({k: pa.array(x, pa.int64()) for k, x in _extent(refs, offsets).items()})
+    offsets = pa.array(offsets, pa.int64())
+    return pa.table({"ref": pa.array(refs, pa.int64()), "low": offsets, "high": offsets})
 
 
 def _cut(span: int):
