@@ -15,8 +15,11 @@ SHINGLE_WORDS = 5  # shorter runs would also drop documents that differ in many
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language, such as empty or garbled ones."""
-    return language.identify_documents(docs).where(F.col("language") != language.UNKNOWN).select(docs.columns)
+    """Drop documents whose text is in no language, such as empty or garbled ones.
+
+    Documents stay if none of them declares a language to learn from.
+    """
+    return language.identify_documents(docs).where(language.in_a_language()).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
