@@ -13,11 +13,13 @@ job can run on its own; pass other values as keyword arguments.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strider.operators import changelog, decode
+from strider.plans import audience
 from strider.plans import rankings as rk
 from strider.session import job_dir
 from strider.sources import sinks
@@ -32,6 +34,7 @@ DEFAULT_KEY_HIGH = "2"
 DEFAULT_FIX_KEY = "7"
 DEFAULT_FROM_MS = 1772409600000
 DEFAULT_TO_MS = 1772496000000
+DEFAULT_GRACES_S = (0, 30, 60, 120, 300, 600, 3600)
 
 
 def _ranking_logs(spark: SparkSession, tables_dir: str) -> rk.DecodedLogs:
@@ -58,10 +61,10 @@ def _accepted(decoded: DataFrame, columns: list[str], name: str) -> DataFrame:
     return decode.split(decoded.sparkSession.read.schema(rows.schema).parquet(out).where("not rejected"), columns)[0]
 
 
-def view_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed view events; undecodable records go to the reject output."""
+def view_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed view events; undecodable records go to the reject output, or fail the job if ``strict``."""
     decoded = decode.decode_views(distinct_records(read_table(spark, tables_dir, "view_log")))
-    return _accepted(decoded, decode.VIEW_COLUMNS, "view-records")
+    return _accepted(decode.strict(decoded) if strict else decoded, decode.VIEW_COLUMNS, "view-records")
 
 
 def view_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +72,11 @@ def view_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.split(decoded, decode.VIEW_COLUMNS)[1]
 
 
-def _current(spark: SparkSession, tables_dir: str, log: str, id_name: str, name_name: str, write: bool) -> DataFrame:
+def _current(spark: SparkSession, tables_dir: str, log: str, id_name: str, name_name: str, write: bool,
+             strict: bool) -> DataFrame:
     decoded = decode.decode_table_records(read_table(spark, tables_dir, log))
+    if strict:
+        decoded = decode.strict(decoded)
     table = changelog.current_table(decoded, id_name, name_name)
     if not write:
         return table
@@ -80,14 +86,25 @@ def _current(spark: SparkSession, tables_dir: str, log: str, id_name: str, name_
     return sinks.read_table(spark, os.path.join(out, "table"))
 
 
-def activity_table_current(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """Activities that exist at the end of the activity changelog (deletes honoured)."""
-    return _current(spark, tables_dir, "activity_log", "activity_id", "activity_name", write)
+def activity_table_current(spark: SparkSession, tables_dir: str, write: bool = True, strict: bool = False) -> DataFrame:
+    """Activities that exist at the end of the activity changelog (deletes honoured); ``strict`` fails on undecodable records."""
+    return _current(spark, tables_dir, "activity_log", "activity_id", "activity_name", write, strict)
 
 
-def user_table_current(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """Users that exist at the end of the user changelog (deletes honoured)."""
-    return _current(spark, tables_dir, "user_log", "user_id", "user_name", write)
+def user_table_current(spark: SparkSession, tables_dir: str, write: bool = True, strict: bool = False) -> DataFrame:
+    """Users that exist at the end of the user changelog (deletes honoured); ``strict`` fails on undecodable records."""
+    return _current(spark, tables_dir, "user_log", "user_id", "user_name", write, strict)
+
+
+def table_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every activity and user, with the time in which it was current."""
+    parts = [
+        changelog.versions(decode.decode_table_records(read_table(spark, tables_dir, f"{entity}_log"))).select(F.lit(entity).alias("entity"), "*")
+        for entity in ("activity", "user")
+    ]
+    out = os.path.join(job_dir(spark, "table-versions"), "versions")
+    sinks.write_sorted(parts[0].unionByName(parts[1]), out, ["entity", "record_key", "version"])
+    return sinks.read_table(spark, out)
 
 
 def _compaction(spark: SparkSession, tables_dir: str, log: str, write: bool) -> DataFrame:
@@ -305,6 +322,20 @@ def rankings_as_of(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     return rk.rank_activities(rk.enriched_as_of(logs))
 
 
+# ---------------------------------------------------------------------------
+# Audiences
+
+
+def activity_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each activity's views, viewers, and total, median and longest viewing time per UTC day."""
+    return audience.daily_stats(enrich_views_as_of(spark, tables_dir))
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str, least: float = 0.1) -> DataFrame:
+    """Pairs of activities that share at least ``least`` of their joint audience."""
+    return audience.overlaps(enrich_views_as_of(spark, tables_dir), least)
+
+
 # ---------------------------------------------------------------------------
 # Position fixes and movement alerts
 
@@ -315,10 +346,10 @@ def _fix_rows(spark: SparkSession, tables_dir: str, reject_missing_coordinates:
     return al.fix_rows(read_table(spark, tables_dir, "fix_log"), reject_missing_coordinates=reject_missing_coordinates)
 
 
-def fix_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed position fixes with their event time; undecodable records go to rejects."""
+def fix_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed position fixes with their event time; undecodable records go to rejects, or fail the job if ``strict``."""
     decoded = decode.decode_fixes(distinct_records(read_table(spark, tables_dir, "fix_log")))
-    return _accepted(decoded, decode.FIX_COLUMNS, "fix-records")
+    return _accepted(decode.strict(decoded) if strict else decoded, decode.FIX_COLUMNS, "fix-records")
 
 
 def fix_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,6 +497,20 @@ def partition_stream_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.partition_report(fr, al.summaries(fr))
 
 
+def grace_study(spark: SparkSession, tables_dir: str, graces_s: Sequence[int] = DEFAULT_GRACES_S) -> DataFrame:
+    """Late fixes, closed and open windows and alerts under each grace period (in seconds)."""
+    from strider.plans import alerts as al
+
+    return al.grace_study(_fix_rows(spark, tables_dir), graces_s)
+
+
+def daily_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each tracked key travelled per UTC day along its path; fixes without coordinates take no part."""
+    from strider.plans import alerts as al
+
+    return al.daily_travel(_fix_rows(spark, tables_dir, reject_missing_coordinates=True))
+
+
 def alert_topic_export(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """Alerts as topic records: key text and the distance as an 8-byte big-endian double."""
     from strider.plans import alerts as al
@@ -680,6 +725,21 @@ def window_store_incremental_merge(spark: SparkSession, tables_dir: str, cuts: D
 # Data quality
 
 
+def strict_run_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record at which a strict run over each log partition would stop; no rows if it would succeed."""
+    decoders = {
+        "activity_log": decode.decode_table_records,
+        "user_log": decode.decode_table_records,
+        "view_log": decode.decode_views,
+        "fix_log": decode.decode_fixes,
+    }
+    found = None
+    for name, decoder in decoders.items():
+        part = decode.first_rejects(decoder(read_table(spark, tables_dir, name))).select(F.lit(name).alias("log_name"), "*")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable records per log and reason, with one example payload each.
 

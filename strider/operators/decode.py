@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strider.functions.json_fields import is_number_text, is_object, number_value, whole_number_value, with_parsed
 from strider.functions.timefmt import is_iso_instant_text, parse_iso_instant, to_millis_precision
 from strider.schemas import OFFSET, PARTITION, PAYLOAD, RECORD_KEY, RECORD_TS
+from strider.session import materialize
 
 REASON = "reason"
 REJECT_COLUMNS = [PARTITION, OFFSET, RECORD_TS, PAYLOAD, REASON]
@@ -34,6 +35,32 @@ def split(decoded: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]
     return accepted, rejects
 
 
+def strict(decoded: DataFrame) -> DataFrame:
+    """The same decoded records, but reading one that can't be decoded fails the job and names the record."""
+    place = F.concat_ws(" ", F.lit("undecodable record in partition"), PARTITION, F.lit("at offset"), OFFSET)
+    failure = F.raise_error(F.concat(place, F.lit(": "), REASON)).cast("boolean")
+    return decoded.where(F.when(F.col(REASON).isNull(), F.lit(True)).otherwise(failure))
+
+
+def first_rejects(decoded: DataFrame) -> DataFrame:
+    """Where a strict run over each log partition would stop.
+
+    One row per partition with an undecodable record: the first such record's
+    offset and payload, and the number of records before it.
+    """
+    bad = decoded.where(F.col(REASON).isNotNull())
+    first = materialize(bad.groupBy(PARTITION).agg(
+        F.min(OFFSET).alias("_stop"), F.min_by(F.struct(PAYLOAD), OFFSET).alias("_bad")))  # one row per log partition
+    before = decoded.join(F.broadcast(first.select(PARTITION, "_stop")), PARTITION).where(F.col(OFFSET) < F.col("_stop"))
+    counts = before.select(PARTITION, OFFSET).distinct().groupBy(PARTITION).agg(F.count(F.lit(1)).alias("_before"))
+    return first.join(counts, PARTITION, "left").select(
+        PARTITION,
+        F.col("_stop").alias(OFFSET),
+        F.coalesce("_before", F.lit(0)).cast("bigint").alias("records_before"),
+        F.col(f"_bad.{PAYLOAD}").alias(PAYLOAD),
+    )
+
+
 VIEW_COLUMNS = [PARTITION, OFFSET, RECORD_TS, "user_id", "activity_id", "view_duration"]
 
 

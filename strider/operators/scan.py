@@ -19,6 +19,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strider.session import materialize
+
+SLICE_ROWS = 1 << 17  # rows of a group that one task should scan
+BROADCAST_ROWS = 1_000_000  # busy groups up to which their bounds are sent to every executor
+
+
+def row_slices(df: DataFrame, group: Sequence[str], position: Column, out: str, rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``out``, a bucket for the scans below: groups of more than ``rows`` rows are cut along ``position``.
+
+    ``position`` is a number that never decreases in the order of the scan.  A
+    busy group gets one stretch of equal width for every ``rows`` rows; all
+    others stay whole.
+    """
+    spots = df.select(*group, position.alias("_at"))
+    busy = spots.groupBy(*group).agg(F.min("_at").alias("_lo"), F.max("_at").alias("_hi"), F.count("_at").alias("_n"))
+    busy = materialize(busy.where(F.col("_n") > rows))
+    found = busy.count()
+    if not found:
+        return df.withColumn(out, F.lit(0).cast("bigint"))
+    width = (F.col("_hi") - F.col("_lo") + 1).cast("double") / F.ceil(F.col("_n") / rows)
+    marked = df.join(F.broadcast(busy) if found <= BROADCAST_ROWS else busy, list(group), "left")
+    return marked.withColumn(out, F.coalesce(F.floor((position - F.col("_lo")) / width), F.lit(0))).drop("_lo", "_hi", "_n")
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -98,3 +121,54 @@ def running_count(
         .withColumn(out, (F.col("_local") + F.coalesce("_carry", F.lit(0))).cast("int"))
         .drop("_local", "_carry")
     )
+
+
+def running_sum(
+    df: DataFrame,
+    group: Sequence[str],
+    bucket: str,
+    order: Sequence[str | Column],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows up to and including each
+    row of its group, in (``bucket``, ``order``) order."""
+    local_w = (
+        Window.partitionBy(*group, bucket)
+        .orderBy(*_cols(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = df.withColumn("_local", F.sum(value).over(local_w))
+    summary = df.groupBy(*group, bucket).agg(F.sum(value).alias("_bucket_value"))
+    carry_w = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*group, bucket, F.sum("_bucket_value").over(carry_w).alias("_carry"))
+    return (
+        local.join(carry, [*group, bucket], "left")
+        .withColumn(out, F.col("_local") + F.coalesce("_carry", F.lit(0)))
+        .drop("_local", "_carry")
+    )
+
+
+def adjacent(
+    df: DataFrame,
+    group: Sequence[str],
+    bucket: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    out: str,
+    ahead: bool = False,
+) -> DataFrame:
+    """Add ``out``: a struct of ``columns`` of the row before each row of its
+    group (after it with ``ahead``), in (``bucket``, ``order``) order, or null."""
+    step, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    value = F.struct(*columns)
+    within = Window.partitionBy(*group, bucket).orderBy(*order)
+    local = df.withColumn("_local", step(value).over(within))
+    edges = df.groupBy(*group, bucket).agg(edge(value, F.struct(*order)).alias("_edge"))
+    across = Window.partitionBy(*group).orderBy(bucket)
+    carry = edges.select(*group, bucket, step("_edge").over(across).alias("_carry"))
+    return (
+        local.join(carry, [*group, bucket], "left")
+        .withColumn(out, F.coalesce("_local", "_carry"))
+        .drop("_local", "_carry")
+    )

@@ -17,6 +17,7 @@ load folder, line number as order).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from strider.functions.geo import haversine_m
 from strider.functions.timefmt import double_text
 from strider.operators import decode, eventtime, windows
+from strider.operators.scan import SLICE_ROWS, adjacent, row_slices
 from strider.schemas import OFFSET, PARTITION, RECORD_KEY
 from strider.session import materialize
 
@@ -181,6 +183,63 @@ def partition_report(fr: FixRows, s: DataFrame, grace_ms: int = windows.GRACE_MS
     )
 
 
+def grace_study(fr: FixRows, graces_s: Sequence[int], threshold_m: float = THRESHOLD_M) -> DataFrame:
+    """What each grace period (in seconds) would lose as late, close and alert on.
+
+    One pass serves all periods: a fix counts from the first period that is long
+    enough for it, so each window is aggregated once per such step, and longer
+    periods add up the steps before them.
+    """
+    if any(g < 0 for g in graces_s):
+        raise ValueError("grace periods can't be negative")
+    graces = F.array(*[F.lit(g).cast("bigint") for g in sorted(set(graces_s))])
+    needed = F.col("stream_ms") - F.col("window_end_ms")  # the grace must exceed this
+    assigned = windows.assign_fixed(fr.rows).withColumn("_from", F.filter(graces, lambda g: g * 1000 > needed)[0])
+    key = [fr.partition, RECORD_KEY, "window_end_ms"]
+    point = {"offset": fr.offset, "lat": "latitude", "lon": "longitude"}
+    steps = windows.with_ends(assigned.groupBy(*key, "_from"), fr.offset, point, F.count(F.lit(1)).alias("fixes"))
+    # Fixes too late for every period (no step) are in no window.
+    each = steps.withColumn("grace_s", F.explode(F.filter(graces, lambda g: g >= F.col("_from"))))
+    ends = {f"{end}_{f}": f"{end}.{f}" for end in ("first", "last") for f in point}
+    each = each.select(*key, "grace_s", "fixes", *[F.col(path).alias(name) for name, path in ends.items()])
+    merged = each.groupBy(*key, "grace_s").agg(
+        F.sum("fixes").alias("fixes"),
+        *[F.min_by(f"first_{c}", "first_offset").alias(f"first_{c}") for c in ("lat", "lon")],
+        *[F.max_by(f"last_{c}", "last_offset").alias(f"last_{c}") for c in ("lat", "lon")],
+    ).join(F.broadcast(fr.finals), fr.partition)  # one row per log partition
+    closed = F.col("final_ms") >= F.col("window_end_ms") + F.col("grace_s") * 1000
+    moved = haversine_m(*[F.col(c) for c in ("first_lat", "first_lon", "last_lat", "last_lon")]) >= threshold_m
+    found = merged.groupBy("grace_s").agg(
+        F.sum("fixes").alias("kept"), F.count_if(closed).alias("closed_windows"), F.count_if(~closed).alias("open_windows"),
+        F.count_if(closed & moved).alias("alerts"),
+    )
+    total = fr.rows.agg(F.count(F.lit(1)).alias("total")).select("total", F.explode(graces).alias("grace_s"))
+    return total.join(found, "grace_s", "left").select(
+        "grace_s",
+        (F.col("total") - F.coalesce("kept", F.lit(0))).alias("late_fixes"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("closed_windows", "open_windows", "alerts")],
+    )
+
+
+def daily_travel(fr: FixRows, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Fixes, length of the path and longest leg of each key and UTC day.
+
+    A leg leads from a fix to the next by event time, however long that took,
+    and counts for the day on which it ends.
+    """
+    rows = fr.rows.select(RECORD_KEY, "event_ms", fr.partition, fr.offset, "latitude", "longitude")
+    sliced = row_slices(rows, [RECORD_KEY], F.col("event_ms"), "_slice", slice_rows)
+    order = ["event_ms", fr.partition, fr.offset]
+    legs = adjacent(sliced, [RECORD_KEY], "_slice", order, ["latitude", "longitude"], "_from")
+    length = haversine_m(F.col("_from.latitude"), F.col("_from.longitude"), F.col("latitude"), F.col("longitude"))
+    day = F.date_from_unix_date(F.floor(F.col("event_ms") / 86_400_000).cast("int"))
+    return legs.select(RECORD_KEY, day.alias("day"), F.when(F.col("_from").isNotNull(), length).alias("_leg")).groupBy(RECORD_KEY, "day").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.coalesce(F.sum("_leg"), F.lit(0.0)).alias("path_m"),
+        F.coalesce(F.max("_leg"), F.lit(0.0)).alias("longest_leg_m"),
+    )
+
+
 def hopping_alerts(fr: FixRows, threshold_m: float = THRESHOLD_M) -> DataFrame:
     s = summaries(fr, windows.WINDOW_MS, 30_000)
     return s.where(F.col("closed") & (F.col("distance_m") >= F.lit(threshold_m))).select(

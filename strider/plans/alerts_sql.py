@@ -6,8 +6,10 @@ sliding windows, a direct self-join, so they check the Spark plans
 independently.
 """
 
+from collections.abc import Sequence
+
 from strider.functions.geo import EARTH_RADIUS_M
-from strider.plans.rankings_sql import NUMBER_RE, _number, _object
+from strider.plans.rankings_sql import NUMBER_RE, _number, _object, _table_records, decoded_views
 
 ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
 
@@ -224,3 +226,51 @@ FROM wins WHERE record_key = '{key}' AND ws BETWEEN {int(from_ms)} AND {int(to_m
 # Every fix record once (a consumer starting at each partition's first offset).
 DISTINCT_FIX_RECORDS_SQL = """
 SELECT DISTINCT topic_partition, log_offset, record_ts, record_key, payload FROM fix_log"""
+
+
+def grace_study_sql(graces_s: Sequence[int]) -> str:
+    """The alert job once for every grace period."""
+    return "\nUNION ALL\n".join(
+        f"""SELECT * FROM (WITH {_summaries(grace=g * 1000)}
+SELECT CAST({g} AS BIGINT) AS grace_s, (SELECT count(*) FROM assigned) - (SELECT count(*) FROM live) AS late_fixes,
+       count(*) FILTER (closed) AS closed_windows, count(*) FILTER (NOT closed) AS open_windows,
+       count(*) FILTER (closed AND distance_m >= 1000) AS alerts FROM wins)"""
+        for g in sorted(set(graces_s))
+    )
+
+
+# Path length of each key and day over its fixes in time order.
+DAILY_TRAVEL_SQL = f"""WITH {_timed(reject_missing=True)},
+legs AS (
+  SELECT record_key, CAST({_ts('event_ms')} AS DATE) AS day, latitude, longitude,
+         lag(latitude) OVER w AS from_lat, lag(longitude) OVER w AS from_lon
+  FROM (SELECT DISTINCT topic_partition, log_offset, record_key, event_ms, latitude, longitude FROM timed)
+  WINDOW w AS (PARTITION BY record_key ORDER BY event_ms, topic_partition, log_offset)
+)
+SELECT record_key, day, count(*) AS fixes, coalesce(sum({_haversine('from_lat', 'from_lon', 'latitude', 'longitude')}) FILTER (from_lat IS NOT NULL), 0) AS path_m,
+       coalesce(max({_haversine('from_lat', 'from_lon', 'latitude', 'longitude')}) FILTER (from_lat IS NOT NULL), 0) AS longest_leg_m
+FROM legs GROUP BY ALL"""
+
+
+def _first_reject(log: str, accepted: str) -> str:
+    return f"""SELECT '{log}' AS log_name, topic_partition, log_offset, records_before, payload FROM (
+  SELECT r.*, row_number() OVER (PARTITION BY topic_partition ORDER BY log_offset) - 1 AS records_before,
+         a.log_offset IS NULL AS bad, min(CASE WHEN a.log_offset IS NULL THEN r.log_offset END) OVER (PARTITION BY topic_partition) AS stop
+  FROM (SELECT DISTINCT topic_partition, log_offset, payload FROM {log}) r
+  LEFT JOIN (SELECT DISTINCT topic_partition, log_offset FROM {accepted}) a USING (topic_partition, log_offset)
+) WHERE log_offset = stop"""
+
+
+def _any_key(log: str) -> str:
+    return f"(SELECT * REPLACE (coalesce(record_key, '') AS record_key) FROM {log})"
+
+
+# The first undecodable record of each partition of each log.
+STRICT_RUN_CHECK_SQL = f"""WITH {decoded_views()},
+{_decoded(False)},
+{_table_records(_any_key('activity_log'), 'acts')},
+{_table_records(_any_key('user_log'), 'usrs')}
+{_first_reject('activity_log', 'acts')}
+UNION ALL {_first_reject('user_log', 'usrs')}
+UNION ALL {_first_reject('view_log', 'views')}
+UNION ALL {_first_reject('fix_log', 'fixes')}"""

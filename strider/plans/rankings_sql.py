@@ -242,3 +242,40 @@ def rankings_as_of_sql(at: str) -> str:
     for log in ("view_log", "activity_log", "user_log"):
         sql = sql.replace(f"FROM {log}", f"FROM (SELECT * FROM {log} WHERE record_ts <= TIMESTAMPTZ '{at}') AS {log}")
     return sql
+
+
+def _versions(entity: str) -> str:
+    return f"""SELECT '{entity}' AS entity, record_key, row_number() OVER (PARTITION BY record_key ORDER BY record_ts, topic_partition, log_offset) AS version,
+       entity_id AS id, entity_name AS name, record_ts AS valid_from, valid_to
+FROM (
+  SELECT *, lead(record_ts) OVER (PARTITION BY record_key ORDER BY record_ts, topic_partition, log_offset) AS valid_to
+  FROM (SELECT DISTINCT topic_partition, log_offset, record_ts, record_key, deleted, entity_id, entity_name FROM {entity}_records)
+) WHERE NOT deleted"""
+
+
+# Every version of every activity and user with its validity.
+TABLE_VERSION_HISTORY_SQL = f"""WITH {_table_records('activity_log', 'activity_records')},
+{_table_records('user_log', 'user_records')}
+{_versions('activity')}
+UNION ALL
+{_versions('user')}"""
+
+# Daily audience figures of each activity.
+ACTIVITY_DAILY_STATS_SQL = f"""WITH {ENRICHED_AS_OF}
+SELECT activity_id, CAST(record_ts AS DATE) AS day, count(*) AS views, count(DISTINCT user_id) AS viewers,
+       sum(view_duration) AS total_duration, quantile_cont(view_duration, 0.5) AS median_duration, max(view_duration) AS longest_duration
+FROM enriched GROUP BY ALL"""
+
+
+def audience_overlap_sql(least: float) -> str:
+    """Pairs of activities with similar audiences, from all pairs that share a user."""
+    return f"""WITH {ENRICHED_AS_OF},
+members AS MATERIALIZED (SELECT DISTINCT activity_id, user_id FROM enriched),
+sizes AS (SELECT activity_id, count(*) AS n FROM members GROUP BY 1),
+shared AS (
+  SELECT a.activity_id AS activity_a, b.activity_id AS activity_b, count(*) AS shared_users
+  FROM members a JOIN members b USING (user_id) WHERE a.activity_id < b.activity_id GROUP BY 1, 2
+)
+SELECT activity_a, activity_b, shared_users, a.n AS users_a, b.n AS users_b, shared_users / (a.n + b.n - shared_users) AS similarity
+FROM shared JOIN sizes a ON a.activity_id = activity_a JOIN sizes b ON b.activity_id = activity_b
+WHERE shared_users / (a.n + b.n - shared_users) >= {least!r}"""

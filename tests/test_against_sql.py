@@ -4,6 +4,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duckdb_frame
 from strider import jobs
@@ -55,6 +56,16 @@ CASES = {
     "session_windows": (jobs.session_windows, alerts_sql.SESSION_WINDOWS_SQL),
     "session_window_alerts": (jobs.session_window_alerts, alerts_sql.SESSION_WINDOW_ALERTS_SQL),
     "sliding_window_alerts": (jobs.sliding_window_alerts, alerts_sql.SLIDING_WINDOW_ALERTS_SQL),
+    "table_version_history": (jobs.table_version_history, rankings_sql.TABLE_VERSION_HISTORY_SQL),
+    "activity_daily_stats": (jobs.activity_daily_stats, rankings_sql.ACTIVITY_DAILY_STATS_SQL),
+    "audience_overlap": (jobs.audience_overlap, rankings_sql.audience_overlap_sql(0.1)),
+    "grace_study": (jobs.grace_study, alerts_sql.grace_study_sql(jobs.DEFAULT_GRACES_S)),
+    # A sum of many legs depends on their order in its last digits.
+    "daily_travel": (
+        lambda spark, tables: jobs.daily_travel(spark, tables).withColumns({c: F.round(c, 3) for c in ("path_m", "longest_leg_m")}),
+        f"SELECT record_key, day, fixes, round(path_m, 3) AS path_m, round(longest_leg_m, 3) AS longest_leg_m FROM ({alerts_sql.DAILY_TRAVEL_SQL})",
+    ),
+    "strict_run_check": (jobs.strict_run_check, alerts_sql.STRICT_RUN_CHECK_SQL),
     "loader_file_ingest": (jobs.loader_file_ingest, loader_sql.LOADER_FILE_INGEST_SQL),
     "loader_rankings": (jobs.loader_rankings, loader_sql.LOADER_RANKINGS_SQL),
     "loader_movement_alerts": (jobs.loader_movement_alerts, loader_sql.LOADER_MOVEMENT_ALERTS_SQL),
