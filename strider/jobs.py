@@ -689,24 +689,24 @@ def fix_stream_from_offsets(spark: SparkSession, tables_dir: str, start_offsets:
 def rankings_incremental_merge(spark: SparkSession, tables_dir: str, cut=None) -> DataFrame:
     """Rankings stored for records up to ``cut`` (default: median view arrival),
     then the later records merged in; equal to a full rebuild."""
-    from strider.plans.incremental import RankingStore
+    from strider.streaming.views import RankingStore
 
     when = cut if cut is not None else _median_view_time(spark, tables_dir)
-    logs = {name: read_table(spark, tables_dir, name) for name in ("view_log", "activity_log", "user_log")}
+    logs = [read_table(spark, tables_dir, name) for name in ("view_log", "activity_log", "user_log")]
     store = RankingStore(spark, job_dir(spark, "rankings-merge"))
     ts = F.lit(when).cast("timestamp")
-    store.merge(*(logs[n].where(F.col("record_ts") <= ts) for n in ("view_log", "activity_log", "user_log")),
-                batch_key="first")
-    later = [logs[n].where(F.col("record_ts") > ts) for n in ("view_log", "activity_log", "user_log")]
-    store.merge(*later, batch_key="second")
-    store.merge(*later, batch_key="second")
+    store.merge(*(log.where(F.col("record_ts") <= ts) for log in logs), batch_id=0)
+    later = [log.where(F.col("record_ts") > ts) for log in logs]
+    store.merge(*later, batch_id=1)
+    store.merge(*later, batch_id=1)
     return store.rankings()
 
 
 def window_store_incremental_merge(spark: SparkSession, tables_dir: str, cuts: DataFrame | None = None) -> DataFrame:
     """Alerts of a window store built in two runs split at a cut offset per
     partition (default: each partition's median offset), each alert emitted once."""
-    from strider.plans.incremental import WindowStore, split_at_offsets
+    from strider.sources.logs import split_at_offsets
+    from strider.streaming.alerts import WindowStore
 
     log = read_table(spark, tables_dir, "fix_log")
     if cuts is None:
@@ -715,9 +715,9 @@ def window_store_incremental_merge(spark: SparkSession, tables_dir: str, cuts: D
         )
     below, rest = split_at_offsets(log, cuts)
     store = WindowStore(spark, job_dir(spark, "window-merge"))
-    store.merge(below, "first")
-    store.merge(rest, "second")
-    store.merge(rest, "second")
+    store.merge(below, 0)
+    store.merge(rest, 1)
+    store.merge(rest, 1)
     return store.alerts()
 
 

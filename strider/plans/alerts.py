@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strider.functions.geo import haversine_m
@@ -84,9 +84,12 @@ def summaries(fr: FixRows, size_ms: int = windows.WINDOW_MS, advance_ms: int | N
     """Window summaries with their first-to-last distance."""
     assigned = windows.assign_fixed(fr.rows, size_ms, advance_ms)
     s = windows.window_summaries(assigned, fr.finals, fr.partition, fr.offset, grace_ms, with_history)
-    return s.withColumn(
-        "distance_m", haversine_m(F.col("first.lat"), F.col("first.lon"), F.col("last.lat"), F.col("last.lon"))
-    )
+    return s.withColumn("distance_m", displacement())
+
+
+def displacement() -> Column:
+    """Metres from the first to the last fix of a window."""
+    return haversine_m(F.col("first.lat"), F.col("first.lon"), F.col("last.lat"), F.col("last.lon"))
 
 
 def _ts(ms_col: str):
@@ -308,6 +311,12 @@ def alert_values(alert_rows: DataFrame) -> DataFrame:
     return alert_rows.select(RECORD_KEY, "window_start", value.alias("value"))
 
 
+def alert_distance(value: Column) -> Column:
+    """The distance that an alert record holds as 8 big-endian bytes."""
+    bits = F.conv(F.hex(value), 16, -10).cast("bigint")
+    return F.java_method(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bits).cast("double")
+
+
 def alert_trace(alert_rows: DataFrame, label: str = "geocoding") -> DataFrame:
     line = F.concat(F.lit(f"[{label}]: "), F.col(RECORD_KEY), F.lit(", "), double_text(F.col("distance_m")))
     return alert_rows.select(RECORD_KEY, "window_start", line.alias("line"))

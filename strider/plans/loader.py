@@ -9,12 +9,16 @@ fixes form a single partition whose arrival order is the line order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strider.operators import changelog, decode, ranking
 from strider.plans import alerts as al
 from strider.schemas import OFFSET, PARTITION, PAYLOAD, RECORD_KEY, RECORD_TS
+from strider.sources import sinks
+from strider.sources.textfiles import PLACE, read_lines
 
 KEYED_LOGS = ("activities", "users", "geolocation-events")
 VIEW_LOG = "statistic-events"
@@ -22,12 +26,13 @@ VIEW_LOG = "statistic-events"
 LOAD_ORDER = ("activities", "users", "statistic-events", "geolocation-events")
 
 
-def ingest(lines: DataFrame) -> DataFrame:
+def ingest(lines: DataFrame, keep: Sequence[str] = ("line_no",)) -> DataFrame:
     """Lines as log records, with a ``reason`` for keyed lines lacking a separator.
 
     One trailing carriage return and a leading byte-order mark are removed;
     lines that are then empty or blank are skipped.  Keyed lines split at the
     first pipe (later pipes stay in the value); view lines are kept whole.
+    The columns in ``keep``, which say where a line stands, are passed through.
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), r"^\x{FEFF}", "")
     base = lines.withColumn("_text", text).where(~F.col("_text").rlike("^\\s*\\z"))
@@ -40,7 +45,7 @@ def ingest(lines: DataFrame) -> DataFrame:
     sep = F.instr(F.col("_text"), "|")
     return base.select(
         "file_name",
-        "line_no",
+        *keep,
         "log_name",
         "load",
         F.when(keyed & (sep > 0), F.substring_index(F.col("_text"), "|", 1)).alias("record_key"),
@@ -152,3 +157,26 @@ def movement_alerts(ingested: DataFrame) -> DataFrame:
         F.timestamp_millis("window_start_ms").alias("window_start"),
         "distance_m",
     )
+
+
+def load_text_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Append the lines of all text files in ``folder`` (``<load>/<log>.json``) to four logs, and return these.
+
+    Loads are appended in order of their names, each file from top to bottom.
+    Offsets count 0, 1, 2, ... in each log without gaps: the records of each part
+    of a file are counted first, and running totals of these counts give every
+    part its first offset.  The logs go to ``<out_dir>/logs``, with a folder for
+    each, and lines without a separator to ``<out_dir>/rejects``.
+    """
+    ingested = ingest(read_lines(spark, folder), keep=PLACE)
+    sinks.write_table(ingested.where(F.col(decode.REASON).isNotNull()).select("file_name", "line", decode.REASON), f"{out_dir}/rejects")
+    accepted = ingested.where(F.col(decode.REASON).isNull() & F.col("log_name").isin(*LOAD_ORDER))
+    part = ["log_name", "load", "path", "part_start"]
+    counts = accepted.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("log_name").orderBy(*part[1:]).rowsBetween(Window.unboundedPreceding, -1)  # a row per part of a file
+    starts = counts.select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    numbered = accepted.withColumn("_n", F.row_number().over(Window.partitionBy(*part).orderBy("line_id"))).join(starts, part)
+    records = numbered.select(
+        "log_name", (F.col("_start") + F.col("_n") - 1).alias(OFFSET), "load", RECORD_KEY, F.col("value").alias(PAYLOAD))
+    sinks.write_sorted(records, f"{out_dir}/logs", ["log_name", OFFSET], partitions=["log_name"])
+    return spark.read.schema(records.schema).parquet(f"{out_dir}/logs").select(*records.columns)

@@ -7,7 +7,7 @@ source that yields the log columns, or from Kafka through
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +58,17 @@ def kafka_log(spark: SparkSession, servers: str, topic: str, options: Mapping[st
         F.col("key").cast("string").alias(RECORD_KEY),
         F.col("value").cast("string").alias(PAYLOAD),
     )
+
+
+def kafka_feed(spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None) -> DataFrame:
+    """Several Kafka topics as one stream, as :mod:`strider.streaming.service` takes it (needs the Kafka connector)."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", ",".join(topics))
+    return reader.options(**(options or {})).load().select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
+def split_at_offsets(fix_log: DataFrame, cuts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records below and at-or-above a cut offset per partition (``cut_offset``)."""
+    joined = fix_log.join(F.broadcast(cuts.select(PARTITION, "cut_offset")), PARTITION, "left")
+    below = joined.where(F.col(OFFSET) < F.col("cut_offset")).drop("cut_offset")
+    rest = joined.where(F.col("cut_offset").isNull() | (F.col(OFFSET) >= F.col("cut_offset"))).drop("cut_offset")
+    return below, rest

@@ -9,7 +9,7 @@ statistics let a lookup skip everything else.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ def write_table(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> Non
     df.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
 
 
-def write_sorted(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None) -> None:
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None,
+                 partitions: Sequence[str] = ()) -> None:
     """Write a table sorted by ``keys`` so that key and key-range reads prune files."""
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy(*partitions).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -40,3 +41,8 @@ def write_key_value(df: DataFrame, path: str, key: str = "record_key", value: st
                     extra: tuple[str, ...] = ()) -> None:
     """Write topic-shaped records (key and value, plus any ``extra`` columns) as a Parquet folder."""
     df.select(F.col(key).alias("key"), F.col(value).alias("value"), *extra).write.mode("errorifexists").parquet(path)
+
+
+def send_to_kafka(servers: str) -> Callable[[DataFrame], None]:
+    """A writer of records (topic, key, value) to the Kafka topics they name (needs the Kafka connector)."""
+    return lambda records: records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()

@@ -16,14 +16,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strider.functions.geo import haversine_m
-from strider.operators import decode
+from strider.operators import decode, windows
+from strider.plans import alerts as al
 from strider.plans.alerts import THRESHOLD_M
-from strider.schemas import LOG_SCHEMA, OFFSET, RECORD_KEY
-from strider.streaming.exactly_once import log_stream
+from strider.schemas import LOG_SCHEMA, OFFSET, PARTITION, RECORD_KEY
+from strider.session import materialize
+from strider.streaming.exactly_once import AppendOnce, Tables, log_stream, read_output, run_available
 
 
 def alert_stream(fixes: DataFrame, threshold_m: float = THRESHOLD_M) -> DataFrame:
@@ -65,28 +67,96 @@ def movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, f
     return spark.read.parquet(os.path.join(out_dir, "alerts"))
 
 
-def exact_alert_sink(out_dir: str, buckets: int = 64):
-    """``foreachBatch`` target merging each micro-batch into a window store.
+# ---------------------------------------------------------------------------
+# The batch job's exact rules, batch by batch
 
-    Records new to the store (per-partition offset marks) are merged with
-    :class:`strider.plans.incremental.WindowStore`, which carries each log
-    partition's stream time between batches; alerts of windows that close in
-    a batch are written with that batch.  A replayed batch is skipped by its
-    key.
-    """
-    from strider.plans.incremental import WindowStore
-    from strider.streaming.exactly_once import AppendOnce
 
-    def transform(new: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        store = WindowStore(new.sparkSession, os.path.join(out_dir, "store"), buckets)
-        store.merge(new, f"batch-{batch_id}")
-        return {}
+WINDOW_KEY = [PARTITION, RECORD_KEY, "window_start_ms", "window_end_ms"]
+
+
+def _window_parts(fr: al.FixRows) -> DataFrame:
+    """What the given fixes add to their windows: count, first and last fix, and all points."""
+    assigned = windows.assign_fixed(fr.rows)
+    live = assigned.where(F.col("window_end_ms") + F.lit(windows.GRACE_MS) > F.col("stream_ms"))
+    point = F.struct(F.col(OFFSET).alias("o"), "event_time", "latitude", "longitude")
+    return windows.with_ends(
+        live.groupBy(*WINDOW_KEY), OFFSET, {"offset": OFFSET, **windows.POINT},
+        F.count(F.lit(1)).alias("fixes"), F.collect_list(point).alias("points"),
+    )
+
 
-    return AppendOnce(os.path.join(out_dir, "records"), transform)
+class WindowStore:
+    """Windows and alerts of a fix log that arrives in batches.
 
+    Under ``root`` lie plain Parquet folders that only grow: each batch adds what
+    its fixes contribute to their windows, in a folder for each day, the stream
+    time that each log partition has reached, the alerts of the windows that this
+    closes, and rejects.  A closed window takes no more fixes, so its files stay
+    as they are and it is read once more at most, by the batch that closes it.
+    """
 
-def exact_movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None,
-                                 buckets: int = 64) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.merge = AppendOnce(root, self._tables)  # merge(fix_log, batch_id): False when the batch was merged before
+
+    def _tables(self, new: DataFrame, batch_id: int) -> Tables:
+        before = read_output(self.spark, self.root, "stream_time")
+        if before is None:
+            before = self.spark.createDataFrame([], f"{PARTITION} int, final_ms long")
+        before = before.groupBy(PARTITION).agg(F.max("final_ms").alias("initial_ms"))
+        fr = al.fix_rows(new, initial=before)
+        # One row per log partition: stream time before and after this batch.
+        times = materialize(fr.finals.join(before, PARTITION, "full").select(
+            PARTITION, "initial_ms", F.greatest("final_ms", "initial_ms").alias("final_ms")))
+        parts = materialize(_window_parts(fr))
+        columns = [*WINDOW_KEY, "first", "last"]
+        closing = parts.select(*columns)
+        stored, lowest = read_output(self.spark, self.root, "windows"), times.agg(F.min("initial_ms")).first()[0]
+        if stored is not None and lowest is not None:
+            # Earlier windows had closed before this batch, so their days aren't read.
+            oldest = F.lit(lowest - windows.GRACE_MS - windows.WINDOW_MS)
+            closing = closing.unionByName(stored.where(F.col("window_day") >= _day(oldest)).select(*columns))
+        end = F.col("window_end_ms") + F.lit(windows.GRACE_MS)
+        closing = closing.join(F.broadcast(times), PARTITION).where(
+            (end <= F.col("final_ms")) & (F.col("initial_ms").isNull() | (end > F.col("initial_ms"))))
+        closed = closing.groupBy(*WINDOW_KEY).agg(
+            F.min_by("first", F.col("first.offset")).alias("first"), F.max_by("last", F.col("last.offset")).alias("last"))
+        closed = closed.withColumns({"closed": F.lit(True), "distance_m": al.displacement()})
+        rejects = decode.split(decode.decode_fixes(new), [])[1]
+        return {
+            "windows": (parts.withColumn("window_day", _day(F.col("window_start_ms"))), ["window_day"]),
+            "stream_time": times.select(PARTITION, "final_ms"),
+            "alerts": al.alerts(closed),
+            "rejects": rejects,
+        }
+
+    def alerts(self, after: int = -1) -> DataFrame:
+        """Alerts of all batches, or of those after batch ``after``; each was raised once."""
+        found = read_output(self.spark, self.root, "alerts", after)
+        return self.spark.createDataFrame([], f"{RECORD_KEY} string, window_start timestamp, distance_m double") if found is None else found
+
+    def snapshot(self) -> DataFrame:
+        """All windows with their fixes in arrival order, open windows included."""
+        finals = read_output(self.spark, self.root, "stream_time").groupBy(PARTITION).agg(F.max("final_ms").alias("final_ms"))
+        merged = read_output(self.spark, self.root, "windows").groupBy(*WINDOW_KEY).agg(
+            F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
+        closed = F.col("final_ms") >= F.col("window_end_ms") + F.lit(windows.GRACE_MS)
+        return merged.join(F.broadcast(finals), PARTITION).select(
+            RECORD_KEY,
+            F.timestamp_millis("window_start_ms").alias("window_start"),
+            F.timestamp_millis("window_end_ms").alias("window_end"),
+            closed.alias("closed"),
+            F.transform("points", lambda p: F.struct(p["event_time"].alias("event_time"), p["latitude"].alias("latitude"),
+                                                     p["longitude"].alias("longitude"))).alias("history"),
+        )
+
+
+def _day(ms: Column) -> Column:
+    return F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int"))
+
+
+def exact_movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The alert job as a stream with the batch job's exact rules.
 
     Late fixes, missing timestamps and window closing follow each log
@@ -94,9 +164,6 @@ def exact_movement_alerts_stream(spark: SparkSession, source_dir: str, out_dir:
     equal those of the batch job, each emitted once, in the batch where its
     window closed.
     """
-    from strider.plans.incremental import WindowStore
-    from strider.streaming.exactly_once import run_available
-
-    stream = log_stream(spark, source_dir, "fix_log", LOG_SCHEMA, files_per_batch)
-    run_available(stream, exact_alert_sink(out_dir, buckets), os.path.join(out_dir, "checkpoint"))
-    return WindowStore(spark, os.path.join(out_dir, "store"), buckets).alerts()
+    store = WindowStore(spark, os.path.join(out_dir, "windows"))
+    run_available(log_stream(spark, source_dir, "fix_log", LOG_SCHEMA, files_per_batch), store.merge, os.path.join(out_dir, "checkpoint"))
+    return store.alerts()

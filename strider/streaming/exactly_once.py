@@ -21,17 +21,19 @@ in modification-time order, so files must be added in offset order.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strider.schemas import OFFSET, PARTITION, POSITION
-from strider.sources.store import new_attempt
 
-Transform = Callable[[DataFrame, int], dict[str, DataFrame]]
+# Named tables of a batch; one with its partition columns is written in a folder for each of their values.
+Tables = dict[str, DataFrame | tuple[DataFrame, list[str]]]
+Transform = Callable[[DataFrame, int], Tables]
 
 
 def _marks(spark: SparkSession, marks_dir: str) -> DataFrame | None:
@@ -41,6 +43,22 @@ def _marks(spark: SparkSession, marks_dir: str) -> DataFrame | None:
         return None
 
 
+def write_batch(out_dir: str, batch_id: int, tables: Tables, marks: DataFrame) -> None:
+    """Write a batch's tables as plain Parquet folders, and last its ``marks``, which make them visible to readers."""
+    # The first letter keeps the name from being read as a number.
+    place = os.path.join(f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex[:15]}")
+    for name, table in tables.items():
+        frame, partitions = table if isinstance(table, tuple) else (table, [])
+        frame.write.partitionBy(*partitions).parquet(os.path.join(out_dir, name, place))
+    marks.coalesce(1).write.parquet(os.path.join(out_dir, "offset_marks", place))
+
+
+def last_marks(spark: SparkSession, out_dir: str) -> Row | None:
+    """The marks of the last committed batch (one of their rows), with its ``batch_id``."""
+    marks = _marks(spark, os.path.join(out_dir, "offset_marks"))
+    return None if marks is None else marks.orderBy(F.desc("batch_id")).first()
+
+
 def high_water(spark: SparkSession, marks_dir: str, before_batch: int) -> DataFrame | None:
     """Largest written offset per partition over batches before ``before_batch``."""
     marks = _marks(spark, marks_dir)
@@ -82,33 +100,31 @@ class AppendOnce:
         marks = _marks(spark, self.marks_dir)
         return marks is not None and marks.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> bool:
+        """Write a batch; False if it was written before."""
         spark = batch.sparkSession
         if self.committed(spark, batch_id):
-            return
-        attempt = new_attempt()
+            return False
         new = self.fresh(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, frame in self.transform(new, batch_id).items():
-                frame.write.parquet(os.path.join(self.out_dir, name, f"batch_id={batch_id}", f"attempt={attempt}"))
             marks = new.groupBy(PARTITION).agg(F.max(OFFSET).alias("high_water"))
             previous = high_water(spark, self.marks_dir, batch_id)
             if previous is not None:
                 marks = marks.unionByName(previous).groupBy(PARTITION).agg(F.max("high_water").alias("high_water"))
-            marks.coalesce(1).write.parquet(os.path.join(self.marks_dir, f"batch_id={batch_id}", f"attempt={attempt}"))
+            write_batch(self.out_dir, batch_id, self.transform(new, batch_id), marks)
         finally:
             new.unpersist()
+        return True
 
 
 def last_batch(spark: SparkSession, out_dir: str) -> int:
-    """Number of the last committed batch of an :class:`AppendOnce` sink, or -1."""
-    marks = _marks(spark, os.path.join(out_dir, "offset_marks"))
-    last = None if marks is None else marks.agg(F.max("batch_id")).first()[0]
-    return -1 if last is None else int(last)
+    """Number of the last committed batch under ``out_dir``, or -1."""
+    last = last_marks(spark, out_dir)
+    return -1 if last is None else int(last["batch_id"])
 
 
-def read_output(spark: SparkSession, out_dir: str, name: str, after: int = -1) -> DataFrame | None:
-    """Rows of committed batches beyond batch ``after`` in one output of an :class:`AppendOnce` sink."""
+def read_output(spark: SparkSession, out_dir: str, name: str, after: int = -1, numbered: bool = False) -> DataFrame | None:
+    """Rows of one table of the committed batches beyond batch ``after``, with their ``batch_id`` if ``numbered``."""
     marks = _marks(spark, os.path.join(out_dir, "offset_marks"))
     if marks is None:
         return None
@@ -117,7 +133,8 @@ def read_output(spark: SparkSession, out_dir: str, name: str, after: int = -1) -
     except AnalysisException:
         return None
     done = marks.where(F.col("batch_id") > after).select("batch_id", "attempt").distinct()
-    return rows.where(F.col("batch_id") > after).join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    rows = rows.where(F.col("batch_id") > after).join(done, ["batch_id", "attempt"], "left_semi")
+    return rows.drop("attempt", *([] if numbered else ["batch_id"]))
 
 
 def _table_files(tables_dir: str, table: str) -> str:

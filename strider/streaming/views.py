@@ -9,16 +9,18 @@ in a checkpoint, so they can be stopped and restarted at any point.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strider.operators import decode, enrich
+from strider.operators import decode, enrich, ranking
 from strider.plans import rankings as rk
 from strider.schemas import LOG_SCHEMA, POSITION, VIEW_LOG_SCHEMA
 from strider.session import materialize
-from strider.sources.store import BucketedTable
-from strider.streaming.exactly_once import AppendOnce, last_batch, log_stream, read_output, run_available
+from strider.streaming.exactly_once import (
+    AppendOnce, last_batch, last_marks, log_stream, read_output, run_available, write_batch,
+)
 
 
 def decoded_views_sink(out_dir: str) -> AppendOnce:
@@ -102,46 +104,7 @@ def enriched_view_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
 # Rankings kept up to date batch by batch
 
 
-KEPT_KEY = ["activity_id", "_duration_key"]
-
-
-def merge_into_rankings(table: BucketedTable, enriched: DataFrame, batch_key: str, attempt: str | None = None,
-                        rebuilt: DataFrame | None = None) -> bool:
-    """Merge newly enriched views into the stored rankings.
-
-    Only the buckets holding activities with new views are rewritten: their
-    stored entries and the new candidates are reduced to the first view per
-    (activity, duration) and ranked again.  The activities in ``rebuilt``
-    (column ``activity_id``) lose their stored entries first, so ``enriched``
-    must hold all of their views.  Merging the same batch again is skipped
-    (and would change nothing).
-    """
-    from strider.operators import ranking
-
-    carried = ["user_id", "user_name", "activity_name", "view_duration"]
-    candidates = table.bucket_of(ranking.first_per_duration(enriched, "activity_id", carried))
-    touched = candidates.select("store_bucket")
-    if rebuilt is not None:
-        touched = touched.unionByName(table.bucket_of(rebuilt).select("store_bucket"))
-    touched = touched.distinct()
-    stored = table.read_buckets(touched)
-    if stored is not None and rebuilt is not None:
-        stored = stored.join(rebuilt, "activity_id", "left_anti")
-    columns = candidates.columns
-    merged_in = candidates if stored is None else candidates.unionByName(stored.select(*columns))
-    kept = ranking.first_per_duration(
-        merged_in.withColumnRenamed("_duration_key", "_old_key"), "activity_id", carried
-    )
-    ranked = ranking.rank_by_duration(kept, "activity_id")
-    return table.commit(table.bucket_of(ranked), touched, batch_key, attempt)
-
-
-def read_rankings(table: BucketedTable) -> DataFrame:
-    current = table.read()
-    if current is None:
-        current = table.spark.createDataFrame([], "activity_id long, rank int, user_id long, user_name string, "
-                                                  "activity_name string, view_duration double")
-    return current.select(*rk.RANKING_COLUMNS)
+CARRIED = ["user_id", "user_name", "activity_name", "view_duration"]
 
 
 def _changed_activities(views: DataFrame, activities: DataFrame, new_activities: DataFrame,
@@ -166,55 +129,100 @@ def _changed_activities(views: DataFrame, activities: DataFrame, new_activities:
     return ids.withColumnRenamed("entity_id", "activity_id"), again
 
 
-def refresh_rankings(spark: SparkSession, view_dir: str, activity_dir: str, user_dir: str, table: BucketedTable) -> bool:
-    """Bring the rankings table up to date with all views and table records stored so far.
+class RankingStore:
+    """Rankings kept up to date from the three logs, in whatever order these arrive.
 
-    New views are enriched and merged in.  Table records that came in after
-    views that they precede by time change those views, so the activities
-    concerned are ranked anew from their stored views.  Each commit names the
-    last batch of each log that it covers; False when there is nothing new.
+    Everything under ``root`` is a plain Parquet folder that grows by batches:
+    decoded views and table records, and for each refresh the ranking entries
+    that the new records gave.  An activity that had to be ranked anew is listed
+    among the refresh's ``resets``, which void its earlier entries.  Current
+    rankings are an aggregation over these entries.
     """
-    latest = [last_batch(spark, folder) for folder in (view_dir, activity_dir, user_dir)]
-    batch_key = ".".join(map(str, latest))
-    views = read_output(spark, view_dir, "views")
-    if views is None or table.committed(batch_key):
-        return False
-    done = table.last_batch_key()
-    if done is None:
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.view_dir, self.activity_dir, self.user_dir, self.ranking_dir = (
+            os.path.join(root, name) for name in ("views", "activity_log", "user_log", "rankings")
+        )
+        self.sinks = {
+            "activity_log": table_records_sink(self.activity_dir),
+            "user_log": table_records_sink(self.user_dir),
+            "view_log": decoded_views_sink(self.view_dir),
+        }
+
+    def refresh(self) -> bool:
+        """Rank what was stored since the last refresh; False when there is nothing new.
+
+        New views are enriched as of their arrival.  Table records that came in
+        after views that they precede by time change those views, so the
+        activities concerned are ranked anew from their stored views.
+        """
+        spark, folders = self.spark, (self.view_dir, self.activity_dir, self.user_dir)
+        latest = tuple(last_batch(spark, folder) for folder in folders)
+        views, done = read_output(spark, self.view_dir, "views"), last_marks(spark, self.ranking_dir)
+        if views is None or (done and latest == (done["view_batch"], done["activity_batch"], done["user_batch"])):
+            return False
         new, rebuilt = views, None
-    else:
-        view_batch, activity_batch, user_batch = map(int, done.split("."))
-        new, rebuilt = read_output(spark, view_dir, "views", view_batch), None
-        if (activity_batch, user_batch) != tuple(latest[1:]):
-            earlier = views.join(new.select(*POSITION), POSITION, "left_anti")
-            rebuilt, again = _changed_activities(
-                earlier, _table_records(spark, activity_dir),
-                _table_records(spark, activity_dir, activity_batch), _table_records(spark, user_dir, user_batch),
-            )
-            new = new.unionByName(again)
-    enriched = enrich.enrich_as_of(new, _table_records(spark, activity_dir), _table_records(spark, user_dir))
-    return merge_into_rankings(table, enriched, batch_key, rebuilt=rebuilt)
-
-
-def activity_rankings_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None,
-                             buckets: int = 64) -> DataFrame:
+        if done:
+            new = read_output(spark, self.view_dir, "views", done["view_batch"])
+            if latest[1:] != (done["activity_batch"], done["user_batch"]):
+                earlier = views.join(new.select(*POSITION), POSITION, "left_anti")
+                rebuilt, again = _changed_activities(
+                    earlier, _table_records(spark, self.activity_dir),
+                    _table_records(spark, self.activity_dir, done["activity_batch"]),
+                    _table_records(spark, self.user_dir, done["user_batch"]),
+                )
+                new = new.unionByName(again).dropDuplicates(POSITION)
+        enriched = enrich.enrich_as_of(new, _table_records(spark, self.activity_dir), _table_records(spark, self.user_dir))
+        tables = {"entries": ranking.first_per_duration(enriched, "activity_id", CARRIED)}
+        if rebuilt is not None:
+            tables["resets"] = rebuilt
+        marks = spark.createDataFrame([latest], "view_batch int, activity_batch int, user_batch int")
+        write_batch(self.ranking_dir, done["batch_id"] + 1 if done else 0, tables, marks)
+        return True
+
+    def merge(self, view_log: DataFrame, activity_log: DataFrame, user_log: DataFrame, batch_id: int) -> bool:
+        """Add one batch of the three logs and rank it; False when it was merged before."""
+        for name, log in (("activity_log", activity_log), ("user_log", user_log), ("view_log", view_log)):
+            self.sinks[name](log, batch_id)
+        return self.refresh()
+
+    def changed(self, after: int) -> DataFrame:
+        """Ids of the activities whose rankings changed after refresh ``after``."""
+        parts = [read_output(self.spark, self.ranking_dir, name, after) for name in ("entries", "resets")]
+        ids = [p.select("activity_id") for p in parts if p is not None]
+        return reduce(DataFrame.unionByName, ids, self.spark.createDataFrame([], "activity_id long")).distinct()
+
+    def rankings(self, only: DataFrame | None = None) -> DataFrame:
+        """Current rankings, of all activities or of those in ``only`` (column ``activity_id``)."""
+        entries = read_output(self.spark, self.ranking_dir, "entries", numbered=True)
+        if entries is None:
+            return self.spark.createDataFrame([], "activity_id long, rank int, user_id long, user_name string, "
+                                                  "activity_name string, view_duration double")
+        if only is not None:
+            entries = entries.join(only, "activity_id", "left_semi")
+        resets = read_output(self.spark, self.ranking_dir, "resets", numbered=True)
+        if resets is not None:
+            since = resets.groupBy("activity_id").agg(F.max("batch_id").alias("_since"))
+            entries = entries.join(since, "activity_id", "left").where(F.col("_since").isNull() | (F.col("batch_id") >= F.col("_since")))
+        return rk.rank_activities(entries.drop(ranking.DURATION_KEY))
+
+
+def activity_rankings_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The ranking job on the three logs as streams, keeping a queryable rankings table.
 
     Each run first brings both changelogs up to date, then processes the
-    views; the rankings table is updated after every view batch.  The logs may
-    arrive in any order: see :func:`refresh_rankings`.
+    views; rankings are refreshed after every view batch.
     """
-    view_dir, activity_dir, user_dir = (os.path.join(out_dir, name) for name in ("views", "activity_log", "user_log"))
-    stream_table_log(spark, source_dir, "activity_log", activity_dir, files_per_batch)
-    stream_table_log(spark, source_dir, "user_log", user_dir, files_per_batch)
-    table = BucketedTable(spark, os.path.join(out_dir, "rankings"), ["activity_id"], buckets)
-    append = decoded_views_sink(view_dir)
+    store = RankingStore(spark, out_dir)
+    stream_table_log(spark, source_dir, "activity_log", store.activity_dir, files_per_batch)
+    stream_table_log(spark, source_dir, "user_log", store.user_dir, files_per_batch)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append(batch, batch_id)
-        refresh_rankings(batch.sparkSession, view_dir, activity_dir, user_dir, table)
+        store.sinks["view_log"](batch, batch_id)
+        store.refresh()
 
     views = log_stream(spark, source_dir, "view_log", VIEW_LOG_SCHEMA, files_per_batch)
-    run_available(views, update, os.path.join(view_dir, "checkpoint"))
-    refresh_rankings(spark, view_dir, activity_dir, user_dir, table)
-    return read_rankings(table)
+    run_available(views, update, os.path.join(store.view_dir, "checkpoint"))
+    store.refresh()
+    return store.rankings()

@@ -1,7 +1,6 @@
 """Payload edge cases, tables stored as folders, empty first batches and reject outputs."""
 
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from strider import jobs, session
 from strider.functions.json_fields import is_object, whole_number_value, with_parsed
 from strider.sources.logs import distinct_records, read_table
-from strider.sources.store import BucketedTable
+from strider.streaming.alerts import WindowStore
+from strider.streaming.views import RankingStore
 
 # Payloads made up for the test.
 PAYLOADS = {
@@ -43,11 +43,16 @@ def test_streams_read_folders(spark, folders, job):
     assert rows.count() == getattr(jobs, job)(spark, single).count() > 0
 
 
-def test_a_store_may_start_with_an_empty_batch(spark):
-    table = BucketedTable(spark, f"{session.job_dir(spark, 'empty-start')}/{uuid.uuid4().hex}", ["k"], buckets=4)
-    rows = table.bucket_of(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
-    assert table.commit(rows.limit(0), rows.limit(0), "first") and table.read() is None
-    assert table.commit(rows, rows, "second") and table.read().count() == 2
+def test_stores_may_start_with_an_empty_batch(spark, folders):
+    logs = [read_table(spark, folders, name) for name in ("view_log", "activity_log", "user_log", "fix_log")]
+    rankings = RankingStore(spark, session.job_dir(spark, "empty-start"))
+    windows = WindowStore(spark, session.job_dir(spark, "empty-start"))
+    rankings.merge(*(log.limit(0) for log in logs[:3]), batch_id=0)
+    windows.merge(logs[3].limit(0), 0)
+    assert rankings.rankings().count() == 0 == windows.alerts().count()
+    rankings.merge(*logs[:3], batch_id=1)
+    windows.merge(logs[3], 1)
+    assert rankings.rankings().count() > 0 < windows.alerts().count()
 
 
 def test_rejects_are_written_once_per_record(spark, folders, monkeypatch):

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from strider import jobs
 from strider.plans import alerts_sql, rankings_sql
-from strider.plans.incremental import RankingStore, WindowStore, split_at_offsets
-from strider.sources.logs import read_table
+from strider.sources.logs import read_table, split_at_offsets
 from strider.streaming import views
+from strider.streaming.alerts import WindowStore
+from strider.streaming.views import RankingStore
 
 
 def _chunks(table: pa.Table, parts: int) -> list[pa.Table]:
@@ -82,11 +84,11 @@ def test_ranking_stream_restarts_and_matches_batch(spark):
         for i, piece in enumerate(pieces[name]):
             _put(source, name, i, piece)
     _put(source, "view_log", 0, pieces["view_log"][0])
-    views.activity_rankings_stream(spark, source, out, buckets=4)
+    views.activity_rankings_stream(spark, source, out)
     _put(source, "view_log", 1, pieces["view_log"][1])
     _put(source, "view_log", 2, pieces["view_log"][2])
     _put(source, "view_log", 3, pieces["view_log"][0].slice(0, 40))
-    got = views.activity_rankings_stream(spark, source, out, buckets=4)
+    got = views.activity_rankings_stream(spark, source, out)
     assert_same_rows(got, duckdb_frame(data_dir("sf0.001"), rankings_sql.ACTIVITY_RANKINGS_SQL))
 
 
@@ -98,10 +100,10 @@ def test_ranking_stream_with_a_late_changelog_matches_batch(spark, late):
         for i, piece in enumerate(parts[:1] if name == late else parts):
             _put(source, name, i, piece)
     expected = duckdb_frame(data_dir("sf0.001"), rankings_sql.ACTIVITY_RANKINGS_SQL)
-    assert views.activity_rankings_stream(spark, source, out, buckets=4).count() != len(expected)
+    assert views.activity_rankings_stream(spark, source, out).count() != len(expected)
     _put(source, late, 1, pieces[late][1])
     _put(source, late, 2, pieces[late][2])
-    assert_same_rows(views.activity_rankings_stream(spark, source, out, buckets=4), expected)
+    assert_same_rows(views.activity_rankings_stream(spark, source, out), expected)
 
 
 def test_enriched_stream_matches_batch(spark):
@@ -113,14 +115,14 @@ def test_rankings_merge_equals_rebuild_and_is_idempotent(spark):
     tables = data_dir("sf0.01")
     logs = {n: read_table(spark, tables, n) for n in ("view_log", "activity_log", "user_log")}
     cut = logs["view_log"].agg(F.percentile_approx("record_ts", 0.3)).first()[0]
-    store = RankingStore(spark, tempfile.mkdtemp(prefix="strider-merge-"), buckets=8)
+    store = RankingStore(spark, tempfile.mkdtemp(prefix="strider-merge-"))
     ts = F.lit(cut).cast("timestamp")
     order = ("view_log", "activity_log", "user_log")
-    assert store.merge(*(logs[n].where(F.col("record_ts") <= ts) for n in order), batch_key="a")
+    assert store.merge(*(logs[n].where(F.col("record_ts") <= ts) for n in order), batch_id=0)
     before = {r["activity_id"]: r["n"] for r in store.rankings().groupBy("activity_id").agg(F.count("*").alias("n")).collect()}
     later = [logs[n].where(F.col("record_ts") > ts) for n in order]
-    assert store.merge(*later, batch_key="b")
-    assert not store.merge(*later, batch_key="b")
+    assert store.merge(*later, batch_id=1)
+    assert not store.merge(*later, batch_id=1)
     assert_same_rows(store.rankings(), duckdb_frame(tables, rankings_sql.ACTIVITY_RANKINGS_SQL))
     after = {r["activity_id"]: r["n"] for r in store.rankings().groupBy("activity_id").agg(F.count("*").alias("n")).collect()}
     assert all(after[a] >= n for a, n in before.items())
@@ -131,10 +133,13 @@ def test_window_store_merge_equals_one_run(spark):
     log = read_table(spark, tables, "fix_log")
     cuts = log.groupBy("topic_partition").agg(F.percentile_approx("log_offset", 0.4).alias("cut_offset"))
     below, rest = split_at_offsets(log, cuts)
-    store = WindowStore(spark, tempfile.mkdtemp(prefix="strider-windows-"), buckets=8)
-    assert store.merge(below, "a")
-    assert store.merge(rest, "b")
-    assert not store.merge(rest, "b")
+    root = tempfile.mkdtemp(prefix="strider-windows-")
+    store = WindowStore(spark, root)
+    assert store.merge(below, 0)
+    files = {f: f.stat().st_mtime_ns for f in Path(root).rglob("*.parquet")}
+    assert store.merge(rest, 1)
+    assert files and all(f.stat().st_mtime_ns == written for f, written in files.items())
+    assert not store.merge(rest, 1)
     alerts = store.alerts()
     assert alerts.count() == alerts.select("record_key", "window_start").distinct().count()
     assert_same_rows(alerts, duckdb_frame(tables, alerts_sql.MOVEMENT_ALERTS_SQL))
@@ -159,11 +164,11 @@ def test_exact_alert_stream_restarts_and_matches_batch(spark):
     source, pieces = _staged_source(["fix_log"], "odd")
     out = tempfile.mkdtemp(prefix="strider-stream-out-")
     _put(source, "fix_log", 0, pieces["fix_log"][0])
-    alerts.exact_movement_alerts_stream(spark, source, out, buckets=8)
+    alerts.exact_movement_alerts_stream(spark, source, out)
     _put(source, "fix_log", 1, pieces["fix_log"][1])
     _put(source, "fix_log", 2, pieces["fix_log"][2])
     _put(source, "fix_log", 3, pieces["fix_log"][1].slice(0, 30))
-    got = alerts.exact_movement_alerts_stream(spark, source, out, buckets=8)
+    got = alerts.exact_movement_alerts_stream(spark, source, out)
     assert got.count() == got.select("record_key", "window_start").distinct().count()
     assert_same_rows(got, duckdb_frame(data_dir("odd"), alerts_sql.MOVEMENT_ALERTS_SQL))
 
