@@ -54,7 +54,7 @@ FILTER_BITS = 1 << 26
 
 
 def possible_match(keys: DataFrame):
-    """A test for a column of 64-bit hashes: false only if the hash is certainly not in ``keys`` (one long column).
+    """A test for a column of 64-bit ids or hashes: false only if a value is certainly not in ``keys`` (one long column).
 
     The keys set bits of a bitmap of fixed size, which is all that the driver
     and the executors hold.  It keeps rows that can't match out of the shuffle
@@ -62,7 +62,7 @@ def possible_match(keys: DataFrame):
     """
     name = keys.columns[0]
     spot = F.pmod(name, F.lit(FILTER_BITS))
-    words = keys.groupBy((F.floor(spot / 64)).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(`{name}`, 64) as int))")).alias("bits"))
+    words = keys.groupBy(F.floor(spot / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(`{name}`, 64) as int))")).alias("bits"))
     found = words.toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
     bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
@@ -70,7 +70,7 @@ def possible_match(keys: DataFrame):
 
     @F.arrow_udf("boolean")
     def test(hashes: pa.Array) -> pa.Array:
-        at = hashes.to_numpy(zero_copy_only=False) % FILTER_BITS
+        at = pc.fill_null(hashes, 0).to_numpy(zero_copy_only=False) % FILTER_BITS
         return pa.array((shared.value[at // 64] >> (at % 64) & 1).astype(bool))
 
     def matches(hashes: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from strider.llm.common import BoundedCache, read_table, stage
+from strider.llm.common import BoundedCache, possible_match, read_table, stage
 from strider.llm.components import connected_components
 
 MIN_PERCENT = 80  # Jaccard similarity of linked documents
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2) -> DataFrame:
     )
     pairs = stage(pairs.distinct(), "first-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(involved, "doc_id", "left_semi").select("doc_id", set_bytes(shingle_words)("text").alias("set"))
+    sets = docs.where(possible_match(involved)(F.col("doc_id"))).join(involved, "doc_id", "left_semi").select("doc_id", set_bytes(shingle_words)("text").alias("set"))
     sets = stage(sets.distinct(), "shingle-sets")
     linked = connected_components(confirmed(pairs.where("similar_size").select("a", "b"), sets))
     more = _links_across_groups(pairs, linked, distinct.select("id", "bands"), sets)

@@ -27,3 +27,8 @@ def test_scattered_changes_are_no_near_duplicate(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words))], "doc_id long, text string")
     assert {r.component_id for r in near_duplicates(docs, 2).collect()} == {1}
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 2]
+
+
+def test_documents_stay_if_none_declares_a_language(spark):
+    docs = spark.createDataFrame([(1, "the house and the garden", None, "a"), (2, "das haus", None, "b")], "doc_id long, text string, lang string, source string")
+    assert corpus_pipeline.keep_languages(spark, docs, "").count() == 2
