@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from strider.llm.common import bounded_sample, read_table
 
 SAMPLE_PAGES = 2_000  # pages that the potentials are counted on
+EXAMPLE_WEIGHT = 16  # pages that each made-up example counts as, so that what a sample lacks still has a say
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
@@ -42,7 +43,7 @@ OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "ba
                "share", "social", "related", "header", "footer", "login", "search"}
 # Made-up pages that show every named part once, for parts that a sample may lack.
 _TEXTS = ["Short.", "A line of some words here", "A sentence of text, with some detail. " * 4, "A sentence of text, with some detail. " * 20]
-_ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{t}</p><ul><li>{t}</ul><div>{t}</div><section><p>{t}</section>" for t in _TEXTS)
+_ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{t}</p><ul><li>{t}</ul><div>{t}</div><section><p>{t}</section><p><a>{t}</a></p>" for t in _TEXTS) + f"<ul><li><a>{_TEXTS[1]}</a></ul>"
 _PARTS = [("<{}>".format(t), "</{}>".format(t)) for t in sorted(OTHER_TAGS)] + [
     (f"<{t} class={n}>", f"</{t}>") for n in sorted(OTHER_NAMES) for t in ("div", "section", "ul")]
 EXAMPLES = [
@@ -186,7 +187,7 @@ def fit(pages: DataFrame) -> PageModel:
     rows = bounded_sample(marked, SAMPLE_PAGES).mapInArrow(_count_pages, "shown string, label int, n long").groupBy("shown", "label").agg(F.sum("n").alias("n")).collect()
     counts = Counter({(r["shown"], r["label"]): r["n"] for r in rows})
     for page in EXAMPLES:
-        counts.update(count(page))
+        counts.update({key: n * EXAMPLE_WEIGHT for key, n in count(page).items()})
     return PageModel(counts)
 
 
