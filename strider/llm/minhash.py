@@ -79,6 +79,7 @@ def _signatures(shingle_words: int):
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "bands"],
             )
+        _WORDS.clear()  # workers go on to other stages, which need the memory
 
     return run
 

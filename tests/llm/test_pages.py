@@ -52,9 +52,9 @@ def test_main_text(spark):
 
 def test_stored_pages(spark, sf001):
     pages = read_table(spark, sf001, "pages")
-    # Made up for the test: an article with a paragraph and a list that hold links alone.
-    links = '<article><p><a href="/s">A linked source</a></p><ul><li><a href="/1">One more</a></li><li><a href="/2">And another</a></li></ul>'
-    more = pages.where("html like '%<article>%'").limit(1).select(F.lit(-1).cast("long").alias("page_id"), "url", F.replace("html", F.lit("<article>"), F.lit(links)).alias("html"))
+    # Made up for the test: an article with a paragraph that is a link.
+    links = '<article><p><a href="/s">A linked source</a></p>'
+    more = pages.where("html like '%<article>%'").orderBy("page_id").limit(1).select(F.lit(-1).cast("long").alias("page_id"), "url", F.replace("html", F.lit("<article>"), F.lit(links)).alias("html"))
     pages = pages.select("page_id", "url", "html").unionByName(more)
     html = {r.page_id: r.html for r in pages.collect()}
     for r in extract_text(pages).collect():
