@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from strider.llm.bpe import share_vocabulary
-from strider.llm.common import BoundedCache, read_table, stage, tokenizer_path
+from strider.llm.common import BoundedCache, byte_slices, read_table, stage, tokenizer_path
 
 WINDOW = 2048
 CLASS_WIDTH = 8  # tokens; a filled window has a gap of under this much for each of its tails
@@ -122,9 +122,11 @@ def token_bytes(text: Column, vocabulary: Broadcast, end_id: int = END_ID) -> Co
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        rows = max(1, len(texts) * SLICE_BYTES // max(1, texts.nbytes))
-        some = [texts[i : i + rows] for i in range(0, len(texts), rows)]
-        return pa.concat_arrays([pa.array([], pa.binary()), *map(tokenizer_of(vocabulary.value).encode, some)])
+        found, tokenizer = [pa.array([], pa.binary())], tokenizer_of(vocabulary.value)
+        for some in byte_slices(texts, SLICE_BYTES):
+            pa.default_memory_pool().release_unused()  # left over from the last slice, or from an earlier stage
+            found.append(tokenizer.encode(some))
+        return pa.concat_arrays(found)
 
     return F.concat(ids(F.coalesce(text, F.lit(""))), F.lit(np.array([end_id], dtype="<u4").tobytes()))
 
