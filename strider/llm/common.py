@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +54,11 @@ def byte_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
 FILTER_BITS = 1 << 26
 
 
-def possible_match(keys: DataFrame):
-    """A test for a column of 64-bit ids or hashes: false only if a value is certainly not in ``keys`` (one long column).
+def key_bitmap(keys: DataFrame) -> Broadcast:
+    """A bitmap of fixed size in which the 64-bit ids or hashes in ``keys`` (one long column) have set bits.
 
-    The keys set bits of a bitmap of fixed size, which is all that the driver
-    and the executors hold.  It keeps rows that can't match out of the shuffle
-    of a join; the join itself stays exact.
+    It keeps rows that can't match out of the shuffle of a join; the join itself
+    stays exact.
     """
     name = keys.columns[0]
     spot = F.pmod(name, F.lit(FILTER_BITS))
@@ -66,17 +66,24 @@ def possible_match(keys: DataFrame):
     found = words.toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
     bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def may_be_in(bitmap: Broadcast, values: pa.Array) -> pa.Array:
+    """False for values that are certainly not among the bitmap's keys."""
+    at = pc.fill_null(values, 0).to_numpy(zero_copy_only=False) % FILTER_BITS
+    return pa.array((bitmap.value[at // 64] >> (at % 64) & 1).astype(bool))
 
-    @F.arrow_udf("boolean")
-    def test(hashes: pa.Array) -> pa.Array:
-        at = pc.fill_null(hashes, 0).to_numpy(zero_copy_only=False) % FILTER_BITS
-        return pa.array((shared.value[at // 64] >> (at % 64) & 1).astype(bool))
 
-    def matches(hashes: Column) -> Column:
-        return test(hashes)
+def possible_match(keys: DataFrame) -> Callable[[Column], Column]:
+    """:func:`may_be_in` for a column."""
+    bitmap = key_bitmap(keys)
+
+    @F.arrow_udf("boolean")
+    def test(values: pa.Array) -> pa.Array:
+        return may_be_in(bitmap, values)
 
-    return matches
+    return test
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

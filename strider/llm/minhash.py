@@ -21,11 +21,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import LongType
 
-from strider.llm.common import BoundedCache, possible_match, read_table, stage
+from strider.llm.common import BoundedCache, key_bitmap, may_be_in, read_table, stage
 from strider.llm.components import connected_components
 
 MIN_PERCENT = 80  # Jaccard similarity of linked documents
@@ -84,10 +85,15 @@ def _signatures(shingle_words: int):
     return run
 
 
-def set_bytes(shingle_words: int):
-    @F.arrow_udf(BinaryType())
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t.as_py(), shingle_words).tobytes() for t in texts], pa.binary())
+def _candidate_sets(shingle_words: int, candidates: Broadcast):
+    """Shingle sets of the documents that may be candidates."""
+
+    def run(batches):
+        for batch in batches:
+            batch = batch.filter(may_be_in(candidates, batch.column("doc_id")))
+            sets = [shingle_set(t.as_py(), shingle_words).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "set"])
+        _WORDS.clear()
 
     return run
 
@@ -191,8 +197,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2) -> DataFrame:
     )
     pairs = stage(pairs.distinct(), "first-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.where(possible_match(involved)(F.col("doc_id"))).join(involved, "doc_id", "left_semi").select("doc_id", set_bytes(shingle_words)("text").alias("set"))
-    sets = stage(sets.distinct(), "shingle-sets")
+    sets = docs.mapInArrow(_candidate_sets(shingle_words, key_bitmap(involved)), "doc_id long, set binary")
+    sets = stage(sets.join(involved, "doc_id", "left_semi").distinct(), "shingle-sets")
     linked = connected_components(confirmed(pairs.where("similar_size").select("a", "b"), sets))
     more = _links_across_groups(pairs, linked, distinct.select("id", "bands"), sets)
 
