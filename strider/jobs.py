@@ -301,9 +301,18 @@ def duplicate_duration_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ranking_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exact ranking change stream: after each enriched view, its activity's ranking."""
-    return rk.ranking_update_records(rk.enriched_as_of(_ranking_logs(spark, tables_dir)))
+def ranking_update_stream(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+    """The exact ranking change stream: after each enriched view, its activity's ranking.
+
+    The records are published as a table whose files, in the order of their
+    names, hold each activity's records in arrival order.
+    """
+    records = rk.ranking_update_records(rk.enriched_as_of(_ranking_logs(spark, tables_dir)))
+    if write:
+        out = os.path.join(job_dir(spark, "ranking-updates"), "records")
+        sinks.write_sorted(records, out, ["activity_id", "record_ts", "topic_partition", "log_offset"])
+        records = sinks.read_table(spark, out)
+    return records.drop("record_ts")
 
 
 def _median_view_time(spark: SparkSession, tables_dir: str):

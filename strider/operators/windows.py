@@ -26,40 +26,35 @@ GRACE_MS = MINUTE_MS
 POINT = {"ms": "event_ms", "lat": "latitude", "lon": "longitude"}
 
 
-def assign_fixed(rows: DataFrame, size_ms: int = WINDOW_MS, advance_ms: int | None = None) -> DataFrame:
-    """Add ``window_start_ms`` / ``window_end_ms``: one row per (fix, window).
-
-    Tumbling when ``advance_ms`` is None or equals ``size_ms``; hopping
-    otherwise, each fix then falls into ``size_ms / advance_ms`` windows.
-    """
-    step = advance_ms or size_ms
-    last_start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(step))
-    if step == size_ms:
-        out = rows.withColumn("window_start_ms", last_start)
-    else:
-        count = -(-size_ms // step)
-        first_start = last_start - F.lit((count - 1) * step)
-        starts = F.filter(
-            F.sequence(first_start, last_start, F.lit(step).cast("bigint")),
-            lambda s: s + F.lit(size_ms) > F.col("event_ms"),
-        )
-        out = rows.withColumn("window_start_ms", F.explode(starts))
-    return out.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+def assign_fixed(rows: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Add ``window_start_ms`` / ``window_end_ms`` of the tumbling window that each fix falls into."""
+    start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))
+    return rows.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
 
 
-def with_ends(groups: GroupedData, offset: str, fields: dict[str, str], *aggs: Column) -> DataFrame:
+def with_ends(groups: GroupedData, offset: str, fields: dict[str, str], *aggs: Column, merge: bool = False) -> DataFrame:
     """Aggregate ``groups`` by ``aggs`` and add ``first`` and ``last``: the rows with the least and greatest offset.
 
     ``fields`` names the columns to keep of those rows.  Each is aggregated by
     itself, because Spark keeps numbers, but not structs, in a hash aggregation.
+    With ``merge``, the rows already have a ``first`` and a ``last``, and the
+    columns are fields of these.
     """
     ends = {"first": F.min_by, "last": F.max_by}
-    parts = [pick(c, offset).alias(f"_{end}_{f}") for end, pick in ends.items() for f, c in fields.items()]
+    column = lambda end, name: F.col(f"{end}.{name}" if merge else name)
+    parts = [pick(column(end, c), column(end, offset)).alias(f"_{end}_{f}") for end, pick in ends.items() for f, c in fields.items()]
     out = groups.agg(*aggs, *parts)
     structs = {end: F.struct(*[F.col(f"_{end}_{f}").alias(f) for f in fields]) for end in ends}
     return out.withColumns(structs).drop(*[f"_{end}_{f}" for end in ends for f in fields])
 
 
+def with_closed(summaries: DataFrame, finals: DataFrame, partition: str, grace_ms: int) -> DataFrame:
+    """Add ``final_ms`` and ``closed``: whether the partition's stream time has passed the window's end and grace."""
+    return summaries.join(F.broadcast(finals), partition, "left").withColumn(
+        "closed", F.coalesce(F.col("final_ms") >= F.col("window_end_ms") + F.lit(grace_ms), F.lit(False))
+    )
+
+
 def window_summaries(
     rows: DataFrame,
     finals: DataFrame,
@@ -91,9 +86,7 @@ def window_summaries(
         )
     groups = live.groupBy(partition, RECORD_KEY, "window_start_ms", "window_end_ms")
     grouped = with_ends(groups, offset, {"offset": offset, **POINT}, *aggs)
-    out = grouped.join(F.broadcast(finals), partition, "left").withColumn(
-        "closed", F.coalesce(F.col("final_ms") >= F.col("window_end_ms") + F.lit(grace_ms), F.lit(False))
-    )
+    out = with_closed(grouped, finals, partition, grace_ms)
     if with_history:
         out = out.withColumn(
             "history",
@@ -106,6 +99,40 @@ def window_summaries(
     return out
 
 
+def hopping_summaries(
+    rows: DataFrame,
+    finals: DataFrame,
+    partition: str,
+    offset: str,
+    size_ms: int,
+    advance_ms: int,
+    grace_ms: int = GRACE_MS,
+) -> DataFrame:
+    """:func:`window_summaries` of windows that start every ``advance_ms`` and overlap.
+
+    Fixes are first summed up in panes of ``advance_ms``, and only panes are
+    copied to the windows that hold them.  A late fix counts in the later of
+    its windows alone, so a pane has one row for each first window in which its
+    fixes still count: a single row where all came in time.
+    """
+    if size_ms % advance_ms:
+        raise ValueError("the windows' length must be a multiple of the time between their starts")
+    pane = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(advance_ms))
+    closed_start = F.col("stream_ms") - F.lit(size_ms + grace_ms)  # windows that start here or before no longer take the fix
+    first_open = closed_start - F.pmod(closed_start, F.lit(advance_ms)) + F.lit(advance_ms)
+    live = rows.withColumn("_pane", pane).withColumn("_from", F.greatest(F.col("_pane") - F.lit(size_ms - advance_ms), first_open))
+    live = live.where(F.col("_from") <= F.col("_pane"))
+    point = {"offset": offset, **POINT}
+    panes = with_ends(live.groupBy(partition, RECORD_KEY, "_pane", "_from"), offset, point, F.count(F.lit(1)).alias("fixes"))
+    starts = F.explode(F.sequence("_from", "_pane", F.lit(advance_ms).cast("bigint")))
+    held = panes.select(partition, RECORD_KEY, "fixes", "first", "last", starts.alias("window_start_ms"))
+    groups = held.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)).groupBy(
+        partition, RECORD_KEY, "window_start_ms", "window_end_ms"
+    )
+    found = with_ends(groups, "offset", {f: f for f in point}, F.sum("fixes").alias("fixes"), merge=True)
+    return with_closed(found, finals, partition, grace_ms)
+
+
 def late_rows(rows: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
     """Fixes ignored because their window had closed at their arrival."""
     return rows.where(F.col("window_end_ms") + F.lit(grace_ms) <= F.col("stream_ms"))

@@ -31,6 +31,7 @@ from strider.schemas import OFFSET, PARTITION, RECORD_KEY
 from strider.session import materialize
 
 THRESHOLD_M = 1000.0
+HOP_MS = 30_000  # time between the starts of hopping windows
 TIME_COLUMNS = [PARTITION, OFFSET, RECORD_KEY, "event_time", "latitude", "longitude", "filled"]
 
 
@@ -79,10 +80,10 @@ def fix_rows(
     return FixRows(rows, eventtime.final_stream_time(rows, PARTITION), PARTITION, OFFSET)
 
 
-def summaries(fr: FixRows, size_ms: int = windows.WINDOW_MS, advance_ms: int | None = None,
-              grace_ms: int = windows.GRACE_MS, with_history: bool = False) -> DataFrame:
+def summaries(fr: FixRows, size_ms: int = windows.WINDOW_MS, grace_ms: int = windows.GRACE_MS,
+              with_history: bool = False) -> DataFrame:
     """Window summaries with their first-to-last distance."""
-    assigned = windows.assign_fixed(fr.rows, size_ms, advance_ms)
+    assigned = windows.assign_fixed(fr.rows, size_ms)
     s = windows.window_summaries(assigned, fr.finals, fr.partition, fr.offset, grace_ms, with_history)
     return s.withColumn("distance_m", displacement())
 
@@ -244,8 +245,8 @@ def daily_travel(fr: FixRows, slice_rows: int = SLICE_ROWS) -> DataFrame:
 
 
 def hopping_alerts(fr: FixRows, threshold_m: float = THRESHOLD_M) -> DataFrame:
-    s = summaries(fr, windows.WINDOW_MS, 30_000)
-    return s.where(F.col("closed") & (F.col("distance_m") >= F.lit(threshold_m))).select(
+    s = windows.hopping_summaries(fr.rows, fr.finals, fr.partition, fr.offset, windows.WINDOW_MS, HOP_MS)
+    return s.withColumn("distance_m", displacement()).where(F.col("closed") & (F.col("distance_m") >= F.lit(threshold_m))).select(
         RECORD_KEY,
         _ts("window_start_ms").alias("window_start"),
         _ts("window_end_ms").alias("window_end"),

@@ -170,7 +170,7 @@ def enriched_json(enriched: DataFrame) -> DataFrame:
 def ranking_update_records(enriched: DataFrame) -> DataFrame:
     """After every enriched view: its activity's whole ranking at that point."""
     stream = ranking.update_stream(enriched, "activity_id", ["user_id", "user_name", "activity_name", "view_duration"])
-    return stream.select(PARTITION, OFFSET, "activity_id", "accepted", "ranking_size", "ranking")
+    return stream.select(PARTITION, OFFSET, RECORD_TS, "activity_id", "accepted", "ranking_size", "ranking")
 
 
 def ranking_changelog_records(rankings: DataFrame) -> DataFrame:

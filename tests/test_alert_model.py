@@ -16,7 +16,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strider.functions.geo import EARTH_RADIUS_M
 from strider.plans import alerts as al
@@ -34,8 +33,8 @@ def haversine(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(a)))
 
 
-def model(records):
-    """records: (partition, offset, key, ms or None, lat, lon); copies allowed."""
+def model(records, advance=WINDOW):
+    """records: (partition, offset, key, ms or None, lat, lon); copies allowed.  Windows start every ``advance`` ms."""
     distinct = {(r[0], r[1]): r for r in records}
     by_part: dict[int, list] = {}
     for r in distinct.values():
@@ -51,10 +50,9 @@ def model(records):
             if t is None or t < 0:
                 continue
             finals[part] = stream
-            start = t - t % WINDOW
-            if start + WINDOW + GRACE <= stream:
-                continue
-            windows.setdefault((part, key, start), []).append((off, lat, lon))
+            for start in range(t - t % advance - WINDOW + advance, t + 1, advance):
+                if start + WINDOW + GRACE > stream:
+                    windows.setdefault((part, key, start), []).append((off, lat, lon))
     alerts = set()
     for (part, key, start), fixes in windows.items():
         if finals[part] >= start + WINDOW + GRACE:
@@ -97,9 +95,10 @@ def test_alerts_match_model(spark, records):
         [(p, off, ts0, key, _payload(ms, lat, lon)) for p, off, key, ms, lat, lon in rows], LOG_SCHEMA
     ).repartition(3)
     fr = al.fix_rows(log, bucket_rows=4, reuse=False)
-    got = {
+    found = lambda alerts: {
         (r["record_key"], int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000),
          round(r["distance_m"], 6))
-        for r in al.alerts(al.summaries(fr)).withColumn("window_start", F.col("window_start")).collect()
+        for r in alerts.collect()
     }
-    assert got == model(rows)
+    assert found(al.alerts(al.summaries(fr))) == model(rows)
+    assert found(al.hopping_alerts(fr)) == model(rows, advance=30_000)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import struct
 
+import pyarrow.parquet as pq
 from conftest import assert_same_rows, data_dir, duckdb_frame, rows_of
 from pyspark.sql import functions as F
 
@@ -124,3 +125,11 @@ def test_count_approx_is_exact_for_small_counts(spark):
     exact = jobs.rankings_count(spark, tables).first()["activities"]
     assert jobs.rankings_count_approx(spark, tables).first()["activities"] == exact
     assert rows_of(duckdb_frame(tables, rankings_sql.RANKINGS_COUNT_SQL), ["activities"]) == [(exact,)]
+
+
+def test_ranking_updates_are_published_in_arrival_order(spark, tmp_path):
+    published = jobs.ranking_update_stream(spark, data_dir("sf0.001"))
+    columns = ["activity_id", "record_ts", "topic_partition", "log_offset"]
+    files = sorted(f.removeprefix("file:") for f in published.inputFiles())
+    rows = [tuple(r.values()) for f in files for r in pq.read_table(f.replace("//", "/"), columns=columns).to_pylist()]
+    assert len(files) > 1 and rows and rows == sorted(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from inspect import signature
+
 import pytest
 from conftest import assert_same_rows, data_dir
 
@@ -17,7 +19,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
      "hopping_window_alerts", "enrich_views_current", "loader_rankings"],
 )
 def test_no_python_in_plan(spark, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    job = getattr(jobs, name)
+    unwritten = {"write": False} if "write" in signature(job).parameters else {}  # or the plan would only read the output
+    df = job(spark, data_dir("sf0.001"), **unwritten)
     df.count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
