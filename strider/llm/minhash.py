@@ -43,6 +43,15 @@ _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _WORDS = BoundedCache(xxhash.xxh3_64_intdigest)
 
 
+def forget_words() -> None:
+    """Free the word hashes: workers go on to other stages, which need the memory.
+
+    Functions sent to workers have copies of the variables they name, so they
+    must call this one to reach the hashes that :func:`shingle_set` keeps.
+    """
+    _WORDS.clear()
+
+
 def shingle_set(text: bytes | None, shingle_words: int) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles of ``shingle_words`` words.
 
@@ -80,7 +89,7 @@ def _signatures(shingle_words: int):
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "bands"],
             )
-        _WORDS.clear()  # workers go on to other stages, which need the memory
+        forget_words()
 
     return run
 
@@ -93,7 +102,7 @@ def _candidate_sets(shingle_words: int, candidates: Broadcast):
             batch = batch.filter(may_be_in(candidates, batch.column("doc_id")))
             sets = [shingle_set(t.as_py(), shingle_words).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "set"])
-        _WORDS.clear()
+        forget_words()
 
     return run
 

@@ -3,8 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
+from strider.llm import minhash
 from strider.llm.components import connected_components
 from strider.llm.minhash import near_duplicates
 
@@ -76,3 +79,12 @@ def test_components_that_span_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(found) == len({i for link in links for i in link})
     assert all(r.component_id == (10**6 if r.id >= 10**6 else r.id // 1000 * 1000) for r in found)
+
+
+def test_workers_keep_no_word_hashes():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": pa.array([b"some words of a text"])})
+    for run in (minhash._signatures(2), minhash._signatures(5)):
+        minhash._WORDS[b"older"] = 1
+        sent = cloudpickle.loads(cloudpickle.dumps(run))  # as workers get it
+        assert sum(b.num_rows for b in sent([batch])) == 1
+        assert not minhash._WORDS
