@@ -78,10 +78,14 @@ def _count(batches):
 
 
 def _shared_model(counts: DataFrame) -> DataFrame:
-    """Interpolated Kneser-Ney probability of each n-gram of order ORDER - 1 and below (order, gram, p)."""
-    level = counts.select("gram", F.lit(1).alias("one"))
-    levels = []
-    for order in range(ORDER - 1, 0, -1):
+    """Interpolated Kneser-Ney probability of each n-gram of order ORDER - 1 (gram, p).
+
+    The longest n-grams count as often as they occur, shorter ones once for
+    each longer n-gram that ends in them.
+    """
+    level = counts.select("gram", "n")
+    levels = [(ORDER - 1, level)]
+    for order in range(ORDER - 2, 0, -1):
         # How many different longer n-grams end in this one.
         level = level.groupBy(F.col("gram").bitwiseAND((1 << (8 * order)) - 1).alias("gram")).agg(F.count("*").alias("n"))
         levels.append((order, level))
