@@ -31,14 +31,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows, chosen by a hash of their columns, or all if there are fewer.
+    """About ``size`` different rows, chosen by a hash of their columns, or all if there are fewer.
 
-    Only hashes are ordered; the rows themselves stay where they are.  Rows
-    that are equal in every column are chosen together.
+    Only hashes are ordered; the rows themselves stay where they are.  Of rows
+    that are equal in every column, one is taken.
     """
     spot = F.xxhash64(*df.columns)
     last = df.select(spot.alias("spot")).distinct().orderBy("spot").limit(size).agg(F.max("spot")).first()[0]
-    return df.where(spot <= F.lit(last))
+    return df.where(spot <= F.lit(last)).distinct()
 
 
 def byte_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:

@@ -146,24 +146,26 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
     component_id (smallest id that links reach, itself included) and kept.
     Vectors that are null, zero or shorter than two components, or that hold a
     null or non-finite component, are linked with nothing, and so are rows
-    without vec_id.  Equal vectors are represented by one of them.  All usable
-    vectors must have the same length.
+    without vec_id.  Equal vectors are represented by one of them.  Vectors of
+    another length than most are linked with their exact copies only.
     """
     rows = stage(rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector_bytes(F.col("embedding")).alias("vector")), "vectors")
     usable = rows.where("vector is not null and vec_id is not null").distinct()
     distinct = stage(usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    sample = [bytes(r[0]) for r in bounded_sample(distinct.select("vector"), SAMPLE).collect()]
+    usual = distinct.groupBy(F.octet_length("vector").alias("bytes")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "bytes").first()
+    compared = distinct.where(F.octet_length("vector") == (usual["bytes"] if usual else 0))
+    sample = [bytes(r[0]) for r in bounded_sample(compared.select("vector"), SAMPLE).collect()]
     alone = (F.coalesce("root", "vec_id"), F.coalesce(F.col("vec_id") == F.coalesce("root", "vec_id"), F.lit(True)))
     if not sample:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    codes = min(MOST_CODES, ceil(sqrt(distinct.count() / CELL_ROWS)))
+    codes = min(MOST_CODES, ceil(sqrt(usual["n"] / CELL_ROWS)))
     index = rows.sparkSession.sparkContext.broadcast(MultiIndex(unit_vectors(sample), codes))
 
     @F.arrow_udf("array<int>")
     def cells(vectors: pa.Array) -> pa.Array:
         return pa.array(index.value.visits(unit_vectors(vectors.to_pylist())), pa.list_(pa.int32())) if len(vectors) else pa.array([], pa.list_(pa.int32()))
 
-    placed = stage(distinct.withColumn("cells", cells("vector")), "cells")
+    placed = stage(compared.withColumn("cells", cells("vector")), "cells")
     visits = placed.select("*", F.explode("cells").alias("cell"))
     residents = placed.withColumn("cell", F.col("cells")[0])
     sizes = residents.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(

@@ -3,6 +3,7 @@
 import numpy as np
 
 from strider.llm import embeddings
+from strider.llm.common import bounded_sample
 from strider.llm.embeddings import near_duplicates
 
 
@@ -39,3 +40,15 @@ def test_tables_without_usable_vectors(spark):
     kind = "vec_id long, embedding array<double>"
     assert near_duplicates(spark.createDataFrame([], kind)).count() == 0
     assert near_duplicates(spark.createDataFrame([(3, None)], kind).repartition(1)).first().kept
+
+
+def test_vectors_of_another_length(spark):
+    rows = [(1, [1.0, 0.0, 2.0, 0.0]), (2, [1.0, 0.01, 2.0, 0.0]), (3, [0.0, 5.0, 0.0, 1.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]), (6, [1.0, 2.1])]
+    found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6)]
+
+
+def test_sample_takes_copies_once(spark):
+    rows = spark.createDataFrame([(i % 7 if i % 3 else 0,) for i in range(300)], "x int")
+    assert sorted(r.x for r in bounded_sample(rows, 10).collect()) == list(range(7))
+    assert bounded_sample(rows, 4).count() == 4
