@@ -22,7 +22,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 # Label, keyword, and name of each license.  Names are patterns over lower-case
 # words with one space between them; a version's dot is a space too.
 LICENSES = [
-    ("0bsd", "0bsd", "0bsd license|bsd zero clause license"),
+    ("0bsd", "bsd", "0bsd license|bsd zero clause license"),
     ("aal", "attribution", "attribution assurance license"),
     ("afl-2.1", "academic", "academic free license (v|version )?2 1"),
     ("afl-3.0", "academic", "academic free license (v|version )?3 0"),
@@ -109,7 +109,7 @@ LICENSES = [
     ("php-3.01", "php", "php license( v| version)?( ?3)?( 01?)?"),
     ("polyform", "polyform", "polyform (noncommercial|shield|strict|perimeter|small business) license( 1 0 0)?"),
     ("postgresql", "postgresql", "postgresql licen[cs]e"),
-    ("psf-2.0", "python", "python software foundation license( v| version)?( ?2)?|psf license"),
+    ("psf-2.0", "python", "python software foundation license( v| version)?( ?2)?"),
     ("public-domain", "domain", "(released into|dedicated to|placed in|in) the public domain"),
     ("qpl-1.0", "qpl", "q public license qpl|qpl license"),
     ("rpl-1.5", "reciprocal", "reciprocal public license( v| version)?( ?1 5)?"),
@@ -148,6 +148,7 @@ SHORT_NAMES = [
     ("lgpl-2.1", "lgpl", f"(gnu )?lgpl( license)?{_VERSION}2 1( license)?"),
     ("lgpl-3.0", "lgpl", f"(gnu )?lgpl( license)?{_VERSION}3( 0)?( license)?"),
     ("lgpl", "lgpl", "(gnu )?lgpl( license)?"),
+    ("psf-2.0", "psf", "psf license"),
 ]
 # Names that mean a license only after a grant.
 _APACHE = f"apache{_VERSION}2( 0)?"
@@ -210,7 +211,7 @@ PHRASE_SCORE = 0.5
 # Every text that a rule matches contains one of these.
 _NOTICE = (
     r"licen[cs]|spdx|public domain|creative commons|cc0|cddl|cecill|wtfpl|bsd [234] clause|permission notice|nasa open"
-    r"| cc by|gpl|(released|distributed|published|available|provided) under"
+    r"| cc by|gpl|mit no attribution|(released|distributed|published|available|provided) under"
     r"|hereby granted|permission is granted|redistribution and use|unencumbered"
 )
 _SPAN = "array<struct<first:int,beyond:int,rank:int,score:double,label:string>>"

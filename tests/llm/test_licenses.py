@@ -3,6 +3,10 @@
 import random
 import re
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from strider.llm import licenses
 from strider.llm.licenses import PHRASES, find_licenses, rules
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -106,3 +110,18 @@ def test_texts_without_a_name(spark):
         GNU.format("Affero ", 3): "agpl-3.0,gpl",
     }
     assert labels_of(spark, expected) == {text: (labels, 0.95) for text, labels in expected.items()}
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.data())
+def test_every_rule_can_fire(data):
+    letters = st.characters(codec="ascii", categories=["Ll", "Nd"], include_characters=" ")
+    for keyword, pattern, _, _, label in rules():
+        text = f" {data.draw(st.from_regex(pattern.removeprefix('(?<= )').removesuffix('(?= )'), fullmatch=True, alphabet=letters))} "
+        assert keyword in text and re.search(licenses._NOTICE, text), (label, text)
+
+
+def test_names_without_the_usual_words(spark):
+    texts = {"BSD Zero Clause License": "0bsd", "PSF License": "psf-2.0", "MIT No Attribution": "mit-0"}
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found)] == list(texts.values())
