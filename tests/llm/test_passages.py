@@ -49,6 +49,14 @@ def test_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in without_repeats(twice).collect()) == [(0, 0), (1, 400), (1, 400)]
 
 
+def test_text_that_repeats_within_itself(spark):
+    """Made up for the test: short periods, each in a text that has no more than ``span`` strings of that length."""
+    texts = ["x" * 41, "ab" * 25, "c" * 40, "defg" * 11, "some words before " + "h" * 60 + " and after them", "ijklmnopqrstuvw" * 4]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, 40).collect()}
+    assert [found[k] for k in range(len(texts))] == expected(texts, 40)
+
+
 def test_merge_equals_sorting():
     rng = np.random.default_rng(1)
     for runs in (1, 2, 5, 8):
