@@ -10,6 +10,7 @@ from conftest import assert_same_rows, data_dir, duckdb_frame, rows_of
 from pyspark.sql import functions as F
 
 from strider import jobs
+from strider.operators import ranking
 from strider.plans import alerts_sql, rankings_sql
 
 
@@ -133,3 +134,14 @@ def test_ranking_updates_are_published_in_arrival_order(spark, tmp_path):
     files = sorted(f.removeprefix("file:") for f in published.inputFiles())
     rows = [tuple(r.values()) for f in files for r in pq.read_table(f.replace("//", "/"), columns=columns).to_pylist()]
     assert len(files) > 1 and rows and rows == sorted(rows)
+
+
+def test_ranking_updates_come_in_order_before_they_are_written(spark):
+    """Rankings are too large to be sorted once they are spelled out."""
+    enriched = jobs.enrich_views_as_of(spark, data_dir("sf0.001"))
+    stream = lambda **size: ranking.update_stream(enriched, "activity_id", ["user_id", "view_duration"], **size).collect()
+    found = stream()
+    places = [(r.activity_id, r.record_ts, r.topic_partition, r.log_offset) for r in found]
+    assert places and places == sorted(places)
+    assert all(r.ranking_size == len(r.ranking) for r in found)
+    assert stream(slice_updates=3) == found
