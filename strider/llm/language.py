@@ -10,6 +10,8 @@ A text that random bytes explain better than any language has none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -110,7 +112,8 @@ def _numbers(values) -> Column:
     return F.array(*(F.lit(float(v)) for v in values))
 
 
-def identify(rows: DataFrame, text: Column, declared: Column, host: Column, suffix: Column) -> DataFrame:
+def identify(rows: DataFrame, text: Column, declared: Column, host: Column, suffix: Column,
+             keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``language`` and ``confidence`` to every row; the other arguments are its evidence, each of which may be null.
 
     ``declared`` may hold a region ("en-GB").  A text without letters, or one
@@ -118,15 +121,19 @@ def identify(rows: DataFrame, text: Column, declared: Column, host: Column, suff
     nothing to learn from, and both columns are null.  Of languages that are
     equally likely, the first in alphabetical order is taken.  Repeated rows are
     identified alike.  Columns named language or confidence are replaced.
+
+    ``keep`` names the columns of ``rows`` to return, by default all.  Texts that
+    aren't among them are read, but neither stored nor shuffled.
     """
+    kept = [c for c in (rows.columns if keep is None else keep) if c not in ("language", "confidence")]
     code = F.regexp_extract(F.lower(declared), r"^\s*([a-z]{2})(?:[-_].*)?\s*$", 1)
     rows = rows.withColumn("_evidence", F.struct(
         F.when(code != "", code).alias("declared"), F.lower(host).alias("host"), F.lower(suffix).alias("suffix")))
     names, table = fit_text_model(rows.select(text.cast("binary").alias("text"), "_evidence.declared"))
     if not names:
-        return rows.drop("_evidence").withColumns({"language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        return rows.select(*kept).withColumns({"language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     size, model = len(names), rows.sparkSession.sparkContext.broadcast(table)
-    rows = stage(rows.withColumn("_text", text_evidence(text.cast("binary"), model)), "language-evidence")
+    rows = stage(rows.select(*kept, "_evidence", text_evidence(text.cast("binary"), model).alias("_text")), "language-evidence")
     guess = F.array_position("_text", F.array_max("_text")) - 1
     sure = rows.where(_fits("_text")).select("_evidence.*", guess.alias("guess"))
     totals = sure.agg(*(F.sum((F.col("guess") == k).cast("double")) for k in range(size))).first()
@@ -139,7 +146,7 @@ def identify(rows: DataFrame, text: Column, declared: Column, host: Column, suff
         total = F.aggregate(own, F.lit(0.0), lambda a, x: a + x) + PRIOR_ROWS
         return F.transform(F.zip_with(own, parent, lambda n, p: n + PRIOR_ROWS * p), lambda x: x / total)
 
-    fused = rows.select(F.struct(*rows.columns).alias("row"), "_evidence.*", "_text")
+    fused = rows.select(F.struct(*kept).alias("row"), "_evidence.*", "_text")
     for key in ("declared", "host", "suffix"):
         fused = fused.join(_tally(sure, key, size), key, "left")
     by_suffix = smoothed("suffix_n", _numbers(share))
@@ -151,16 +158,15 @@ def identify(rows: DataFrame, text: Column, declared: Column, host: Column, suff
     weight = F.aggregate(F.transform("logs", lambda x: F.exp(x - F.col("best"))), F.lit(0.0), lambda a, x: a + x)
     known = _fits("_text")
     language = F.element_at(F.array(*map(F.lit, names)), F.array_position("logs", F.col("best")).cast("int"))
-    kept = [c for c in rows.columns if c not in ("_evidence", "_text", "language", "confidence")]
     return fused.select(
         *(F.col("row")[c].alias(c) for c in kept),
         F.when(known, language).otherwise(UNKNOWN).alias("language"), F.when(known, 1 / weight).otherwise(0.0).alias("confidence"),
     )
 
 
-def identify_documents(docs: DataFrame) -> DataFrame:
+def identify_documents(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Languages of documents: ``lang`` is what they declare and ``source`` is their host."""
-    return identify(docs, F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
+    return identify(docs, F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"), keep)
 
 
 def in_a_language() -> Column:
@@ -171,7 +177,7 @@ def in_a_language() -> Column:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; ``kept`` is false where the text is known to fit none."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    found = identify_documents(docs)
+    found = identify_documents(docs, keep=["doc_id"])
     return found.select("doc_id", "language", "confidence", in_a_language().alias("kept"))
 
 
@@ -182,4 +188,4 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     host = F.when(host != "", host)
     words = F.regexp_replace("html", r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[^>]*>|&\w+;", " ")
     declared = F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-zA-Z_-]+)", 1)
-    return identify(pages, words, declared, host, F.substring_index(host, ".", -1)).select("page_id", "language", "confidence")
+    return identify(pages, words, declared, host, F.substring_index(host, ".", -1), keep=["page_id"])

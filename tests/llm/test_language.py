@@ -39,3 +39,11 @@ def test_address_suffix_and_empty_table(spark):
     arguments = (F.col("text"), F.col("lang"), F.col("host"), F.col("suffix"))
     assert identify(docs, *arguments).where("id = 200").first().language == "fr"
     assert identify(docs.limit(0), *arguments).count() == 0
+
+
+def test_texts_that_are_not_returned_are_not_stored(spark):
+    docs = spark.createDataFrame(corpus(), "doc_id long, text string, lang string, source string, host string")
+    found = identify_documents(docs, keep=["doc_id"])
+    assert found.columns == ["doc_id", "language", "confidence"]
+    assert "text" not in spark.read.parquet(*found.inputFiles()).columns
+    assert sorted(found.collect()) == sorted(identify_documents(docs).select(*found.columns).collect())
