@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strider.llm.common import byte_slices, read_table, stage
+from strider.llm.common import byte_slices, free_worker, read_table, stage
 
 BUCKETS = 1 << 15  # hashed byte trigrams
 FULL_TEXT = 100  # neighbouring trigrams aren't independent: a long text counts as so many
@@ -55,6 +55,7 @@ def _text_slices(batch: pa.RecordBatch):
 
 
 def _count(batches):
+    free_worker()
     totals: dict[str, np.ndarray] = {}
     pairs = ((texts, declared) for batch in batches for texts, declared in _text_slices(batch))
     for texts, declared in pairs:
@@ -85,6 +86,7 @@ def text_evidence(text: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("array<double>")
     def likelihoods(texts: pa.Array) -> pa.Array:
+        free_worker()
         out = []
         for part in byte_slices(texts):
             buckets, counts = trigram_buckets(part)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from strider.llm.common import BoundedCache, key_bitmap, may_be_in, read_table, stage
+from strider.llm.common import BoundedCache, free_worker, key_bitmap, may_be_in, read_table, stage
 from strider.llm.components import connected_components
 
 MIN_PERCENT = 80  # Jaccard similarity of linked documents
@@ -78,6 +78,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(shingle_words: int):
     def run(batches):
+        free_worker()
         for batch in batches:
             sizes, keys, bands = [], [], []
             for text in batch.column("text"):
@@ -98,6 +99,7 @@ def _candidate_sets(shingle_words: int, candidates: Broadcast):
     """Shingle sets of the documents that may be candidates."""
 
     def run(batches):
+        free_worker()
         for batch in batches:
             batch = batch.filter(may_be_in(candidates, batch.column("doc_id")))
             sets = [shingle_set(t.as_py(), shingle_words).tobytes() for t in batch.column("text")]

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from strider.llm.bpe import share_vocabulary
-from strider.llm.common import BoundedCache, byte_slices, read_table, stage, tokenizer_path
+from strider.llm.common import BoundedCache, byte_slices, kept_by_worker, read_table, stage, tokenizer_path
 
 WINDOW = 2048
 CLASS_WIDTH = 8  # tokens; a filled window has a gap of under this much for each of its tails
@@ -112,9 +111,8 @@ class WordTokenizer:
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(starts[firsts]), data])
 
 
-@lru_cache(maxsize=2)
 def tokenizer_of(vocabulary_json: str) -> WordTokenizer:
-    return WordTokenizer(vocabulary_json)
+    return kept_by_worker(("word tokenizer", vocabulary_json), lambda: WordTokenizer(vocabulary_json))
 
 
 def token_bytes(text: Column, vocabulary: Broadcast, end_id: int = END_ID) -> Column:

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strider.llm.common import BoundedCache, read_table, stage
+from strider.llm.common import free_worker, kept_by_worker, read_table, stage
 
 CLASS_DOCS = 6_000  # labelled documents of each class that the models and the scale are fitted on, at most
 ORDER = 6  # bytes of an n-gram of the class models; the shared model is one shorter
@@ -51,19 +51,29 @@ def grams(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return packed[keep], starts - np.arange(len(words))
 
 
+def _gram_counts(words: Counter, order: int, at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """The words' different packed n-grams and how often each occurs; so many words are spelled out at once."""
+    places, found = list(words), []
+    for first in range(0, len(places), at_once):
+        some = places[first : first + at_once]
+        packed, starts = grams(some, order)
+        values, at = np.unique(packed, return_inverse=True)
+        lengths = np.diff(np.append(starts, len(packed)))
+        found.append((values, np.bincount(at, np.repeat(np.fromiter(map(words.__getitem__, some), float, len(some)), lengths))))
+    values, at = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
+    return values, np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+
+
 def _count(batches):
     """N-gram counts of one task: class 0 and 1 for labelled documents, class 2 for all."""
+    free_worker()
     counts = {0: Counter(), 1: Counter(), 2: Counter()}
 
     def drain():
         for kind, words in counts.items():
             if words:
-                packed, starts = grams(list(words), ORDER - (kind == 2))
-                lengths = np.diff(np.append(starts, len(packed)))
-                values, at = np.unique(packed, return_inverse=True)
-                totals = np.bincount(at, np.repeat(np.fromiter(words.values(), float, len(words)), lengths))
-                yield pa.RecordBatch.from_pydict({
-                    "kind": np.full(len(values), kind, np.int32), "gram": values, "n": totals.astype(np.int64)})
+                values, totals = _gram_counts(words, ORDER - (kind == 2))
+                yield pa.RecordBatch.from_pydict({"kind": np.full(len(values), kind, np.int32), "gram": values, "n": totals})
                 words.clear()
 
     for batch in batches:
@@ -154,7 +164,7 @@ class Scorer:
         """Mean ratio of the TOP_WORDS most toxic word places of each text; words it lacks count as 0."""
         rows = [words_of(t) for t in texts]
         new = list(set().union(*rows) - self.words.keys())
-        if len(self.words) > 900_000:
+        if len(self.words) > 400_000:
             self.words.clear()
             new = list(set().union(*rows))
         if new:
@@ -167,20 +177,15 @@ class Scorer:
         return found
 
 
-_SCORERS: dict[int, Scorer] = {}
-
-
 def evidence(text: Column, model: Broadcast) -> Column:
     """:meth:`Scorer.evidence` of a text column."""
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        key = id(model.value)  # a scorer keeps its model, so the number stays taken
-        if key not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[key] = Scorer(model.value)
+        # A scorer keeps its model, so the model's number stays taken.
+        scorer = kept_by_worker(("toxicity", id(model.value)), lambda: Scorer(model.value))
         some = (texts[i : i + 200].to_pylist() for i in range(0, len(texts), 200))
-        return pa.array([x for part in some for x in _SCORERS[key].evidence(part)], pa.float64())
+        return pa.array([x for part in some for x in scorer.evidence(part)], pa.float64())
 
     return scored(text.cast("binary"))
 

@@ -1,13 +1,16 @@
 """Packing: every token lies in exactly one piece, and sequences are full."""
 
+import gc
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from strider.llm import language, toxicity
 from strider.llm.common import tokenizer_path
-from strider.llm.packing import combinations, pack, packed_pieces, plan_windows, solve_counts
+from strider.llm.packing import combinations, pack, packed_pieces, plan_windows, solve_counts, tokenizer_of
 from strider.llm.bpe import share_vocabulary
 
 
@@ -61,3 +64,13 @@ def test_least_squares_finds_an_exact_solution():
     assert solve_counts(use, use @ truth) == pytest.approx(truth)
     assert plan_windows({1: 10, 3: 10}, 4) == [((1, 3), 10)]
     assert plan_windows({}, 4) == []
+
+
+def test_later_steps_free_what_the_tokenizer_keeps():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    for later_step in (language._count, toxicity._count):
+        tokenizer = weakref.ref(tokenizer_of(vocabulary))
+        assert tokenizer_of(vocabulary) is tokenizer()
+        assert list(later_step([])) == [] and gc.collect() >= 0
+        assert tokenizer() is None
