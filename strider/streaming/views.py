@@ -76,9 +76,8 @@ def enriched_views_sink(out_dir: str, activity_dir: str, user_dir: str) -> Appen
 
     def transform(new: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         spark = new.sparkSession
-        decoded = decode.decode_views(new)
-        accepted, rejects = decode.split(decoded, decode.VIEW_COLUMNS)
-        enriched = enrich.enrich_as_of(accepted, _table_records(spark, activity_dir), _table_records(spark, user_dir))
+        accepted, rejects = decode.split(materialize(decode.decode_views(new)), decode.VIEW_COLUMNS)
+        enriched = enrich.enrich_as_of(accepted, _table_records(spark, activity_dir), _table_records(spark, user_dir), reuse=materialize)
         return {"enriched": enriched, "rejects": rejects}
 
     return AppendOnce(out_dir, transform)
@@ -173,7 +172,7 @@ class RankingStore:
                     _table_records(spark, self.user_dir, done["user_batch"]),
                 )
                 new = new.unionByName(again).dropDuplicates(POSITION)
-        enriched = enrich.enrich_as_of(new, _table_records(spark, self.activity_dir), _table_records(spark, self.user_dir))
+        enriched = enrich.enrich_as_of(new, _table_records(spark, self.activity_dir), _table_records(spark, self.user_dir), reuse=materialize)
         tables = {"entries": ranking.first_per_duration(enriched, "activity_id", CARRIED)}
         if rebuilt is not None:
             tables["resets"] = rebuilt

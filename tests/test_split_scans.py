@@ -7,6 +7,9 @@ every carry across bucket edges matter.
 
 from __future__ import annotations
 
+import random
+from functools import partial
+
 from conftest import assert_same_rows, data_dir, duckdb_frame
 from pyspark.sql import functions as F
 
@@ -112,3 +115,33 @@ def test_one_hot_partition_is_spread_over_many_buckets(spark):
     counts = offset_buckets(rows, "topic_partition", "log_offset").groupBy("_bucket").count().collect()
     assert len(counts) >= 2 * tasks
     assert max(r["count"] for r in counts) <= 2 * 20_000 // len(counts)
+
+
+def test_only_busy_keys_are_cut_for_the_as_of_join(spark, monkeypatch):
+    rng = random.Random(3)
+    view_rows = [(0, n, rng.randrange(500_000), rng.choice([1, 1, 1, 2, 3])) for n in range(60)]
+    table_rows = [(0, n, rng.randrange(500_000), str(rng.randint(1, 3)), n) for n in range(20)]
+    views = spark.createDataFrame(view_rows, "topic_partition int, log_offset long, s long, activity_id long")
+    table = spark.createDataFrame(table_rows, "topic_partition int, log_offset long, s long, record_key string, entity_id long")
+    views, table = (df.withColumn("record_ts", F.timestamp_seconds("s")).drop("s") for df in (views, table))
+    table = table.withColumns({"deleted": F.lit(False), "entity_name": F.lit("a"), "reason": F.lit(None).cast("string")})
+    cuts, carry = [], enrich.carry_last
+
+    def noted(df, **kwargs):
+        cuts.append({(r["_key"], r["_slice"]) for r in df.select("_key", "_slice").collect()})
+        return carry(df, **kwargs)
+
+    def found():
+        rows = enrich.as_of_state(views, F.col("activity_id"), table, "state").select("log_offset", "state.entity_id").collect()
+        return {r.log_offset: r.entity_id for r in rows}
+
+    expected = {}
+    for _, n, at, activity in view_rows:
+        before = [(s, offset, entity) for _, offset, s, key, entity in table_rows if key == str(activity) and s <= at]
+        expected[n] = max(before)[2] if before else None
+    monkeypatch.setattr(enrich, "carry_last", noted)
+    assert found() == expected
+    assert len(cuts[0]) == 3
+    monkeypatch.setattr(enrich, "row_slices", partial(enrich.row_slices, rows=30))
+    assert found() == expected
+    assert sorted(key for key, _ in cuts[1]) == ["1", "1", "2", "3"]
