@@ -73,3 +73,17 @@ def test_window_ends_use_hash_aggregation(spark):
     for job in (jobs.window_endpoints, jobs.hopping_window_alerts, jobs.session_window_alerts):
         plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_tasks_of_hopping_windows_grow_with_the_log(spark, monkeypatch):
+    from strider.plans import alerts
+    from strider.sources.logs import read_table
+
+    log = read_table(spark, data_dir("sf0.001"), "fix_log")
+    expected = alerts.hopping_alerts(alerts.fix_rows(log)).toPandas()
+    monkeypatch.setattr(alerts, "SLICE_ROWS", log.count() // 20)
+    fixes = alerts.fix_rows(log)
+    assert fixes.rows.rdd.getNumPartitions() >= 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = alerts.hopping_alerts(fixes)
+    assert found.rdd.getNumPartitions() >= 20
+    assert_same_rows(found, expected)
