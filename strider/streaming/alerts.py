@@ -123,12 +123,11 @@ class WindowStore:
         closed = closing.groupBy(*WINDOW_KEY).agg(
             F.min_by("first", F.col("first.offset")).alias("first"), F.max_by("last", F.col("last.offset")).alias("last"))
         closed = closed.withColumns({"closed": F.lit(True), "distance_m": al.displacement()})
-        rejects = decode.split(decode.decode_fixes(new), [])[1]
         return {
             "windows": (parts.withColumn("window_day", _day(F.col("window_start_ms"))), ["window_day"]),
             "stream_time": times.select(PARTITION, "final_ms"),
             "alerts": al.alerts(closed),
-            "rejects": rejects,
+            "rejects": fr.rejects,
         }
 
     def alerts(self, after: int = -1) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strider.operators import decode, enrich, ranking
 from strider.plans import rankings as rk
-from strider.schemas import LOG_SCHEMA, POSITION, VIEW_LOG_SCHEMA
+from strider.schemas import LOG_SCHEMA, VIEW_LOG_SCHEMA
 from strider.session import materialize
 from strider.streaming.exactly_once import (
     AppendOnce, last_batch, last_marks, log_stream, read_output, run_available, write_batch,
@@ -27,8 +27,7 @@ def decoded_views_sink(out_dir: str) -> AppendOnce:
     """Sink writing ``views`` (accepted) and ``rejects`` per batch."""
 
     def transform(new: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        decoded = decode.decode_views(new)
-        accepted, rejects = decode.split(decoded, decode.VIEW_COLUMNS)
+        accepted, rejects = decode.split(materialize(decode.decode_views(new)), decode.VIEW_COLUMNS)
         return {"views": accepted, "rejects": rejects}
 
     return AppendOnce(out_dir, transform)
@@ -165,13 +164,13 @@ class RankingStore:
         if done:
             new = read_output(spark, self.view_dir, "views", done["view_batch"])
             if latest[1:] != (done["activity_batch"], done["user_batch"]):
-                earlier = views.join(new.select(*POSITION), POSITION, "left_anti")
+                earlier = read_output(spark, self.view_dir, "views", numbered=True).where(F.col("batch_id") <= done["view_batch"]).drop("batch_id")
                 rebuilt, again = _changed_activities(
                     earlier, _table_records(spark, self.activity_dir),
                     _table_records(spark, self.activity_dir, done["activity_batch"]),
                     _table_records(spark, self.user_dir, done["user_batch"]),
                 )
-                new = new.unionByName(again).dropDuplicates(POSITION)
+                new = materialize(new.unionByName(again))  # the as-of join reads it several times
         enriched = enrich.enrich_as_of(new, _table_records(spark, self.activity_dir), _table_records(spark, self.user_dir), reuse=materialize)
         tables = {"entries": ranking.first_per_duration(enriched, "activity_id", CARRIED)}
         if rebuilt is not None:

@@ -207,3 +207,20 @@ def test_replayed_batch_is_skipped_and_crashed_attempt_is_invisible(spark):
     assert rows.count() == log.dropDuplicates(["topic_partition", "log_offset"]).count()
     sink(log, 1)
     assert read_output(spark, out, "rows").count() == rows.count()
+
+
+def test_stored_batches_are_decoded_once(spark):
+    tables = data_dir("sf0.001")
+    found = views.decoded_views_sink(tempfile.mkdtemp()).transform(read_table(spark, tables, "view_log"), 0)
+    fixes = WindowStore(spark, tempfile.mkdtemp())._tables(read_table(spark, tables, "fix_log"), 0)
+    for table in (found["views"], found["rejects"], fixes["rejects"]):
+        assert "from_json" not in table._jdf.queryExecution().toString()
+
+
+def test_whole_groups_need_no_second_pass(spark):
+    from strider.operators.scan import carry_last, row_slices
+
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("b", 3, None)], "k string, at long, v long")
+    found = carry_last(row_slices(rows, ["k"], F.col("at"), "_slice"), ["k"], "_slice", ["at"], "v", "last")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.k, r.at): r["last"] for r in found.collect()} == {("a", 1): 5, ("a", 2): 5, ("b", 3): None}
